@@ -8,6 +8,8 @@ to broadcast only when its measured size is under the broadcast threshold.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,14 +19,15 @@ from windlake.schemas import GOLD_COLUMNS
 WEATHER_VALUES = ["temperature", "humidity", "windspeed", "winddirection"]
 
 
-def join_weather(turbine: DataFrame, weather: DataFrame) -> DataFrame:
+def join_weather(turbine: DataFrame, weather: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Give every turbine row the site weather of its date and window.
 
-    The station id is dropped and the turbine's kept. The join assumes one
-    station per window: with two, every turbine row appears twice.
+    The station id is dropped and the turbine's kept, with the turbine
+    columns named in ``carry``. The join assumes one station per window:
+    with two, every turbine row appears twice.
     """
     w = weather.select("date", "window", *WEATHER_VALUES)
-    t = turbine.select("date", "window", "deviceId", "rpm", "angle")
+    t = turbine.select("date", "window", "deviceId", "rpm", "angle", *carry)
     return t.join(w, ["date", "window"])
 
 

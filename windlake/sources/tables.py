@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from windlake.operators.merge import latest_changes, touched_partitions, upsert_rows
+from windlake.session import shared_root
 
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,6 +38,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Needed before a table is rewritten from rows read out of that same table.
     """
+    shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
@@ -112,14 +114,21 @@ def register_external_table(
     spark: SparkSession, namespace: str, name: str, path: str, partition_col: str | None = "date"
 ) -> DataFrame:
     """Create the namespace and a table over existing files, both only if
-    absent, register the partitions present on storage and scan the table."""
+    absent, register the partitions present on storage and scan the table.
+
+    A folder written by a stream sink is listed through the sink's own log of
+    committed files, so Spark registers it without catalog partitions and
+    every committed date is visible after a refresh; other folders get their
+    date partitions recovered on each call.
+    """
     qualified = f"`{namespace}`.`{name}`"
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
-    if not spark.catalog.tableExists(f"{namespace}.{name}"):
+    if not spark.catalog.tableExists(name, namespace):
+        schema = spark.read.parquet(path).schema
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         partitioned = f"PARTITIONED BY (`{partition_col}`)" if partition_col else ""
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet {partitioned} LOCATION '{path}'")
-    if partition_col:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({columns}) USING parquet {partitioned} LOCATION '{path}'")
+    if any(c.isPartition for c in spark.catalog.listColumns(name, namespace)):
         spark.catalog.recoverPartitions(f"{namespace}.{name}")
-    else:
-        spark.catalog.refreshTable(f"{namespace}.{name}")
+    spark.catalog.refreshTable(f"{namespace}.{name}")
     return spark.table(qualified)
