@@ -266,3 +266,56 @@ WHERE table_type = 'BASE TABLE'
   AND table_schema IN (SELECT table_schema FROM source_catalog WHERE table_type = 'BASE TABLE')
 ORDER BY table_schema, table_name, ordinal_position
 """
+
+# Streaming jobs, once drained, equal these batch results.
+_CLOSED = r"""
+t10c AS (
+  SELECT * FROM t10
+  WHERE bucket_start + INTERVAL 10 MINUTE <= (SELECT max("timestamp") FROM tb) - INTERVAL 10 MINUTE
+),
+w10c AS (
+  SELECT * FROM w10
+  WHERE bucket_start + INTERVAL 10 MINUTE <= (SELECT max("timestamp") FROM wb) - INTERVAL 10 MINUTE
+)"""
+_CLOSED_SILVER = _SILVER.replace("FROM t10 QUALIFY", "FROM t10c QUALIFY").replace("FROM w10 QUALIFY", "FROM w10c QUALIFY")
+
+MESSAGE_STREAM_SCAN_SQL = "SELECT body AS value FROM hub_messages\n"
+PARTITIONED_STREAM_SINK_SQL = _with(_PARSED, body='SELECT "timestamp", deviceId, rpm, angle, date FROM turbine')
+TABLE_STREAM_SCAN_SQL = ROUTE_TURBINE_SQL
+STREAM_FANOUT_SQL = _with(
+    _PARSED,
+    body="""SELECT 'turbine' AS route, date, "timestamp", deviceId, rpm, angle,
+  CAST(NULL AS DOUBLE) AS temperature, CAST(NULL AS DOUBLE) AS humidity, CAST(NULL AS DOUBLE) AS windspeed,
+  CAST(NULL AS VARCHAR) AS winddirection
+FROM turbine
+UNION ALL
+SELECT 'weather', date, "timestamp", deviceId, NULL, NULL, temperature, humidity, windspeed, winddirection
+FROM weather""",
+)
+STREAM_WATERMARKED_WINDOW_SQL = _with(_PARSED, _BUCKETS, _CLOSED, body="SELECT * FROM t10c")
+STREAM_STATIC_JOIN_SQL = _with(
+    _PARSED,
+    _BUCKETS,
+    body="""SELECT t.date, t."window", t.deviceId, t.rpm, t.angle, w.temperature, w.humidity, w.windspeed, w.winddirection
+FROM t60 t JOIN w60 w ON t.date = w.date AND t."window" = w."window\"""",
+)
+STREAM_STREAM_JOIN_SQL = _all(
+    """SELECT t.date, t."window", t.deviceId, t.rpm, t.angle, w.temperature, w.humidity, w.windspeed,
+  w.winddirection, m.maintenance, p.power
+FROM t60 t
+JOIN w60 w ON t.date = w.date AND t."window" = w."window"
+JOIN m ON t.date = m.date AND t.deviceId = m.deviceId
+JOIN p ON t.date = p.date AND t."window" = p."window" AND t.deviceId = p.deviceId"""
+)
+TEN_MINUTE_GOLD_FLOW_SQL = _with(_PARSED, _BUCKETS, _CLOSED, _CLOSED_SILVER, body="SELECT * FROM gold")
+# Keys of the hourly gold table with their turbine means and clock label; the
+# weather, maintenance and power values of a key with several joined rows are
+# not fixed, so they are left out.
+HOURLY_GOLD_KEYS_SQL = _all(
+    """SELECT DISTINCT t.date, t."window", t.deviceId, t.rpm, t.angle,
+  CAST(hour(t."window") AS VARCHAR) || ':' || lpad(CAST(minute(t."window") AS VARCHAR), 2, '0') AS hour
+FROM t60 t
+JOIN w60 w ON t.date = w.date AND t."window" = w."window"
+JOIN m ON t.date = m.date AND t.deviceId = m.deviceId
+JOIN p ON t.date = p.date AND t."window" = p."window" AND t.deviceId = p.deviceId"""
+)
