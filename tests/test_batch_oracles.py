@@ -58,6 +58,7 @@ CASES = [
     ("dedup_by_key", reports.dedup_by_key, S.DEDUP_BY_KEY_SQL, None),
     ("jdbc_list_schemas", sources.jdbc_list_schemas, S.LIST_SCHEMAS_SQL, None),
     ("jdbc_list_columns", sources.jdbc_list_columns, S.LIST_COLUMNS_SQL, None),
+    ("dashboard_refresh", reports.dashboard_refresh, S.DASHBOARD_REFRESH_SQL, None),
 ]
 
 

@@ -319,3 +319,26 @@ JOIN w60 w ON t.date = w.date AND t."window" = w."window"
 JOIN m ON t.date = m.date AND t.deviceId = m.deviceId
 JOIN p ON t.date = p.date AND t."window" = p."window" AND t.deviceId = p.deviceId"""
 )
+
+# Row count of every published report dataset.
+DASHBOARD_REFRESH_SQL = _all(
+    """SELECT 'gold_to_date' AS dataset, CAST(count(*) AS BIGINT) AS rows FROM gold_to_date
+UNION ALL SELECT 'daily_summary', count(*) FROM daily
+UNION ALL SELECT 'maintenance_status', count(*) FROM status
+UNION ALL SELECT 'power_loss_daily', count(*) FROM loss_daily
+UNION ALL SELECT 'power_loss_total', count(*) FROM loss_total
+UNION ALL SELECT 'recent_turbine', count(*) FROM recent_t
+UNION ALL SELECT 'recent_weather', count(*) FROM recent_w
+UNION ALL SELECT 'power_by_window', count(*) FROM (SELECT DISTINCT "window", deviceId FROM gold_to_date)
+UNION ALL SELECT 'rpm_by_window', count(*) FROM (SELECT DISTINCT "window", deviceId FROM recent_t)
+UNION ALL SELECT 'angle_by_window', count(*) FROM (SELECT DISTINCT "window", deviceId FROM recent_t)
+UNION ALL SELECT 'temperature_humidity_by_window', count(*) FROM (SELECT DISTINCT "window" FROM recent_w)
+UNION ALL SELECT 'windspeed_by_direction', count(*) FROM wind
+UNION ALL SELECT 'deficit_by_day', count(*) FROM (SELECT DISTINCT date FROM loss_daily)
+UNION ALL SELECT 'production_by_day', count(*) FROM loss_daily
+UNION ALL SELECT 'maintenance_count_by_day', count(*) FROM (SELECT DISTINCT date FROM status)
+UNION ALL SELECT 'latest_day_power', least(count(*), 1) FROM daily
+UNION ALL SELECT 'latest_day_broken_turbines', least(count(*), 1) FROM daily
+UNION ALL SELECT 'total_power_lost', 1
+UNION ALL SELECT 'gold_check', count(*) FROM gold"""
+)

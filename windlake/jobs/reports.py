@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windlake.jobs import common
 from windlake.operators import reports as R
+from windlake.operators.gold import gold_ten_minute
 from windlake.operators.rollups import dedup_by_key as dedup
+from windlake.plans.dashboard import dashboard_refresh as publish
+from windlake.plans.dashboard import report_datasets
+from windlake.session import new_run_dir
+from windlake.sources.tables import overwrite
 
 
 def gold_to_date(spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS_OF) -> DataFrame:
@@ -104,3 +109,18 @@ def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """One power reading per turbine and slot: the one from the latest extract,
     then the greatest power."""
     return dedup(common.power(spark, data_dir), ["deviceId", "date", "window"], ["extracted_at"])
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS_OF) -> DataFrame:
+    """Publish every report dataset for ``as_of`` as a table; rows per table.
+
+    Silver and gold are written once first, so the nineteen datasets read
+    the published tables instead of recomputing the chain from raw messages.
+    """
+    root = new_run_dir(spark, "dashboard")
+    turbine = overwrite(common.turbine_silver(spark, data_dir, as_of), f"{root}/silver_agg_turbine_data")
+    weather = overwrite(common.weather_silver(spark, data_dir, as_of), f"{root}/silver_agg_weather_data")
+    m, p = common.maintenance(spark, data_dir), common.power(spark, data_dir)
+    gold = overwrite(gold_ten_minute(turbine, weather, m, p, as_of), f"{root}/gold_turbine_data")
+    datasets = report_datasets(spark, gold, turbine, weather, m, p, as_of)
+    return publish(spark, datasets, f"{root}/reports")
