@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_bag, duck
+from helpers import assert_same_bag, duck
 from windlake.jobs import gold, reports, sources, telemetry
 from windlake.jobs import reference_sql as S
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,3 +40,44 @@ def copy_to_landing(source: DataFrame, path: str, column_types: Mapping[str, str
     ]
     source.select(*cols).write.mode("overwrite").option("compression", "snappy").parquet(path)
     return source.sparkSession.read.parquet(path).select(*column_types)
+
+
+def read_saved_schema(spark, path: str) -> T.StructType | None:
+    """The schema remembered at ``path`` (JSON text on shared storage), if any."""
+    try:
+        text = spark.read.text(path).first()
+    except AnalysisException:
+        return None
+    return T.StructType.fromJson(json.loads(text[0])) if text else None
+
+
+def save_schema(spark, schema: T.StructType, path: str) -> None:
+    spark.createDataFrame([(schema.json(),)], "schema string").coalesce(1).write.mode("overwrite").text(path)
+
+
+def evolve_schema(saved: T.StructType | None, inferred: T.StructType) -> T.StructType:
+    """The saved schema plus any columns ``inferred`` adds, in arrival order.
+
+    A column whose type differs from the saved one is rejected: files that
+    change a type need a deliberate migration, not a silent cast.
+    """
+    if saved is None:
+        return inferred
+    known = {f.name: f for f in saved.fields}
+    changed = [
+        f"{f.name}: {known[f.name].dataType.simpleString()} -> {f.dataType.simpleString()}"
+        for f in inferred.fields
+        if f.name in known and known[f.name].dataType != f.dataType
+    ]
+    if changed:
+        raise ValueError("landing files change column types: " + ", ".join(changed))
+    return T.StructType(saved.fields + [f for f in inferred.fields if f.name not in known])
+
+
+def landing_schema(spark, landing: str, schema_path: str) -> T.StructType:
+    """Infer the schema of all landing files (merging added columns), check it
+    against the remembered one and remember the result for the next run."""
+    inferred = spark.read.option("mergeSchema", "true").parquet(landing).schema
+    schema = evolve_schema(read_saved_schema(spark, schema_path), inferred)
+    save_schema(spark, schema, schema_path)
+    return schema
