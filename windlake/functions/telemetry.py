@@ -27,17 +27,18 @@ def parse_telemetry(messages: DataFrame, payload_col: str = "body", keep: tuple
     ``date`` is the UTC day of ``timestamp``.
 
     One output row per input row; the envelope is dropped except for the
-    columns named in ``keep``. The JSON is decoded once per row, in a
-    projection of its own, and the function works on batch and streaming
-    DataFrames alike.
+    columns named in ``keep``. The JSON is decoded once per row, and the
+    function works on batch and streaming DataFrames alike.
     """
     keep = list(keep)
-    decoded = messages.select(
-        *keep, F.from_json(F.col(payload_col).cast("string"), TELEMETRY_JSON).alias("r")
-    )
-    ts = parse_event_time(F.col("r.timestamp"))
+    # Decoding through a generator keeps it one pass per row: Spark does not
+    # push later filters (routing, date cut-offs) below a generator, whereas
+    # below a plain projection they would be rewritten into several partial
+    # decodes of the same text.
+    r = F.from_json(F.col(payload_col).cast("string"), TELEMETRY_JSON)
+    decoded = messages.select(*keep, F.inline(F.array(r)))
     return decoded.select(
         *keep,
-        ts.alias("timestamp"),
-        *[F.col(f"r.{n}").alias(n) for n in READING_FIELDS[1:]],
+        parse_event_time(F.col("timestamp")).alias("timestamp"),
+        *READING_FIELDS[1:],
     ).withColumn("date", F.to_date("timestamp"))
