@@ -59,9 +59,28 @@ CASES = [
     ("jdbc_list_schemas", sources.jdbc_list_schemas, S.LIST_SCHEMAS_SQL, None),
     ("jdbc_list_columns", sources.jdbc_list_columns, S.LIST_COLUMNS_SQL, None),
     ("dashboard_refresh", reports.dashboard_refresh, S.DASHBOARD_REFRESH_SQL, None),
+    ("copy_to_landing", sources.copy_to_landing, S.LANDED_POWER_COPY_SQL, None),
+    ("table_overwrite_roundtrip", sources.table_overwrite_roundtrip, S.LOAD_LOG_ROUNDTRIP_SQL, None),
+    ("record_load_times", sources.record_load_times, S.LOAD_LOG_AFTER_LOAD_SQL, None),
 ]
 
 
+def test_seed_generators_follow_their_rules(spark, sf_small):
+    cal = sources.maintenance_calendar(spark, sf_small)
+    grid = sources.power_grid(spark, sf_small)
+    devices = spark.read.parquet(f"{sf_small}/maintenance_days.parquet").select("deviceId").distinct().count()
+    assert cal.count() == 68 * devices and grid.count() == 9649 * devices
+    assert cal.select("deviceId", "date").distinct().count() == cal.count()
+    stats = grid.agg({"power": "avg"}).first()[0], grid.agg({"power": "min"}).first()[0], grid.agg({"power": "max"}).first()[0]
+    assert abs(stats[0] - 150) <= 5 and 0 <= stats[1] and stats[2] <= 300
+    share = cal.agg({"maintenance": "avg"}).first()[0]
+    if cal.count() >= 1000:
+        assert 0.10 <= share <= 0.15
+    assert grid.where("round(power, 5) != power").count() == 0
+    again = sources.maintenance_calendar(spark, sf_small)
+    assert cal.exceptAll(again).count() == 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,job,sql,ordered_by", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, data_root, folder, name, job, sql, ordered_by):

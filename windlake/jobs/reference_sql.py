@@ -342,3 +342,14 @@ UNION ALL SELECT 'latest_day_broken_turbines', least(count(*), 1) FROM daily
 UNION ALL SELECT 'total_power_lost', 1
 UNION ALL SELECT 'gold_check', count(*) FROM gold"""
 )
+
+LANDED_POWER_COPY_SQL = """SELECT deviceId, date, timezone('UTC', "window") AS "window", power,
+  timezone('UTC', extracted_at) AS extracted_at FROM power_readings
+"""
+LOAD_LOG_ROUNDTRIP_SQL = """SELECT table_name, timezone('UTC', last_etl_run_time) AS last_etl_run_time FROM etl_load_log
+"""
+LOAD_LOG_AFTER_LOAD_SQL = """SELECT table_name, timezone('UTC', last_etl_run_time) AS last_etl_run_time FROM etl_load_log
+WHERE last_etl_run_time IS NULL OR timezone('UTC', last_etl_run_time) >= TIMESTAMP '2024-03-22 12:00:00'
+UNION ALL SELECT 'dbo.maintenance_days', TIMESTAMP '2024-03-22 12:00:00'
+UNION ALL SELECT 'dbo.power_readings', TIMESTAMP '2024-03-22 12:00:00'
+"""
