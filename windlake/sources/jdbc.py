@@ -137,6 +137,26 @@ def snapshot_tables(
     return out
 
 
+def guarded_append(
+    df: DataFrame,
+    held_rows: Callable[[], int | None],
+    append: Callable[[DataFrame, bool], None],
+    below_rows: int = 1,
+) -> bool:
+    """Append ``df`` to a table only while it holds fewer than ``below_rows`` rows.
+
+    ``held_rows()`` counts the target's rows where it lives (``None`` when it
+    does not exist); ``append(df, create)`` writes, creating the table first
+    when ``create`` is true. Returns whether rows were appended. Guards a seed
+    load against being repeated when a job is rerun.
+    """
+    held = held_rows()
+    if held is not None and held >= below_rows:
+        return False
+    append(df, held is None)
+    return True
+
+
 def guarded_load(
     df: DataFrame,
     url: str,
@@ -145,29 +165,39 @@ def guarded_load(
     below_rows: int = 1,
     column_types: str | None = None,
     batch_size: int = 1000,
-) -> int:
-    """Append ``df`` to a database table only while it holds fewer than
-    ``below_rows`` rows; a missing table is created with ``column_types``.
+) -> bool:
+    """``guarded_append`` into a database table over JDBC.
 
-    The row count runs inside the database. Returns the rows inserted.
+    Existence is looked up in the database's catalog and the row count runs
+    inside the database; a missing table is created with ``column_types``
+    (``createTableColumnTypes``) and rows are inserted in batches of
+    ``batch_size``.
     """
     spark = df.sparkSession
     props = dict(properties or {})
-    try:
-        held = (
+    schema_name, _, table_name = table.rpartition(".")
+
+    def held_rows():
+        exists = (
             _reader(spark, url, props)
-            .option("query", f"SELECT COUNT(*) AS n FROM {table}")
+            .option(
+                "query",
+                "SELECT COUNT(*) AS n FROM INFORMATION_SCHEMA.TABLES "
+                f"WHERE TABLE_NAME = '{table_name}'" + (f" AND TABLE_SCHEMA = '{schema_name}'" if schema_name else ""),
+            )
             .load()
             .first()[0]
         )
-    except Exception:
-        held = None
-    if held is not None and held >= below_rows:
-        return 0
-    w = df.write.format("jdbc").option("url", url).option("dbtable", table).option("batchsize", str(batch_size))
-    for k, v in props.items():
-        w = w.option(k, v)
-    if held is None and column_types:
-        w = w.option("createTableColumnTypes", column_types)
-    w.mode("append").save()
-    return df.count()
+        if not exists:
+            return None
+        return _reader(spark, url, props).option("query", f"SELECT COUNT(*) AS n FROM {table}").load().first()[0]
+
+    def append(rows: DataFrame, create: bool):
+        w = rows.write.format("jdbc").option("url", url).option("dbtable", table).option("batchsize", str(batch_size))
+        for k, v in props.items():
+            w = w.option(k, v)
+        if create and column_types:
+            w = w.option("createTableColumnTypes", column_types)
+        w.mode("append").save()
+
+    return guarded_append(df, held_rows, append, below_rows)

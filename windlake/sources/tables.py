@@ -132,3 +132,17 @@ def register_external_table(
         spark.catalog.recoverPartitions(f"{namespace}.{name}")
     spark.catalog.refreshTable(f"{namespace}.{name}")
     return spark.table(qualified)
+
+
+def guarded_parquet_append(df: DataFrame, path: str, below_rows: int = 1) -> bool:
+    """Append ``df`` to the Parquet table at ``path`` only while it holds fewer
+    than ``below_rows`` rows; a missing table is created with ``df``'s types."""
+    from windlake.sources.jdbc import guarded_append
+
+    spark = df.sparkSession
+
+    def held_rows():
+        table = read_table(spark, path)
+        return None if table is None else table.count()
+
+    return guarded_append(df, held_rows, lambda rows, create: rows.write.mode("append").parquet(path), below_rows)
