@@ -32,7 +32,13 @@ def _layout(spark: SparkSession, name: str) -> Layout:
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """``hub_messages`` as the telemetry topic: one payload column per message."""
     return scans.message_stream_scan(
-        spark, "parquet", {"pathGlobFilter": "hub_messages.parquet"}, "body", HUB_MESSAGES, data_dir
+        spark,
+        "parquet",
+        {"pathGlobFilter": "hub_messages.parquet"},
+        "body",
+        HUB_MESSAGES,
+        data_dir,
+        min_partitions=spark.sparkContext.defaultParallelism,
     )
 
 

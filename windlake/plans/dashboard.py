@@ -3,6 +3,8 @@ as-of time, each published as its own table."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,11 +56,17 @@ def report_datasets(
 def dashboard_refresh(spark: SparkSession, datasets: dict[str, DataFrame], out_root: str) -> DataFrame:
     """Write each dataset over its previous table under ``out_root`` and
     report the rows of every published table (read back from storage)."""
-    counts = None
-    for name, df in datasets.items():
+    def publish(item):
+        name, df = item
         published = overwrite(df, f"{out_root}/{name}")
-        rows = published.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
+        return published.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
             F.lit(name).alias("dataset"), "rows"
         )
-        counts = rows if counts is None else counts.unionByName(rows)
-    return counts
+
+    # The datasets are independent, so their writes run as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=min(8, len(datasets))) as pool:
+        counts = list(pool.map(publish, datasets.items()))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out

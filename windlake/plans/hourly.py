@@ -18,9 +18,9 @@ from windlake.schemas import GOLD_COLUMNS, KEY
 from windlake.sources.tables import read_back, register_external_table
 from windlake.streaming.joins import stream_static_join, stream_stream_join
 from windlake.streaming.scans import file_stream, table_stream_scan
-from windlake.streaming.sinks import stream_fanout
+from windlake.streaming.sinks import drain_all, stream_fanout
 from windlake.streaming.stateful import stream_hourly_update
-from windlake.streaming.upsert import BATCH_COL, stream_upsert
+from windlake.streaming.upsert import BATCH_COL, stream_upsert, upsert_writer
 
 TURBINE_RAW = T.StructType(
     [
@@ -71,12 +71,13 @@ def bronze_fanout(messages: DataFrame, layout: Layout) -> None:
 def hourly_silver(spark: SparkSession, layout: Layout) -> None:
     """Hourly aggregates of bronze, without watermark, upserted into silver by
     (date, window, deviceId); each batch's changed rows go to a change log."""
+    writers = []
     for raw, schema, agg, rollup in (
         ("turbine_sensor_raw", TURBINE_RAW, "turbine_sensor_agg", turbine_hourly),
         ("weather_raw", WEATHER_RAW, "weather_agg", weather_hourly),
     ):
         stream = table_stream_scan(spark, layout.bronze(raw), schema)
-        stream_upsert(
+        writer = upsert_writer(
             stream_hourly_update(stream, rollup),
             layout.derived(agg),
             KEY,
@@ -84,6 +85,8 @@ def hourly_silver(spark: SparkSession, layout: Layout) -> None:
             changes_path=layout.changes(agg),
             output_mode="update",
         )
+        writers.append((writer, None))
+    drain_all(writers)
 
 
 def register_hourly_tables(spark: SparkSession, layout: Layout) -> None:

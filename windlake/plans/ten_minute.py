@@ -18,9 +18,9 @@ from windlake.plans.layout import Layout
 from windlake.schemas import KEY, MAINTENANCE_DAYS, POWER_READINGS, TELEMETRY_JSON
 from windlake.sources.tables import overwrite, register_external_table
 from windlake.streaming.scans import incremental_file_scan, table_stream_scan
-from windlake.streaming.sinks import partitioned_stream_sink
+from windlake.streaming.sinks import drain_all, partitioned_stream_sink, partitioned_writer
 from windlake.streaming.stateful import stream_watermarked_window
-from windlake.streaming.upsert import stream_upsert
+from windlake.streaming.upsert import upsert_writer
 
 BRONZE_SENSOR = T.StructType(
     [T.StructField("timestamp", T.TimestampType())]
@@ -55,22 +55,25 @@ def build_silver_and_gold(
     takes only new bronze rows and landing files. Returns gold read back.
     """
     bronze = table_stream_scan(spark, layout.bronze("bronze_sensor_data"), BRONZE_SENSOR)
-    for name, route in (("silver_turbine_data", route_turbine), ("silver_weather_data", route_weather)):
-        partitioned_stream_sink(route(bronze), layout.derived(name), layout.checkpoint(name))
-
+    copies = [
+        (partitioned_writer(route(bronze), layout.checkpoint(name)), layout.derived(name))
+        for name, route in (("silver_turbine_data", route_turbine), ("silver_weather_data", route_weather))
+    ]
     for name, landing, schema in (
         ("silver_maintenance_data", maintenance_landing, MAINTENANCE_DAYS),
         ("silver_poweroutput_data", power_landing, POWER_READINGS),
     ):
         rows = stamp_update_time(incremental_file_scan(spark, landing, schema), as_of)
-        partitioned_stream_sink(rows, layout.derived(name), layout.checkpoint(name))
+        copies.append((partitioned_writer(rows, layout.checkpoint(name)), layout.derived(name)))
+    drain_all(copies)
 
+    upserts = []
     for src, schema, rollup, name in (
         ("silver_turbine_data", TURBINE_SILVER, turbine_ten_minute, "silver_agg_turbine_data"),
         ("silver_weather_data", WEATHER_SILVER, weather_ten_minute, "silver_agg_weather_data"),
     ):
         buckets = stream_watermarked_window(table_stream_scan(spark, layout.derived(src), schema), rollup)
-        stream_upsert(
+        writer = upsert_writer(
             stamp_update_time(buckets, as_of),
             layout.derived(name),
             KEY,
@@ -79,6 +82,8 @@ def build_silver_and_gold(
             sequence_by=SILVER_SEQUENCE,
             drop=["bucket_start"],
         )
+        upserts.append((writer, None))
+    drain_all(upserts)
 
     read = spark.read.parquet
     gold = gold_ten_minute(

@@ -3,6 +3,7 @@ registration in the session catalog."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -34,17 +35,33 @@ def read_back(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
+    """Compute ``df`` once into a staging table in the shared folder and read it back.
 
-    Needed before a table is rewritten from rows read out of that same table.
+    This cuts the lineage: needed before a table is rewritten from rows read
+    out of that same table, and for a micro-batch used more than once, which
+    must not run its stateful plan twice. Unlike an eager RDD checkpoint,
+    which counts and then recomputes to save, the plan runs exactly once; the
+    staged files survive the loss of any executor.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/staging/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def balanced(df: DataFrame, partition_col: str) -> DataFrame:
+    """Group rows by their table partition before a partitioned write.
+
+    The rebalance hint lets adaptive execution split a large partition value
+    over several tasks and merge small ones, so each folder gets a few
+    well-sized files instead of one small file per task.
+    """
+    return df.hint("rebalance", partition_col)
 
 
 def overwrite(df: DataFrame, path: str, partition_col: str | None = None) -> DataFrame:
     """Replace the whole table at ``path`` and return it read back."""
-    w = df.write.mode("overwrite")
+    w = (balanced(df, partition_col) if partition_col else df).write.mode("overwrite")
     if partition_col:
         w = w.partitionBy(partition_col)
     w.parquet(path)
@@ -54,7 +71,8 @@ def overwrite(df: DataFrame, path: str, partition_col: str | None = None) -> Dat
 def rewrite_partitions(df: DataFrame, path: str, partition_col: str = "date") -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for."""
     (
-        df.write.mode("overwrite")
+        balanced(df, partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)

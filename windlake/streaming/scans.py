@@ -46,6 +46,7 @@ def message_stream_scan(
     payload_col: str = "value",
     schema: StructType | None = None,
     path: str | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Subscribe to the telemetry topic from its earliest position and yield
     one ``value`` column holding each message's payload bytes.
@@ -53,17 +54,24 @@ def message_stream_scan(
     ``fmt="kafka"`` reads a Kafka-protocol topic (``options`` carry the
     servers and topic); any file format reads messages landed as files, in
     which case ``schema`` and ``path`` describe them and ``payload_col`` names
-    the payload column. Envelope columns are dropped.
+    the payload column. Envelope columns are dropped. ``min_partitions``
+    spreads each micro-batch over at least that many tasks so decoding is
+    parallel even when the source has few partitions: Kafka splits offset
+    ranges itself, files are dealt out round-robin.
     """
     r = spark.readStream.format(fmt)
     if fmt == "kafka":
         r = r.option("startingOffsets", "earliest")
+        if min_partitions:
+            r = r.option("minPartitions", str(int(min_partitions)))
     elif schema is not None:
         r = r.schema(schema)
     for k, v in options.items():
         r = r.option(k, v)
-    src = r.load(path) if path else r.load()
-    return src.select(F.col(payload_col).cast("binary").alias("value"))
+    src = (r.load(path) if path else r.load()).select(F.col(payload_col).cast("binary").alias("value"))
+    if min_partitions and fmt != "kafka":
+        src = src.repartition(int(min_partitions))
+    return src
 
 
 def table_stream_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -20,6 +20,38 @@ def drain(writer: DataStreamWriter, path: str | None = None) -> StreamingQuery:
     return q
 
 
+def drain_all(writers: list[tuple[DataStreamWriter, str | None]]) -> list[StreamingQuery]:
+    """Run independent queries side by side until each has drained its input.
+
+    All queries start before any is awaited, so their micro-batches share the
+    cluster instead of queueing behind each other. If one fails, the others
+    are stopped and the failure is raised.
+    """
+    started = []
+    try:
+        for writer, path in writers:
+            w = writer.trigger(availableNow=True)
+            started.append(w.start(path) if path else w.start())
+        for q in started:
+            q.awaitTermination()
+    except Exception:
+        for q in started:
+            if q.isActive:
+                q.stop()
+        raise
+    return started
+
+
+def partitioned_writer(sdf: DataFrame, checkpoint: str, partition_col: str = "date") -> DataStreamWriter:
+    """Append writer to Parquet partitioned by ``partition_col`` with a checkpoint."""
+    return (
+        sdf.writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .partitionBy(partition_col)
+        .outputMode("append")
+    )
+
+
 def stream_drain_resume(sdf: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet") -> StreamingQuery:
     """Append what ``sdf`` has available to ``sink`` and stop."""
     return drain(sdf.writeStream.format(fmt).option("checkpointLocation", checkpoint).outputMode("append"), sink)
@@ -33,13 +65,7 @@ def partitioned_stream_sink(
     The sink's commit log and the checkpoint make a restart neither lose nor
     repeat rows; a null partition value lands in the default null partition.
     """
-    writer = (
-        sdf.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .partitionBy(partition_col)
-        .outputMode("append")
-    )
-    return drain(writer, path)
+    return drain(partitioned_writer(sdf, checkpoint, partition_col), path)
 
 
 def stream_fanout(
@@ -49,8 +75,8 @@ def stream_fanout(
 
     ``routes`` maps a name to (transform, table path, checkpoint). Each route
     is its own query with its own checkpoint, so each table can be restarted
-    or rebuilt on its own.
+    or rebuilt on its own; the queries run side by side.
     """
-    return {
-        name: partitioned_stream_sink(route(sdf), path, ckpt) for name, (route, path, ckpt) in routes.items()
-    }
+    names = list(routes)
+    writers = [(partitioned_writer(routes[n][0](sdf), routes[n][2]), routes[n][1]) for n in names]
+    return dict(zip(names, drain_all(writers)))

@@ -31,7 +31,7 @@ def log_changes(rows: DataFrame, changes_path: str, batch_id: int) -> None:
     )
 
 
-def stream_upsert(
+def upsert_writer(
     sdf: DataFrame,
     target: str,
     keys: Sequence[str],
@@ -41,7 +41,7 @@ def stream_upsert(
     sequence_by: Sequence[str] | None = None,
     drop: Sequence[str] = (),
 ) -> StreamingQuery:
-    """Apply each micro-batch of ``sdf`` to the keyed table at ``target``.
+    """Writer that applies each micro-batch of ``sdf`` to the keyed table at ``target``.
 
     Without ``sequence_by`` a batch is reduced to one row per key and merged:
     matched rows are replaced wholly, new keys inserted. With it, type 1
@@ -57,6 +57,8 @@ def stream_upsert(
         # The batch is used twice (merge and change log), so it is computed
         # once into the shared checkpoint folder.
         batch = materialize(batch)
+        if batch.isEmpty():
+            return
         if sequence_by:
             written = apply_changes_scd1(batch.sparkSession, batch, target, keys, sequence_by, drop)
             changed = batch.drop(*drop)
@@ -66,5 +68,18 @@ def stream_upsert(
         if changes_path:
             log_changes(changed.select(*written.columns), changes_path, batch_id)
 
-    writer = sdf.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(apply)
-    return drain(writer)
+    return sdf.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(apply)
+
+
+def stream_upsert(
+    sdf: DataFrame,
+    target: str,
+    keys: Sequence[str],
+    checkpoint: str,
+    changes_path: str | None = None,
+    output_mode: str = "update",
+    sequence_by: Sequence[str] | None = None,
+    drop: Sequence[str] = (),
+) -> StreamingQuery:
+    """Run ``upsert_writer`` until the available input is drained."""
+    return drain(upsert_writer(sdf, target, keys, checkpoint, changes_path, output_mode, sequence_by, drop))
