@@ -4,7 +4,9 @@ code per row."""
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import os
 import uuid
 
@@ -17,7 +19,10 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_date_cutoff_is_pushed_into_the_scan(spark, sf_small):
