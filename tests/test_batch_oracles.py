@@ -62,6 +62,8 @@ CASES = [
     ("copy_to_landing", sources.copy_to_landing, S.LANDED_POWER_COPY_SQL, None),
     ("table_overwrite_roundtrip", sources.table_overwrite_roundtrip, S.LOAD_LOG_ROUNDTRIP_SQL, None),
     ("record_load_times", sources.record_load_times, S.LOAD_LOG_AFTER_LOAD_SQL, None),
+    ("weather_alert_daily", reports.weather_alert_daily, S.WEATHER_ALERT_DAILY_SQL, "date"),
+    ("turbine_power_curve", reports.turbine_power_curve, S.TURBINE_POWER_CURVE_SQL, "deviceId"),
 ]
 
 

@@ -78,3 +78,26 @@ JOBS = [
 def test_no_python_in_plan(spark, sf_small, job):
     text = plan_text(job(spark, sf_small))
     assert not any(node in text for node in PYTHON_NODES)
+
+
+def test_bucket_means_combine_before_the_shuffle(spark, sf_small):
+    text = plan_text(telemetry.turbine_ten_minute(spark, sf_small))
+    lines = text.splitlines()
+    partial = max(i for i, line in enumerate(lines) if "partial_avg" in line)
+    shuffle = min(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    assert shuffle < partial
+
+
+def test_hot_device_gives_exact_means(spark):
+    # Made-up readings: one turbine sends a third of all rows.
+    from windlake.operators.rollups import turbine_ten_minute
+
+    base = dt.datetime(2024, 1, 1, 10)
+    rows = [(base.date(), base + dt.timedelta(seconds=s), "hot", float(s % 7), 1.0) for s in range(3000)]
+    rows += [(base.date(), base + dt.timedelta(seconds=s), f"t{s % 20}", 2.0, 1.0) for s in range(6000)]
+    df = spark.createDataFrame(rows, "date date, timestamp timestamp, deviceId string, rpm double, angle double")
+    got = {(r["bucket_start"], r["deviceId"]): r["rpm"] for r in turbine_ten_minute(df.repartition(16)).collect()}
+    for minute in range(0, 50, 10):
+        start = base + dt.timedelta(minutes=minute)
+        vals = [float(s % 7) for s in range(3000) if minute * 60 <= s < (minute + 10) * 60]
+        assert got[(start, "hot")] == sum(vals) / len(vals)

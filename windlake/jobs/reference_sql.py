@@ -353,3 +353,15 @@ WHERE last_etl_run_time IS NULL OR timezone('UTC', last_etl_run_time) >= TIMESTA
 UNION ALL SELECT 'dbo.maintenance_days', TIMESTAMP '2024-03-22 12:00:00'
 UNION ALL SELECT 'dbo.power_readings', TIMESTAMP '2024-03-22 12:00:00'
 """
+
+WEATHER_ALERT_DAILY_SQL = _with(
+    _PARSED,
+    body="""SELECT date, deviceId, CAST(count(*) AS BIGINT) AS readings,
+  CAST(count(*) FILTER (WHERE temperature > 30) AS BIGINT) AS alerts, max(temperature) AS max_temperature
+FROM weather WHERE date IS NOT NULL GROUP BY date, deviceId ORDER BY date, deviceId""",
+)
+TURBINE_POWER_CURVE_SQL = _all(
+    """SELECT deviceId, floor(windspeed / 1.0) * 1.0 AS wind_band, CAST(count(*) AS BIGINT) AS windows,
+  avg(power) AS mean_power, avg(rpm) AS mean_rpm
+FROM gold WHERE windspeed IS NOT NULL GROUP BY ALL ORDER BY deviceId, wind_band"""
+)

@@ -124,3 +124,13 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: str = common.RE
     gold = overwrite(gold_ten_minute(turbine, weather, m, p, as_of), f"{root}/gold_turbine_data")
     datasets = report_datasets(spark, gold, turbine, weather, m, p, as_of)
     return publish(spark, datasets, f"{root}/reports")
+
+
+def weather_alert_daily(spark: SparkSession, data_dir: str, threshold: float = 30.0) -> DataFrame:
+    """Weather readings and alerts (temperature above ``threshold``) per station and day."""
+    return R.weather_alert_daily(common.weather_rows(spark, data_dir), threshold)
+
+
+def turbine_power_curve(spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS_OF) -> DataFrame:
+    """Mean power and rpm per turbine and 1 m/s wind-speed band, from ten-minute gold."""
+    return R.turbine_power_curve(common.gold(spark, data_dir, as_of))

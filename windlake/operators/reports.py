@@ -205,6 +205,8 @@ def zero_fill_series(df: DataFrame, x: str, series: str, y: str) -> DataFrame:
     xs = df.select(x).distinct()
     ss = df.select(series).distinct()
     few = ss.limit(INLINE_SERIES_LIMIT + 1).collect()
+    if not few:
+        return df.select(x, series, F.col(y).cast("double").alias(y)).where(F.lit(False))
     if len(few) <= INLINE_SERIES_LIMIT:
         values = F.array(*[F.lit(r[0]).cast(df.schema[series].dataType) for r in few])
         grid = xs.select(x, F.explode(values).alias(series))
@@ -235,3 +237,44 @@ def latest_day_broken_turbines(summary: DataFrame) -> DataFrame:
 def total_power_lost(loss_total: DataFrame) -> DataFrame:
     """The all-time deficit from the single row of ``power_loss_total``."""
     return loss_total.select("daily_deficit")
+
+
+# Operations reports added on top of the saved dashboard queries.
+
+
+def weather_alert_daily(weather: DataFrame, threshold: float = 30.0) -> DataFrame:
+    """Per station and day: readings, readings above the alert threshold and
+    the highest temperature, ordered by date and station. Readings without a
+    time have no day and are left out."""
+    hot = F.col("temperature") > F.lit(float(threshold))
+    return (
+        weather.where(F.col("date").isNotNull())
+        .groupBy("date", "deviceId")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("readings"),
+            F.count(F.when(hot, 1)).cast("bigint").alias("alerts"),
+            F.max("temperature").alias("max_temperature"),
+        )
+        .orderBy("date", "deviceId")
+    )
+
+
+def turbine_power_curve(gold: DataFrame, band_width: float = 1.0) -> DataFrame:
+    """Mean power and rotor speed per turbine and wind-speed band.
+
+    Bands are ``band_width`` wide, labelled by their lower edge; the gold rows
+    (turbine windows with site weather and power) are counted as they are,
+    so a turbine whose curve sits below the fleet's at the same wind is
+    under-performing. Rows without wind speed are left out.
+    """
+    band = (F.floor(F.col("windspeed") / F.lit(float(band_width))) * F.lit(float(band_width))).alias("wind_band")
+    return (
+        gold.where(F.col("windspeed").isNotNull())
+        .groupBy("deviceId", band)
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("windows"),
+            F.avg("power").alias("mean_power"),
+            F.avg("rpm").alias("mean_rpm"),
+        )
+        .orderBy("deviceId", "wind_band")
+    )
