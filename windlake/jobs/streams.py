@@ -25,8 +25,10 @@ from windlake.streaming.upsert import stream_upsert as upsert_stream
 
 
 def _layout(spark: SparkSession, name: str) -> Layout:
+    """A fresh folder and catalog namespace for one run of a job."""
     use_utc(spark)
-    return Layout(new_run_dir(spark, name))
+    root = new_run_dir(spark, name)
+    return Layout(root, namespace=f"windlake_{root.rsplit('-', 1)[-1]}")
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +85,8 @@ def register_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream sink's folder registered as a partitioned table and scanned by name."""
     lay = _layout(spark, "register")
     path = _turbine_bronze(spark, data_dir, lay)
-    namespace = f"windlake_{lay.root.rsplit('-', 1)[-1]}"
-    register(spark, namespace, "turbine_sensor_raw", path)
-    return register(spark, namespace, "turbine_sensor_raw", path).select(*hourly.TURBINE_RAW.fieldNames())
+    register(spark, lay.namespace, "turbine_sensor_raw", path)
+    return register(spark, lay.namespace, "turbine_sensor_raw", path).select(*hourly.TURBINE_RAW.fieldNames())
 
 
 def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +212,6 @@ def _land_database_tables(spark: SparkSession, data_dir: str, lay: Layout) -> tu
 
 def _ten_minute(spark: SparkSession, data_dir: str, name: str, as_of: str):
     lay = _layout(spark, name)
-    lay = Layout(lay.root, namespace=f"windlake_{lay.root.rsplit('-', 1)[-1]}")
     m, p = _land_database_tables(spark, data_dir, lay)
     gold = ten_minute.ten_minute_gold_flow(spark, lambda: _messages(spark, data_dir), lay, m, p, as_of)
     return lay, m, p, gold
