@@ -9,7 +9,7 @@ from windlake.jobs import common
 from windlake.operators import gold as G
 from windlake.operators import rollups
 from windlake.session import new_run_dir
-from windlake.sources.tables import overwrite
+from windlake.sources.tables import materialize, overwrite
 
 
 def join_weather(spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS_OF) -> DataFrame:
@@ -62,5 +62,13 @@ def gold_check(spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS
 
 
 def gold_check_diff(spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS_OF) -> DataFrame:
-    """Rows on which gold and the verification query disagree; empty when consistent."""
-    return G.gold_check_diff(common.gold(spark, data_dir, as_of), gold_check(spark, data_dir, as_of))
+    """Rows on which gold and the verification query disagree; empty when consistent.
+
+    The two silver tables are staged once and both sides are computed from
+    them, as they would be from the published silver tables.
+    """
+    turbine = materialize(common.turbine_silver(spark, data_dir, as_of))
+    weather = materialize(common.weather_silver(spark, data_dir, as_of))
+    m, p = common.maintenance(spark, data_dir), common.power(spark, data_dir)
+    gold = G.gold_ten_minute(turbine, weather, m, p, as_of)
+    return G.gold_check_diff(gold, G.gold_check(spark, turbine, weather, m, p))

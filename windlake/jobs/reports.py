@@ -12,7 +12,7 @@ from windlake.operators.rollups import dedup_by_key as dedup
 from windlake.plans.dashboard import dashboard_refresh as publish
 from windlake.plans.dashboard import report_datasets
 from windlake.session import new_run_dir
-from windlake.sources.tables import overwrite
+from windlake.sources.tables import materialize, overwrite
 
 
 def gold_to_date(spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS_OF) -> DataFrame:
@@ -77,8 +77,13 @@ def windspeed_by_direction(spark: SparkSession, data_dir: str, as_of: str = comm
 
 
 def zero_fill_series(spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS_OF) -> DataFrame:
-    """The wind speed chart completed with 0 for every missing window and direction."""
-    return R.zero_fill_series(windspeed_by_direction(spark, data_dir, as_of), "window", "winddirection", "windspeed")
+    """The wind speed chart completed with 0 for every missing window and direction.
+
+    The chart is staged once, so finding its series and filling the grid read
+    the small staged table instead of computing the chart twice.
+    """
+    chart = materialize(windspeed_by_direction(spark, data_dir, as_of))
+    return R.zero_fill_series(chart, "window", "winddirection", "windspeed")
 
 
 def deficit_by_day(spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS_OF) -> DataFrame:
