@@ -148,7 +148,7 @@ def _hourly_silver(spark: SparkSession, data_dir: str, name: str) -> Layout:
 
 
 def _sensor_stream(spark: SparkSession, lay: Layout) -> DataFrame:
-    changes = scans.file_stream(spark, lay.changes("turbine_sensor_agg"), hourly.TURBINE_AGG)
+    changes = scans.changed_rows_stream(spark, lay.changes("turbine_sensor_agg"), hourly.TURBINE_AGG)
     return static_join(changes, spark.read.parquet(lay.derived("weather_agg")))
 
 

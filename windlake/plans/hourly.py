@@ -17,7 +17,7 @@ from windlake.plans.layout import Layout
 from windlake.schemas import GOLD_COLUMNS, KEY
 from windlake.sources.tables import read_back, register_external_table
 from windlake.streaming.joins import stream_static_join, stream_stream_join
-from windlake.streaming.scans import file_stream, table_stream_scan
+from windlake.streaming.scans import changed_rows_stream, table_stream_scan
 from windlake.streaming.sinks import drain_all, stream_fanout
 from windlake.streaming.stateful import stream_hourly_update
 from windlake.streaming.upsert import BATCH_COL, stream_upsert, upsert_writer
@@ -113,7 +113,7 @@ def hourly_gold_stream(
     (highest upstream batch id) wins over stale ones, also across gold
     batches. The weather table must be complete before this runs.
     """
-    changes = file_stream(spark, layout.changes("turbine_sensor_agg"), TURBINE_AGG).withColumnRenamed(
+    changes = changed_rows_stream(spark, layout.changes("turbine_sensor_agg"), TURBINE_AGG).withColumnRenamed(
         BATCH_COL, SOURCE_BATCH
     )
     weather = spark.read.parquet(layout.derived("weather_agg"))

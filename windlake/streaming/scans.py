@@ -81,3 +81,14 @@ def table_stream_scan(spark: SparkSession, path: str, schema: StructType) -> Dat
     come from the folder names.
     """
     return spark.readStream.schema(schema).parquet(path)
+
+
+def changed_rows_stream(spark: SparkSession, changes_path: str, schema: StructType) -> DataFrame:
+    """Follow a table that is updated in place, through its change log.
+
+    ``stream_upsert`` appends every micro-batch's merged rows, with the batch
+    id, to ``changes_path``; this streams those rows. A key updated again
+    arrives again with a higher batch id, and a replayed batch rewrites its
+    own log partition, so readers keep the highest batch id per key.
+    """
+    return file_stream(spark, changes_path, schema)
