@@ -3,9 +3,12 @@ incrementally into the silver maintenance and power tables."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from windlake.plans.layout import Layout
+from windlake.sources.jdbc import snapshot_tables
 from windlake.sources.landing import landing_schema
 from windlake.sources.tables import register_external_table
 from windlake.streaming.scans import incremental_file_scan
@@ -81,3 +84,22 @@ def history_load(spark: SparkSession, layout: Layout, upsert: bool = False) -> d
         partition_col = "date" if upsert else None
         register_external_table(spark, layout.namespace, f"silver_{name}", layout.derived(name), partition_col)
     return tables
+
+
+def pipeline_history(
+    spark: SparkSession,
+    layout: Layout,
+    read: Callable[[str, str], DataFrame],
+    tables: list[tuple[str, str]] = (("dbo", "maintenance_days"), ("dbo", "power_readings")),
+    upsert: bool = False,
+) -> dict[str, DataFrame]:
+    """Whole history job: snapshot the database tables into the landing zone,
+    then ingest the new landing files into silver.
+
+    ``read(schema, table)`` returns a source table (``jdbc.table_scan`` for
+    the operations database). Each snapshot replaces the previous copy under
+    new file names, so in append mode a repeated snapshot is appended again;
+    upsert mode keeps one row per key.
+    """
+    snapshot_tables(list(tables), read, layout.landing())
+    return history_load(spark, layout, upsert=upsert)
