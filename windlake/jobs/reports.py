@@ -57,22 +57,27 @@ def power_loss_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def power_by_window(spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS_OF) -> DataFrame:
+    """Chart: gold power summed per window and turbine, up to the as-of day."""
     return R.power_by_window(gold_to_date(spark, data_dir, as_of))
 
 
 def rpm_by_window(spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS_OF) -> DataFrame:
+    """Chart: ten-minute rpm summed per window and turbine over the last seven days."""
     return R.rpm_by_window(recent_turbine(spark, data_dir, as_of))
 
 
 def angle_by_window(spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS_OF) -> DataFrame:
+    """Chart: ten-minute angle summed per window and turbine over the last seven days."""
     return R.angle_by_window(recent_turbine(spark, data_dir, as_of))
 
 
 def temperature_humidity_by_window(spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS_OF) -> DataFrame:
+    """Chart: temperature and humidity summed per window over the last seven days."""
     return R.temperature_humidity_by_window(recent_weather(spark, data_dir, as_of))
 
 
 def windspeed_by_direction(spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS_OF) -> DataFrame:
+    """Chart: wind speed summed per window and wind direction over the last seven days."""
     return R.windspeed_by_direction(recent_weather(spark, data_dir, as_of))
 
 
@@ -87,26 +92,32 @@ def zero_fill_series(spark: SparkSession, data_dir: str, as_of: str = common.REP
 
 
 def deficit_by_day(spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS_OF) -> DataFrame:
+    """Chart: fleet-wide power deficit per day."""
     return R.deficit_by_day(power_loss_daily(spark, data_dir, as_of))
 
 
 def production_by_day(spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS_OF) -> DataFrame:
+    """Chart: actual power produced per day and turbine."""
     return R.production_by_day(power_loss_daily(spark, data_dir, as_of))
 
 
 def maintenance_count_by_day(spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS_OF) -> DataFrame:
+    """Chart: distinct turbines under maintenance per day, 0 on healthy days."""
     return R.maintenance_count_by_day(maintenance_status(spark, data_dir, as_of))
 
 
 def latest_day_power(spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS_OF) -> DataFrame:
+    """Counter: power generated on the newest day of the daily summary."""
     return R.latest_day_power(daily_summary(spark, data_dir, as_of))
 
 
 def latest_day_broken_turbines(spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS_OF) -> DataFrame:
+    """Counter: turbines under maintenance on the newest day of the daily summary."""
     return R.latest_day_broken_turbines(daily_summary(spark, data_dir, as_of))
 
 
 def total_power_lost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counter: all-time power lost to maintenance across the fleet."""
     return R.total_power_lost(power_loss_total(spark, data_dir))
 
 
