@@ -36,3 +36,16 @@ def test_hourly_gold_has_one_row_per_joined_key(spark, sf_small, job):
     assert gold.groupBy("date", "window", "deviceId").count().where("count > 1").count() == 0
     keys = gold.select("date", "window", "deviceId", "rpm", "angle", "hour")
     assert_same_bag(keys, duck(sf_small, S.HOURLY_GOLD_KEYS_SQL))
+
+
+ODD_CASES = [c for c in CASES if c[0] in ("stream_fanout", "ten_minute_gold_flow", "stream_stream_join")]
+
+
+@pytest.mark.parametrize("name,job,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
+def test_stream_job_on_odd_rows(spark, data_root, name, job, sql):
+    data_dir = data_root / "odd"
+    if not data_dir.exists():
+        data_dir = data_root.parent / "odd"
+    if not data_dir.exists():
+        pytest.skip("no odd data set")
+    assert_same_bag(job(spark, str(data_dir)), duck(str(data_dir), sql))
