@@ -30,6 +30,7 @@ CASES = [
     ("gold_ten_minute", gold.gold_ten_minute, S.GOLD_TEN_MINUTE_SQL, None),
     ("gold_hourly", gold.gold_hourly, S.GOLD_HOURLY_SQL, None),
     ("gold_check", gold.gold_check, S.GOLD_CHECK_SQL, None),
+    ("gold_check_diff", gold.gold_check_diff, S.GOLD_CHECK_DIFF_SQL, None),
     ("gold_to_date", reports.gold_to_date, S.GOLD_TO_DATE_SQL, None),
     ("recent_turbine", reports.recent_turbine, S.RECENT_TURBINE_SQL, None),
     ("recent_weather", reports.recent_weather, S.RECENT_WEATHER_SQL, None),

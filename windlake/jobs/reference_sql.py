@@ -365,3 +365,10 @@ TURBINE_POWER_CURVE_SQL = _all(
   avg(power) AS mean_power, avg(rpm) AS mean_rpm
 FROM gold WHERE windspeed IS NOT NULL GROUP BY ALL ORDER BY deviceId, wind_band"""
 )
+
+# Gold and the verification query agree on consistent tables: no rows.
+GOLD_CHECK_DIFF_SQL = _all(
+    """SELECT CAST(NULL AS VARCHAR) AS side, date, "window", deviceId, rpm, angle, temperature, humidity,
+  windspeed, winddirection, maintenance, power, CAST(0 AS BIGINT) AS copies
+FROM gold WHERE FALSE"""
+)
