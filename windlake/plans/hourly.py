@@ -15,7 +15,7 @@ from windlake.operators.rollups import turbine_hourly, weather_hourly
 from windlake.operators.routing import route_turbine, route_weather
 from windlake.plans.layout import Layout
 from windlake.schemas import GOLD_COLUMNS, KEY
-from windlake.sources.tables import read_back, register_external_table
+from windlake.sources.tables import read_back, register_external_table, register_tables
 from windlake.streaming.joins import stream_static_join, stream_stream_join
 from windlake.streaming.scans import changed_rows_stream, table_stream_scan
 from windlake.streaming.sinks import drain_all, stream_fanout
@@ -90,9 +90,8 @@ def hourly_silver(spark: SparkSession, layout: Layout) -> None:
 
 
 def register_hourly_tables(spark: SparkSession, layout: Layout) -> None:
-    for name in TABLES:
-        path = layout.bronze(name) if name.endswith("raw") else layout.derived(name)
-        register_external_table(spark, layout.namespace, name, path)
+    paths = [(name, layout.bronze(name) if name.endswith("raw") else layout.derived(name), "date") for name in TABLES]
+    register_tables(spark, layout.namespace, paths)
 
 
 def hourly_silver_stream(spark: SparkSession, messages: Callable[[], DataFrame], layout: Layout) -> DataFrame:

@@ -16,7 +16,7 @@ from windlake.operators.rollups import turbine_ten_minute, weather_ten_minute
 from windlake.operators.routing import route_turbine, route_weather
 from windlake.plans.layout import Layout
 from windlake.schemas import KEY, MAINTENANCE_DAYS, POWER_READINGS, TELEMETRY_JSON
-from windlake.sources.tables import overwrite, register_external_table
+from windlake.sources.tables import overwrite, register_external_table, register_tables
 from windlake.streaming.scans import incremental_file_scan, table_stream_scan
 from windlake.streaming.sinks import drain_all, partitioned_stream_sink, partitioned_writer
 from windlake.streaming.stateful import stream_watermarked_window
@@ -95,16 +95,16 @@ def build_silver_and_gold(
     )
     path = layout.derived("gold_turbine_data")
     out = overwrite(gold, path).select(*gold.columns)
-    for name in (
+    silver = (
         "silver_turbine_data",
         "silver_weather_data",
         "silver_maintenance_data",
         "silver_poweroutput_data",
         "silver_agg_turbine_data",
         "silver_agg_weather_data",
-    ):
-        register_external_table(spark, layout.namespace, name, layout.derived(name))
-    register_external_table(spark, layout.namespace, "gold_turbine_data", path, partition_col=None)
+    )
+    tables = [(name, layout.derived(name), "date") for name in silver] + [("gold_turbine_data", path, None)]
+    register_tables(spark, layout.namespace, tables)
     return out
 
 

@@ -4,6 +4,7 @@ registration in the session catalog."""
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -163,3 +164,11 @@ def guarded_parquet_append(df: DataFrame, path: str, below_rows: int = 1) -> boo
         return None if table is None else table.count()
 
     return guarded_append(df, held_rows, lambda rows, create: rows.write.mode("append").parquet(path), below_rows)
+
+
+def register_tables(spark: SparkSession, namespace: str, tables: Sequence[tuple[str, str, str | None]]) -> None:
+    """Register several (name, path, partition column) tables side by side;
+    the catalog calls are independent of each other."""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(tables)))) as pool:
+        list(pool.map(lambda t: register_external_table(spark, namespace, *t), tables))
