@@ -47,8 +47,13 @@ def spread(df: DataFrame) -> DataFrame:
     which would then decode every message alone. Large inputs already come
     in many splits and are left as they are, so no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except NotImplementedError:
+        # Spark Connect sessions expose neither; the scan is left as planned.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def parsed(spark: SparkSession, data_dir: str, keep: tuple = ()) -> DataFrame:
