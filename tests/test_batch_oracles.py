@@ -65,6 +65,7 @@ CASES = [
     ("record_load_times", sources.record_load_times, S.LOAD_LOG_AFTER_LOAD_SQL, None),
     ("weather_alert_daily", reports.weather_alert_daily, S.WEATHER_ALERT_DAILY_SQL, "date"),
     ("turbine_power_curve", reports.turbine_power_curve, S.TURBINE_POWER_CURVE_SQL, "deviceId"),
+    ("arrival_lag_daily", reports.arrival_lag_daily, S.ARRIVAL_LAG_DAILY_SQL, "arrival_date"),
 ]
 
 

@@ -372,3 +372,16 @@ GOLD_CHECK_DIFF_SQL = _all(
   windspeed, winddirection, maintenance, power, CAST(0 AS BIGINT) AS copies
 FROM gold WHERE FALSE"""
 )
+
+ARRIVAL_LAG_DAILY_SQL = _with(
+    _PARSED,
+    body="""SELECT CAST(enqueued_at AS DATE) AS arrival_date, CAST(count(*) AS BIGINT) AS readings,
+  CAST(count(*) FILTER (WHERE lag > 600) AS BIGINT) AS late_beyond_delay,
+  CAST(count(*) FILTER (WHERE lag > 3600) AS BIGINT) AS late_over_hour,
+  CAST(count(*) FILTER (WHERE lag > 86400) AS BIGINT) AS late_over_day,
+  CAST(count(*) FILTER (WHERE lag < 0) AS BIGINT) AS stamped_after_arrival,
+  CAST(max(lag) AS BIGINT) AS max_lag_seconds
+FROM (SELECT enqueued_at, floor(epoch(enqueued_at)) - epoch("timestamp") AS lag
+      FROM parsed WHERE "timestamp" IS NOT NULL)
+GROUP BY 1 ORDER BY 1""",
+)

@@ -150,3 +150,8 @@ def weather_alert_daily(spark: SparkSession, data_dir: str, threshold: float = 3
 def turbine_power_curve(spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS_OF) -> DataFrame:
     """Mean power and rpm per turbine and 1 m/s wind-speed band, from ten-minute gold."""
     return R.turbine_power_curve(common.gold(spark, data_dir, as_of))
+
+
+def arrival_lag_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per arrival day that arrive later than the 10-minute watermark allows."""
+    return R.arrival_lag_daily(common.parsed(spark, data_dir, keep=("enqueued_at",)))

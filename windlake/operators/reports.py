@@ -278,3 +278,29 @@ def turbine_power_curve(gold: DataFrame, band_width: float = 1.0) -> DataFrame:
         )
         .orderBy("deviceId", "wind_band")
     )
+
+
+def arrival_lag_daily(parsed: DataFrame, arrival_col: str = "enqueued_at", delay_minutes: int = 10) -> DataFrame:
+    """Per UTC arrival day: readings with a time, those arriving more than
+    ``delay_minutes`` after their reading time (the ones a watermark of that
+    delay can drop), more than an hour and more than a day late, those stamped
+    after their own arrival, and the largest lag in seconds. Shows how much
+    telemetry the streaming variant's watermark would discard."""
+    lag = F.unix_seconds(F.col(arrival_col)) - F.unix_seconds(F.col("timestamp"))
+
+    def count_if(cond):
+        return F.count(F.when(cond, 1)).cast("bigint")
+
+    return (
+        parsed.where(F.col("timestamp").isNotNull())
+        .groupBy(F.to_date(arrival_col).alias("arrival_date"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("readings"),
+            count_if(lag > delay_minutes * 60).alias("late_beyond_delay"),
+            count_if(lag > 3600).alias("late_over_hour"),
+            count_if(lag > 86400).alias("late_over_day"),
+            count_if(lag < 0).alias("stamped_after_arrival"),
+            F.max(lag).cast("bigint").alias("max_lag_seconds"),
+        )
+        .orderBy("arrival_date")
+    )
