@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windlake.llm.license_scan import scan_licenses
+from windlake.llm.line_dedup import dedup_lines
 from windlake.llm.sharding import assign_shards
 from windlake.llm.token_counts import count_tokens
 from windlake.sources.tables import read_source
@@ -35,6 +36,14 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines dropped from each document and a digest of what is left of it."""
+    docs = read_source(spark, data_dir, "documents").select("doc_id", "text")
+    return dedup_lines(docs).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    )
+
+
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents dealt to shards of nearly equal bytes, equal texts together."""
     text = F.coalesce("text", F.lit(""))
