@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from windlake.llm.license_scan import scan_licenses
 from windlake.llm.line_dedup import dedup_lines
+from windlake.llm.near_dedup import near_duplicates
 from windlake.llm.sharding import assign_shards
 from windlake.llm.token_counts import count_tokens
 from windlake.sources.tables import read_source
@@ -44,6 +45,12 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates of each document; its first one is kept."""
+    found = near_duplicates(read_source(spark, data_dir, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents dealt to shards of nearly equal bytes, equal texts together."""
     text = F.coalesce("text", F.lit(""))
