@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windlake.llm.decontaminate import benchmark_leaks
 from windlake.llm.license_scan import scan_licenses
 from windlake.llm.line_dedup import dedup_lines
 from windlake.llm.near_dedup import near_duplicates
+from windlake.llm.passage_dedup import repeated_passages
+from windlake.llm.quality_rules import judge_quality
 from windlake.llm.sharding import assign_shards
 from windlake.llm.token_counts import count_tokens
 from windlake.sources.tables import read_source
@@ -51,6 +54,16 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that leak benchmark items, with the items and their scores."""
+    return benchmark_leaks(read_source(spark, data_dir, "documents"), read_source(spark, data_dir, "benchmark"))
+
+
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that share passages, and which document keeps each."""
+    return repeated_passages(read_source(spark, data_dir, "documents"))
+
+
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents dealt to shards of nearly equal bytes, equal texts together."""
     text = F.coalesce("text", F.lit(""))
@@ -71,3 +84,13 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     counted = count_tokens(docs)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures of each document and the verdict of the rules."""
+    judged = judge_quality(read_source(spark, data_dir, "documents").select("doc_id", "text"))
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), "kept",
+    )
