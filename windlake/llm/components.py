@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from windlake.sources.staging import stage
 
-#: Compared members of an undecided bucket in the first round, and growth by round.
-FIRST_LEADERS, MORE_LEADERS = 32, 32
+#: Nodes a task holds in memory while others stream past, and how many do, about.
+ASKED_AT_ONCE, OTHERS_PER_TASK = 256, 2000
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -48,75 +48,108 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def link_in_buckets(
-    members: DataFrame, payloads: Callable[[DataFrame], DataFrame], alike: Callable[[bytes, bytes], bool]
+    members: DataFrame, payloads: Callable[[DataFrame], DataFrame], items: Callable[[bytes], np.ndarray], percent: int
 ) -> DataFrame:
-    """Components of nodes that share a bucket and whose payloads are alike.
-
-    ``members`` has ``node`` (long) and ``bucket``; ``payloads`` gives the
-    columns ``node`` and ``payload`` for a table of nodes. The result is that
-    of comparing every two members of every bucket, with far fewer
-    comparisons. First all members are compared with one that shares the most
-    buckets with others, usually the original of a group of copies. Only where
-    a bucket still holds several components are further members compared, and
-    only across components: some of them at first, then ever more, up to all.
+    """Components of nodes that share a bucket and have a Jaccard similarity of
+    at least ``percent``: columns ``node`` and ``component``.
+
+    ``members`` has ``node`` (long) and ``bucket``; ``payloads`` gives ``node``
+    and ``payload`` for a table of nodes, and ``items`` the sorted set behind a
+    payload. The result is that of comparing every two members of every bucket.
+    Each bucket is led by the member that shares the most buckets with others,
+    usually the original of a group of copies, and all members are compared
+    with their leader. Members that end up outside their leader's component
+    are then compared with everything else that has the same leader.
     """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     shared = stage(members.join(sizes, "bucket"))
-    nodes = shared.rows.groupBy("node").agg(F.sum("size").alias("weight"))
-    held = stage(payloads(nodes.select("node")))
+    nodes = stage(shared.rows.groupBy("node").agg(F.sum("size").alias("weight")))
+    held = stage(payloads(nodes.rows.select("node")))
     leaders = (
-        shared.rows.join(nodes, "node")
+        shared.rows.join(nodes.rows, "node")
         .groupBy("bucket").agg(F.max(F.struct("weight", (-F.col("node")).alias("least"))).alias("lead"))
-        .select("bucket", (-F.col("lead.least")).alias("a"))
+        .select("bucket", (-F.col("lead.least")).alias("team"))
     )
-    first = shared.rows.join(leaders, "bucket").select("a", F.col("node").alias("b")).where("a != b").distinct()
-    links = [stage(_compare(first, held.rows, alike))]
-    enough = FIRST_LEADERS
-    while True:
-        found = links[0].rows
-        for more in links[1:]:
-            found = found.union(more.rows)
-        joined = stage(connected(found))
-        placed = shared.rows.join(joined.rows, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        undecided = (
-            placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("size").alias("most"))
-            .where("low < high").select("bucket", "most")
-        )
-        open_ones = stage(placed.join(undecided.select("bucket"), "bucket"))
-        largest = open_ones.rows.agg(F.max("size")).first()[0]
-        if largest is None or enough > largest * FIRST_LEADERS:
-            break
-        # a node's fixed share decides from which round on it is compared with all
-        share = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) / float(1 << 30)
-        picked = open_ones.rows.where(share * F.col("size") < enough).select("bucket", F.col("node").alias("a"), F.col("component").alias("ca"))
-        others = open_ones.rows.select("bucket", F.col("node").alias("b"), F.col("component").alias("cb"))
-        pairs = picked.join(others, "bucket").where("ca != cb").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        links.append(stage(_compare(pairs, held.rows, alike)))
-        complete = enough >= largest
-        open_ones.discard()
-        joined.discard()
-        enough *= MORE_LEADERS
-        if complete:
-            found = found.union(links[-1].rows)
-            joined = stage(connected(found))
-            break
-    for table in (shared, held, *links):
+    teams = stage(shared.rows.join(leaders, "bucket").select("team", "node").distinct())
+    heads = teams.rows.select("team", F.col("team").alias("node")).distinct()
+    near = stage(_matches(heads, teams.rows.where("team != node"), held.rows, items, percent))
+    joined = stage(connected(near.rows))
+    names = joined.rows.select(F.col("node").alias("team"), F.col("component").alias("home"))
+    outside = stage(
+        teams.rows.join(joined.rows, "node", "left").join(names, "team", "left")
+        .where(F.coalesce("component", "node") != F.coalesce("home", "team")).select("team", "node")
+    )
+    rest = teams.rows.where("team != node").join(outside.rows.select("team").distinct(), "team", "left_semi")
+    more = stage(_matches(outside.rows, rest, held.rows, items, percent))
+    joined.discard()
+    joined = stage(connected(near.rows.union(more.rows)))
+    for table in (shared, nodes, held, teams, near, outside, more):
         table.discard()
     return joined.rows
 
 
-def _compare(pairs: DataFrame, held: DataFrame, alike: Callable[[bytes, bytes], bool]) -> DataFrame:
-    """The pairs whose payloads are alike."""
+def _matches(
+    asked: DataFrame, others: DataFrame, held: DataFrame, items: Callable[[bytes], np.ndarray], percent: int
+) -> DataFrame:
+    """Similar pairs ``a``, ``b`` of an asked node and another of the same team.
+
+    Asked nodes are held in memory in blocks, with an index of their items, and
+    the others stream past each block. A large team is dealt to many tasks.
+    """
+    plan = (
+        asked.groupBy("team").agg(F.ceil(F.count("*") / ASKED_AT_ONCE).alias("blocks"))
+        .join(others.groupBy("team").agg(F.ceil(F.count("*") / OTHERS_PER_TASK).alias("parts")), "team")
+    )
+    spot = F.xxhash64("node")
+
+    def every(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+
+    first = asked.join(plan, "team").select("team", "node", F.lit(0).alias("role"), F.pmod(spot, "blocks").alias("block"), every("parts").alias("part"))
+    second = others.join(plan, "team").select("team", "node", F.lit(1).alias("role"), F.pmod(spot, "parts").alias("part"), every("blocks").alias("block"))
+    place = ["team", "block", "part"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, nodes, sets, index = None, [], [], None
         for batch in batches:
-            one, other = batch.column("one"), batch.column("other")
-            keep = pa.array([alike(one[i].as_py(), other[i].as_py()) for i in range(len(batch))], pa.bool_())
-            yield batch.select(["a", "b"]).filter(keep)
+            found: list[tuple[int, int]] = []
+            keys = zip(*(batch.column(c).to_pylist() for c in (*place, "role", "node")), strict=True)
+            for i, (*key, role, node) in enumerate(keys):
+                if key != at:
+                    at, nodes, sets, index = key, [], [], None
+                own = items(batch.column("payload")[i].as_py())
+                if role == 0:
+                    nodes.append(node)
+                    sets.append(own)
+                    continue
+                index = index or SetIndex(sets)
+                found += ((nodes[k], node) for k in index.similar(own, percent) if nodes[k] != node)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"]
+            )
 
     return (
-        pairs.join(held.select(F.col("node").alias("a"), F.col("payload").alias("one")), "a")
-        .join(held.select(F.col("node").alias("b"), F.col("payload").alias("other")), "b")
-        .select("a", "b", "one", "other")
-        .mapInArrow(run, T.StructType([pairs.schema["a"], pairs.schema["b"]]))
+        first.unionByName(second).join(held, "node")
+        .repartition(*place).sortWithinPartitions(*place, "role")
+        .mapInArrow(run, "a long, b long")
     )
+
+
+class SetIndex:
+    """Inverted index of a few sets of hashes."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = np.array([len(s) for s in sets])
+        items = np.concatenate(sets)
+        order = np.argsort(items, kind="stable")
+        self.items = items[order]
+        self.owners = np.repeat(np.arange(len(sets)), self.sizes)[order]
+
+    def similar(self, own: np.ndarray, percent: int) -> np.ndarray:
+        """The sets whose Jaccard similarity with ``own`` is at least ``percent``."""
+        start = np.searchsorted(self.items, own, "left")
+        count = np.searchsorted(self.items, own, "right") - start
+        ends = np.cumsum(count)
+        hits = np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + count, count)
+        common = np.bincount(self.owners[hits], minlength=len(self.sizes))
+        return np.flatnonzero(100 * common >= percent * (self.sizes + len(own) - common))

@@ -9,14 +9,21 @@ from windlake.llm.decontaminate import benchmark_leaks
 from windlake.llm.license_scan import scan_licenses
 from windlake.llm.line_dedup import dedup_lines
 from windlake.llm.near_dedup import near_duplicates
+from windlake.llm.packing import pack_sequences
 from windlake.llm.passage_dedup import repeated_passages
 from windlake.llm.quality_rules import judge_quality
 from windlake.llm.sharding import assign_shards
 from windlake.llm.token_counts import count_tokens
+from windlake.llm.url_filter import UrlRule, judge_urls
 from windlake.sources.tables import read_source
 
 #: Phrases that legal review wants reported wherever they stand.
 REPORTED_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+#: Places whose pages are always taken or always left out.
+URL_RULES = (
+    UrlRule("allow", "org/"), UrlRule("block", "example.org/es/"), UrlRule("block", "example.org/en/1"),
+    UrlRule("allow", "com/fr/"), UrlRule("block", "com/de/"),
+)
 SHARDS = 40
 TOKEN_LIMIT = 4096
 
@@ -94,3 +101,21 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), "kept",
     )
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict on each page's URL.
+
+    The last number in a page's path names the document made from it, whose
+    label says whether the page was wanted.
+    """
+    pages = read_source(spark, data_dir, "pages").select("page_id", "url")
+    labels = read_source(spark, data_dir, "labels").select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("unwanted"))
+    made = F.regexp_extract("url", r"^[^?#]*?://[^?#]*/(\d{1,18})(?:\.\w+)?/?(?:[?#]|$)", 1)
+    labelled = pages.withColumn("doc_id", F.when(made != "", made).cast("long")).join(labels, "doc_id").select("url", "unwanted")
+    return judge_urls(pages, URL_RULES, labelled)
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of each document in the training sequences."""
+    return pack_sequences(read_source(spark, data_dir, "documents"))

@@ -67,16 +67,6 @@ def shingle_sets(texts: Sequence[bytes], width: int) -> list[np.ndarray]:
     return sets
 
 
-def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    """Whether two sorted sets have a Jaccard similarity of at least ``percent``."""
-    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
-        return False
-    both = np.concatenate((a, b))
-    both.sort(kind="stable")
-    common = int((both[1:] == both[:-1]).sum())
-    return 100 * common >= percent * (len(both) - common)
-
-
 def _sketches(docs: DataFrame, width: int) -> DataFrame:
     """For each row the size, a digest and the band hashes of its shingle set."""
 
@@ -123,10 +113,7 @@ def near_duplicates(
     def payloads(nodes: DataFrame) -> DataFrame:
         return rows.join(nodes, rows["id"] == nodes["node"]).select("node", F.col("text").alias("payload"))
 
-    def alike(a: bytes, b: bytes) -> bool:
-        return similar(shingle_set(a, width), shingle_set(b, width), percent)
-
-    joined = link_in_buckets(members, payloads, alike)
+    joined = link_in_buckets(members, payloads, lambda text: shingle_set(text, width), percent)
     placed = classes.rows.join(joined, "node", "left").select("d1", "d2", F.coalesce("component", "node").alias("component_id"))
     linked = F.col("component_id").isNotNull()
     return (

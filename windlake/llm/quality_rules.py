@@ -97,7 +97,7 @@ RULES = (
     Rule("few words", lambda m: m["n_words"] < 10),
     Rule("repeated words", lambda m: 100 * m["n_repeat_words"] > 20 * m["n_words"]),
     Rule("word length", lambda m: (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 20 * m["n_words"])),
-    Rule("symbols", lambda m: m["n_symbols"] > m["n_words"]),
+    Rule("symbols", lambda m: 10 * m["n_symbols"] > 3 * m["n_words"]),
     Rule("repeated lines", lambda m: 2 * m["n_dup_lines"] > m["n_words"]),
 )
 
