@@ -47,28 +47,66 @@ class IdEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.seen: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False) if texts else []
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
+    @staticmethod
+    def _parts(cut: str) -> list[str]:
+        """A cut divided where the tokenizer divides it too: at a line break
+        between words and before a closing full stop or comma."""
+        before, line, after = cut.partition("\n")
+        ends = [before, line, after] if before.strip() and after and not (before[-1].isspace() or after[0].isspace()) else [cut]
+        return [
+            p for end in ends
+            for p in ((end[:-1], end[-1]) if end[-1] in ".," and end[-2:-1].isalpha() else (end,))
+        ] if cut else []
+
     def ids(self, text: str) -> bytes:
         if not text:
             return b""
-        first, *rest = text.split(" ")
-        cuts = [first, *(f" {r}" for r in rest)] if rest else [first]
-        if any(s in text for s in self.special) or any(r[:1].isspace() or not r for r in rest):
+        if any(s in text for s in self.special):
             return self._encode([text])[0]
-        seen = self.seen
-        known = list(map(seen.get, cuts))
+        first, *rest = text.split(" ")
+        known = list(map(self.seen.get, rest))  # what begins with white space is never in there
         if None in known:
-            if len(seen) > REMEMBERED:
-                seen.clear()
-            new = list(dict.fromkeys(c for c, k in zip(cuts, known, strict=True) if k is None))
-            fresh = dict(zip(new, self._encode(new), strict=True))
-            known = [fresh[c] if k is None else k for c, k in zip(cuts, known, strict=True)]
-            seen.update((c, k) for c, k in fresh.items() if len(c) <= LONGEST)
-        return b"".join(known)
+            unseen = {r for r, k in zip(rest, known, strict=True) if k is None}
+            if any(not r or r[0].isspace() for r in unseen):
+                return self._encode([text])[0]
+            fresh = self._learn(unseen)
+            known = [fresh[r] if k is None else k for r, k in zip(rest, known, strict=True)]
+        return b"".join([*self._encode([first]), *known])
+
+    def _learn(self, unseen: set[str]) -> dict[str, bytes]:
+        """Ids of cuts, each with the space before it."""
+        seen, marks = self.seen, self.marks
+        if len(seen) > REMEMBERED:
+            seen.clear()
+        parts = {r: (f" {r}",) if r.isalpha() else self._parts(f" {r}") for r in unseen}
+        known, words, others = {}, [], []
+        for p in {p for own in parts.values() for p in own}:
+            spaced = p[0] == " "
+            known[p] = seen.get(p[1:]) if spaced else marks.get(p)
+            if known[p] is None:
+                (words if spaced and p[1:].isalpha() else others).append(p)
+        known.update(zip(words, self._encode_words(words), strict=True))
+        known.update(zip(others, self._encode(others), strict=True))
+        marks.update((p, known[p]) for p in others if len(p) == 1)
+        seen.update((w[1:], known[w]) for w in words if len(w) <= LONGEST)
+        fresh = {r: b"".join([known[p] for p in own]) for r, own in parts.items()}
+        seen.update((r, k) for r, k in fresh.items() if len(r) <= LONGEST)
+        return fresh
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words of letters, each led by a space, in one go."""
+        if not words:
+            return []
+        found = self.tokenizer.encode("".join(words), add_special_tokens=False)
+        ids, word = np.array(found.ids, "<u4").tobytes(), np.array(found.word_ids)
+        edges = [0, *((np.flatnonzero(word[1:] != word[:-1]) + 1) * 4).tolist(), len(ids)]
+        return [ids[i:j] for i, j in zip(edges, edges[1:], strict=False)]
 
 
 @lru_cache(maxsize=2)
@@ -156,13 +194,14 @@ def evolve(sizes: Sequence[int], parents: list[Packing], most: int, seed: int) -
     people = parents or [best_fit(sizes, down, [], most)]
     while len(people) < POPULATION and min(map(len, people)) > ideal:
         people.append(best_fit(sizes, sorted(down, key=lambda i: -sizes[i] * draw.uniform(0.8, 1)), [], most))
-    people.sort(key=lambda p: fitness(sizes, p))
+    ranked = sorted(((fitness(sizes, p), p) for p in people), key=lambda x: x[0])
     for _ in range(CHILDREN):
-        if len(people[0]) <= ideal:
+        if len(ranked[0][1]) <= ideal:
             break
-        one, other = draw.sample(people, 2)
-        people = sorted([*people, crossover(sizes, one, other, most, draw)], key=lambda p: fitness(sizes, p))[:POPULATION]
-    return people[0]
+        (_, one), (_, other) = draw.sample(ranked, 2)
+        child = crossover(sizes, one, other, most, draw)
+        ranked = sorted([*ranked, (fitness(sizes, child), child)], key=lambda x: x[0])[:POPULATION]
+    return ranked[0][1]
 
 
 def pack_sequences(
