@@ -20,6 +20,8 @@ from windlake.sources.staging import stage
 UNWANTED = "<unwanted>"
 #: Fewest unwanted pages that a mined rule rests on, whatever their share.
 LEAST_PAGES = 10
+#: How many times as often as the average a rule's pages are unwanted, at least.
+LEAST_LIFT = 1.2
 #: Tokens of a labelled URL that mining looks at: those whose pages differ most
 #: from the average. Combinations grow exponentially with this number.
 TELLING_TOKENS = 10
@@ -86,7 +88,7 @@ def mine_rules(labelled: DataFrame, support: float, confidence: float) -> DataFr
         return labelled.sparkSession.createDataFrame([], "filed string, needs array<string>, confidence double")
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets.rows)
     found = stage(
-        model.associationRules.where(F.col("consequent")[0] == UNWANTED)
+        model.associationRules.where((F.col("consequent")[0] == UNWANTED) & (F.col("lift") >= LEAST_LIFT))
         .select(F.array_sort("antecedent").alias("needs"), "confidence")
     )
     filed = found.rows.select(F.col("needs")[0].alias("filed"), "needs", "confidence")
