@@ -40,26 +40,10 @@ def source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_source(spark, data_dir, name)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer splits than cores.
-
-    A small message table in one Parquet row group is read by a single task,
-    which would then decode every message alone. Large inputs already come
-    in many splits and are left as they are, so no shuffle is added at scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except NotImplementedError:
-        # Spark Connect sessions expose neither; the scan is left as planned.
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def parsed(spark: SparkSession, data_dir: str, keep: tuple = ()) -> DataFrame:
     """Decoded telemetry of ``hub_messages``."""
     messages = source(spark, data_dir, "hub_messages").select("body", *keep)
-    return parse_telemetry(spread(messages), "body", keep)
+    return parse_telemetry(messages, "body", keep)
 
 
 def turbine_rows(spark, data_dir) -> DataFrame:

@@ -31,21 +31,26 @@ def _layout(spark: SparkSession, name: str) -> Layout:
     return Layout(root, namespace=f"windlake_{root.rsplit('-', 1)[-1]}")
 
 
+def _source_path(data_dir: str, name: str) -> str:
+    """A source table for a stream. As a pattern, it may be one file, which a
+    plain path to stream from may not, or a folder of files."""
+    return f"{data_dir}/{name}.parque[t]"
+
+
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """``hub_messages`` as the telemetry topic: one payload column per message."""
     return scans.message_stream_scan(
         spark,
         "parquet",
-        {"pathGlobFilter": "hub_messages.parquet"},
+        {},
         "body",
         HUB_MESSAGES,
-        data_dir,
-        min_partitions=spark.sparkContext.defaultParallelism,
+        _source_path(data_dir, "hub_messages"),
     )
 
 
 def _table_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
-    return scans.file_stream(spark, data_dir, schema, file_glob=f"{name}.parquet")
+    return scans.file_stream(spark, _source_path(data_dir, name), schema)
 
 
 def _turbine_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,10 +20,6 @@ from windlake.functions.time import as_timestamp
 # turbine 10, which sends no telemetry.
 EXCLUDED_TURBINES = ("WindTurbine-10",)
 
-# Above this many distinct series a zero-filled chart is built with a
-# distributed product instead of an inlined list of series.
-INLINE_SERIES_LIMIT = 10_000
-
 
 def _as_of(as_of) -> Column:
     return F.current_timestamp() if as_of is None else as_timestamp(as_of)
@@ -197,21 +193,9 @@ def zero_fill_series(df: DataFrame, x: str, series: str, y: str) -> DataFrame:
 
     The output is by definition the product of the distinct x values and the
     distinct series, with ``y`` from the input or 0 where the pair is absent
-    or null; a null series is a series of its own. Chart series are few, so
-    their distinct values (metadata, size checked) are inlined and each x row
-    is exploded against them without a join; past ``INLINE_SERIES_LIMIT``
-    distinct series the product is formed as a distributed cartesian join.
+    or null; a null series is a series of its own.
     """
-    xs = df.select(x).distinct()
-    ss = df.select(series).distinct()
-    few = ss.limit(INLINE_SERIES_LIMIT + 1).collect()
-    if not few:
-        return df.select(x, series, F.col(y).cast("double").alias(y)).where(F.lit(False))
-    if len(few) <= INLINE_SERIES_LIMIT:
-        values = F.array(*[F.lit(r[0]).cast(df.schema[series].dataType) for r in few])
-        grid = xs.select(x, F.explode(values).alias(series))
-    else:
-        grid = xs.crossJoin(ss)
+    grid = df.select(x).distinct().crossJoin(df.select(series).distinct())
     data = df.select(F.col(x).alias("_x"), F.col(series).alias("_s"), F.col(y).alias("_y"))
     cond = grid[x].eqNullSafe(data["_x"]) & grid[series].eqNullSafe(data["_s"])
     return (

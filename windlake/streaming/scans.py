@@ -54,10 +54,9 @@ def message_stream_scan(
     ``fmt="kafka"`` reads a Kafka-protocol topic (``options`` carry the
     servers and topic); any file format reads messages landed as files, in
     which case ``schema`` and ``path`` describe them and ``payload_col`` names
-    the payload column. Envelope columns are dropped. ``min_partitions``
-    spreads each micro-batch over at least that many tasks so decoding is
-    parallel even when the source has few partitions: Kafka splits offset
-    ranges itself, files are dealt out round-robin.
+    the payload column. Envelope columns are dropped. ``min_partitions`` has
+    Kafka split its offset ranges into at least that many tasks, so decoding
+    is parallel even when the topic has few partitions.
     """
     r = spark.readStream.format(fmt)
     if fmt == "kafka":
@@ -68,10 +67,7 @@ def message_stream_scan(
         r = r.schema(schema)
     for k, v in options.items():
         r = r.option(k, v)
-    src = (r.load(path) if path else r.load()).select(F.col(payload_col).cast("binary").alias("value"))
-    if min_partitions and fmt != "kafka":
-        src = src.repartition(int(min_partitions))
-    return src
+    return (r.load(path) if path else r.load()).select(F.col(payload_col).cast("binary").alias("value"))
 
 
 def table_stream_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
