@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from windlake.schemas import READING_FIELDS, TELEMETRY_JSON
 
 # Layouts of the reading time: the devices send "2024-03-01 10:04:59"; some
-# firmware sends ISO text with a "T" and an optional zone such as "Z".
-EVENT_TIME_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss[XXX]")
+# firmware sends ISO text with a "T" and an optional "Z".
+EVENT_TIME_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss['Z']")
+
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_event_time(text: Column) -> Column:
@@ -17,6 +20,17 @@ def parse_event_time(text: Column) -> Column:
     return F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in EVENT_TIME_FORMATS])
 
 
+def _only_text(name: str) -> Column:
+    """A decoded text field, or null where the payload has another kind there.
+
+    Decoding turns numbers, objects and truth values into their text, so only
+    values that could be one of these are looked up again by kind.
+    """
+    doubtful = F.col(name).rlike(r"^([-0-9{\[]|(true|false)$)")
+    value = F.try_variant_get(F.try_parse_json(F.col("_payload")), f"$.{name}", "variant")
+    return F.when(~doubtful | (F.schema_of_variant(value) == "STRING"), F.col(name)).alias(name)
+
+
 def parse_telemetry(messages: DataFrame, payload_col: str = "body", keep: tuple = ()) -> DataFrame:
     """Decode each message into the eight typed reading fields plus ``date``.
 
@@ -35,10 +49,13 @@ def parse_telemetry(messages: DataFrame, payload_col: str = "body", keep: tuple
     # push later filters (routing, date cut-offs) below a generator, whereas
     # below a plain projection they would be rewritten into several partial
     # decodes of the same text.
-    r = F.from_json(F.col(payload_col).cast("string"), TELEMETRY_JSON)
-    decoded = messages.select(*keep, F.inline(F.array(r)))
+    # As the only element of a list, an object with text behind it is malformed.
+    payload = F.col(payload_col).cast("string")
+    listed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), T.ArrayType(TELEMETRY_JSON), STRICT_JSON)
+    single = F.transform(F.array(listed), lambda found: F.when(F.size(found) == 1, found[0]))
+    decoded = messages.select(*keep, payload.alias("_payload"), F.inline(single))
     return decoded.select(
         *keep,
         parse_event_time(F.col("timestamp")).alias("timestamp"),
-        *READING_FIELDS[1:],
+        *(_only_text(c) if c in ("deviceId", "winddirection") else c for c in READING_FIELDS[1:]),
     ).withColumn("date", F.to_date("timestamp"))
