@@ -26,9 +26,14 @@ def _null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]):
 
 
 def touched_partitions(target: DataFrame, changes: DataFrame, partition_col: str) -> DataFrame:
-    """Target rows in the partitions that ``changes`` write to (null-safe)."""
-    parts = changes.select(partition_col).distinct()
-    return target.join(parts, _null_safe(target, parts, [partition_col]), "left_semi")
+    """Target rows in the partitions that ``changes`` write to, null included.
+
+    The partition values of the changes, one for each day, become a filter on
+    the scan, so other partitions are not read.
+    """
+    values = [r[0] for r in changes.select(partition_col).distinct().collect()]
+    touched = F.col(partition_col).isin([v for v in values if v is not None])
+    return target.where(touched | F.col(partition_col).isNull() if None in values else touched)
 
 
 def upsert_rows(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
+from windlake.sources.staging import stage
+
+_TEXT = (T.StringType, T.BinaryType)
 
 
 def exact_cast(col: str, source: T.DataType, target: T.DataType) -> F.Column:
@@ -21,8 +23,8 @@ def exact_cast(col: str, source: T.DataType, target: T.DataType) -> F.Column:
         return c
     converted = c.try_cast(target)
     bad = c.isNotNull() & converted.isNull()
-    if isinstance(source, _NUMERIC) and isinstance(target, _NUMERIC):
-        bad = bad | (c.isNotNull() & (converted.cast(source) != c))
+    if not isinstance(source, _TEXT) and not isinstance(target, _TEXT):
+        bad = bad | (c.isNotNull() & (converted.cast(source) != c))  # lost digits, or a lost time of day
     message = F.concat(F.lit(f"value of {col} does not convert to {target.simpleString()}: "), c.cast("string"))
     return F.when(bad, F.raise_error(message)).otherwise(converted)
 
@@ -31,14 +33,16 @@ def copy_to_landing(source: DataFrame, path: str, column_types: Mapping[str, str
     """Copy a source table to ``path`` as Snappy Parquet with declared types.
 
     Columns are converted exactly to ``column_types`` (name -> Spark SQL
-    type); a value that does not convert fails the job before anything is
-    committed, so nothing is landed. Returns the landed files read back.
+    type) into a staged table first, so a value that does not convert fails
+    the job with the earlier copy intact. Returns the landed files read back.
     """
     declared = source.select(*[F.col(n).try_cast(t).alias(n) for n, t in column_types.items()]).schema
     cols = [
         exact_cast(f.name, source.schema[f.name].dataType, f.dataType).alias(f.name) for f in declared.fields
     ]
-    source.select(*cols).write.mode("overwrite").option("compression", "snappy").parquet(path)
+    converted = stage(source.select(*cols))
+    converted.rows.write.mode("overwrite").option("compression", "snappy").parquet(path)
+    converted.discard()
     return source.sparkSession.read.parquet(path).select(*column_types)
 
 

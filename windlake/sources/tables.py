@@ -3,7 +3,7 @@ registration in the session catalog."""
 
 from __future__ import annotations
 
-import uuid
+import re
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
@@ -11,8 +11,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from windlake.operators.merge import latest_changes, touched_partitions, upsert_rows
-from windlake.session import shared_root
 from windlake.sources.jdbc import guarded_append
+from windlake.sources.staging import stage
 
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,16 +39,10 @@ def read_back(spark: SparkSession, path: str, schema) -> DataFrame:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a staging table in the shared folder and read it back.
 
-    This cuts the lineage: needed before a table is rewritten from rows read
-    out of that same table, and for a micro-batch used more than once, which
-    must not run its stateful plan twice. Unlike an eager RDD checkpoint,
-    which counts and then recomputes to save, the plan runs exactly once; the
-    staged files survive the loss of any executor.
+    For results that stay in use, such as a micro-batch that several tables
+    take rows from; see :func:`windlake.sources.staging.stage`.
     """
-    spark = df.sparkSession
-    path = f"{shared_root(spark)}/staging/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return stage(df).rows
 
 
 def balanced(df: DataFrame, partition_col: str) -> DataFrame:
@@ -103,8 +97,9 @@ def upsert_by_key(
         rewrite_partitions(updates, path, partition_col)
     else:
         current = touched_partitions(target, updates, partition_col)
-        merged = materialize(upsert_rows(current, updates.select(*target.columns), keys))
-        rewrite_partitions(merged, path, partition_col)
+        merged = stage(upsert_rows(current, updates.select(*target.columns), keys))
+        rewrite_partitions(merged.rows, path, partition_col)
+        merged.discard()
     return read_back(spark, path, updates.schema)
 
 
@@ -125,16 +120,24 @@ def apply_changes_scd1(
         rewrite_partitions(reduced, path, partition_col)
     else:
         current = touched_partitions(target, changes, partition_col)
-        merged = materialize(latest_changes(changes, keys, sequence_by, drop, target=current))
-        rewrite_partitions(merged.select(*target.columns), path, partition_col)
+        merged = stage(latest_changes(changes, keys, sequence_by, drop, target=current))
+        rewrite_partitions(merged.rows.select(*target.columns), path, partition_col)
+        merged.discard()
     return read_back(spark, path, reduced.schema)
 
 
+def _plain(path: str) -> str:
+    """A path as compared: local files go without their scheme."""
+    return re.sub("^file:/*", "/", path).rstrip("/")
+
+
 def register_external_table(
     spark: SparkSession, namespace: str, name: str, path: str, partition_col: str | None = "date"
 ) -> DataFrame:
     """Create the namespace and a table over existing files, both only if
     absent, register the partitions present on storage and scan the table.
+    A name that stands for another folder is pointed to this one; the other
+    folder's files stay.
 
     A folder written by a stream sink is listed through the sink's own log of
     committed files, so Spark registers it without catalog partitions and
@@ -143,7 +146,13 @@ def register_external_table(
     """
     qualified = f"`{namespace}`.`{name}`"
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
-    if not spark.catalog.tableExists(name, namespace):
+    known = spark.catalog.tableExists(name, namespace)
+    if known:
+        about = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()}
+        if _plain(about["Location"]) != _plain(path):
+            spark.sql(f"DROP TABLE {qualified}")
+            known = False
+    if not known:
         schema = spark.read.parquet(path).schema
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         partitioned = f"PARTITIONED BY (`{partition_col}`)" if partition_col else ""
