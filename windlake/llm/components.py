@@ -95,6 +95,8 @@ def _matches(
 
     Asked nodes are held in memory in blocks, with an index of their items, and
     the others stream past each block. A large team is dealt to many tasks.
+    Pairs that only repeat what a task's earlier pairs connect are left out, so
+    their number follows that of the nodes.
     """
     plan = (
         asked.groupBy("team").agg(F.ceil(F.count("*") / ASKED_AT_ONCE).alias("blocks"))
@@ -110,7 +112,7 @@ def _matches(
     place = ["team", "block", "part"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, nodes, sets, index = None, [], [], None
+        at, nodes, sets, index, group = None, [], [], None, None
         for batch in batches:
             found: list[tuple[int, int]] = []
             keys = zip(*(batch.column(c).to_pylist() for c in (*place, "role", "node")), strict=True)
@@ -122,8 +124,14 @@ def _matches(
                     nodes.append(node)
                     sets.append(own)
                     continue
-                index = index or SetIndex(sets)
-                found += ((nodes[k], node) for k in index.similar(own, percent) if nodes[k] != node)
+                if index is None:
+                    index, group = SetIndex(sets), np.arange(len(sets))
+                alike = index.similar(own, percent)
+                for label in np.unique(group[alike]):
+                    k = alike[group[alike] == label][0]
+                    found.append((nodes[k], node))
+                if len(alike):
+                    group[np.isin(group, group[alike])] = group[alike[0]]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"]
             )
