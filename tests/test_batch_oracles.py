@@ -56,6 +56,9 @@ CASES = [
     ("latest_day_power", reports.latest_day_power, S.LATEST_DAY_POWER_SQL, None),
     ("latest_day_broken_turbines", reports.latest_day_broken_turbines, S.LATEST_DAY_BROKEN_TURBINES_SQL, None),
     ("total_power_lost", reports.total_power_lost, S.TOTAL_POWER_LOST_SQL, None),
+    ("device_silences", reports.device_silences, S.DEVICE_SILENCES_SQL, None),
+    ("gold_join_losses", reports.gold_join_losses, S.GOLD_JOIN_LOSSES_SQL, None),
+    ("turbine_performance_daily", reports.turbine_performance_daily, S.TURBINE_PERFORMANCE_DAILY_SQL, None),
     ("dedup_by_key", reports.dedup_by_key, S.DEDUP_BY_KEY_SQL, None),
     ("jdbc_list_schemas", sources.jdbc_list_schemas, S.LIST_SCHEMAS_SQL, None),
     ("jdbc_list_columns", sources.jdbc_list_columns, S.LIST_COLUMNS_SQL, None),

@@ -385,3 +385,33 @@ FROM (SELECT enqueued_at, floor(epoch(enqueued_at)) - epoch("timestamp") AS lag
       FROM parsed WHERE "timestamp" IS NOT NULL)
 GROUP BY 1 ORDER BY 1""",
 )
+
+DEVICE_SILENCES_SQL = _with(
+    _PARSED,
+    body="""SELECT deviceId, silent_from, silent_to,
+  CAST(floor(epoch(coalesce(silent_to, latest)) - epoch(silent_from)) AS BIGINT) AS seconds
+FROM (SELECT deviceId, "timestamp" AS silent_from, max("timestamp") OVER () AS latest,
+        lead("timestamp") OVER (PARTITION BY deviceId ORDER BY "timestamp") AS silent_to
+      FROM (SELECT DISTINCT deviceId, "timestamp" FROM parsed WHERE deviceId IS NOT NULL AND "timestamp" IS NOT NULL))
+WHERE epoch(coalesce(silent_to, latest)) - epoch(silent_from) > 600""",
+)
+GOLD_JOIN_LOSSES_SQL = _all(
+    """SELECT date, count(*) AS silver_rows, count(*) FILTER (WHERE NOT w) AS no_weather,
+  count(*) FILTER (WHERE NOT m) AS no_maintenance, count(*) FILTER (WHERE NOT p) AS no_power,
+  count(*) FILTER (WHERE w AND m AND p) AS in_gold
+FROM (SELECT date,
+        EXISTS (SELECT 1 FROM ws WHERE ws.date = ts.date AND ws."window" = ts."window") AS w,
+        EXISTS (SELECT 1 FROM maintenance_days d WHERE d.date = ts.date AND d.deviceId = ts.deviceId) AS m,
+        EXISTS (SELECT 1 FROM power_readings r
+                WHERE r.date = ts.date AND r."window" = ts."window" AND r.deviceId = ts.deviceId) AS p
+      FROM ts)
+GROUP BY date"""
+)
+TURBINE_PERFORMANCE_DAILY_SQL = _all(
+    """SELECT date, deviceId, sum(power) AS actual_power, sum(usual) AS expected_power,
+  sum(power) / nullif(sum(usual), 0) AS performance
+FROM gold_to_date
+JOIN (SELECT floor(windspeed) AS band, avg(power) AS usual FROM gold_to_date
+      WHERE maintenance = 0 AND windspeed IS NOT NULL GROUP BY 1) ON band = floor(windspeed)
+GROUP BY date, deviceId"""
+)

@@ -155,3 +155,21 @@ def turbine_power_curve(spark: SparkSession, data_dir: str, as_of: str = common.
 def arrival_lag_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per arrival day that arrive later than the 10-minute watermark allows."""
     return R.arrival_lag_daily(common.parsed(spark, data_dir, keep=("enqueued_at",)))
+
+
+def device_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Times of more than ten minutes in which a turbine or station sent nothing."""
+    return R.device_silences(common.parsed(spark, data_dir))
+
+
+def gold_join_losses(spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS_OF) -> DataFrame:
+    """Turbine silver rows per day that miss gold, by the partner they lack."""
+    return R.gold_join_losses(
+        common.turbine_silver(spark, data_dir, as_of), common.weather_silver(spark, data_dir, as_of),
+        common.maintenance(spark, data_dir), common.power(spark, data_dir),
+    )
+
+
+def turbine_performance_daily(spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS_OF) -> DataFrame:
+    """Daily power of each turbine against the healthy fleet at the same wind."""
+    return R.turbine_performance_daily(gold_to_date(spark, data_dir, as_of))

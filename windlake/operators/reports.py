@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windlake.functions.time import as_timestamp
@@ -288,3 +288,75 @@ def arrival_lag_daily(parsed: DataFrame, arrival_col: str = "enqueued_at", delay
         )
         .orderBy("arrival_date")
     )
+
+
+def device_silences(readings: DataFrame, after_seconds: int = 600) -> DataFrame:
+    """Times of more than ``after_seconds`` in which a device sent no reading.
+
+    A device that is silent still has a row without an end, measured up to the
+    latest reading of all devices. Gaps are looked for within each device's
+    day and then between its days, so no task sorts a device's whole history.
+    """
+    times = (
+        readings.where(F.col("timestamp").isNotNull() & F.col("deviceId").isNotNull())
+        .select("deviceId", "timestamp", F.to_date("timestamp").alias("day")).distinct()
+    )
+    days = times.groupBy("deviceId", "day").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    in_day = Window.partitionBy("deviceId", "day").orderBy("timestamp")
+    within = times.select("deviceId", F.col("timestamp").alias("silent_from"), F.lead("timestamp").over(in_day).alias("silent_to"))
+    by_day = Window.partitionBy("deviceId").orderBy("day")
+    between = days.select("deviceId", F.col("last").alias("silent_from"), F.lead("first").over(by_day).alias("silent_to"))
+    gaps = within.where(F.col("silent_to").isNotNull()).unionByName(between)
+    latest = days.agg(F.max("last")).scalar()
+    micros = F.unix_micros(F.coalesce("silent_to", latest)) - F.unix_micros("silent_from")
+    return gaps.withColumn("micros", micros).where(F.col("micros") > after_seconds * 1_000_000).select(
+        "deviceId", "silent_from", "silent_to", F.floor(F.col("micros") / 1_000_000).cast("bigint").alias("seconds")
+    )
+
+
+def gold_join_losses(turbine: DataFrame, weather: DataFrame, maintenance: DataFrame, power: DataFrame) -> DataFrame:
+    """Per day, how many turbine silver rows lack a partner in the gold joins.
+
+    A row that lacks several partners counts for each; ``in_gold`` counts the
+    rows that lack none. Partners are reduced to their keys first, so repeats
+    among them do not multiply turbine rows.
+    """
+    rows = turbine.select("date", "window", "deviceId")
+    for partner, keys, flag in (
+        (weather, ["date", "window"], "weather"),
+        (maintenance, ["date", "deviceId"], "maintenance"),
+        (power, ["date", "window", "deviceId"], "power"),
+    ):
+        rows = rows.join(partner.select(*keys).distinct().withColumn(f"has_{flag}", F.lit(True)), keys, "left")
+    missing = {f"no_{flag}": F.col(f"has_{flag}").isNull() for flag in ("weather", "maintenance", "power")}
+    complete = F.col("has_weather") & F.col("has_maintenance") & F.col("has_power")
+    return rows.groupBy("date").agg(
+        F.count(F.lit(1)).alias("silver_rows"),
+        *(F.count_if(lacks).alias(name) for name, lacks in missing.items()),
+        F.count_if(complete).alias("in_gold"),
+    )
+
+
+def turbine_performance_daily(gold: DataFrame) -> DataFrame:
+    """Each turbine's daily power against what the healthy fleet makes of the
+    same wind.
+
+    A wind-speed band is one unit wide; its expected power is the mean over
+    all rows outside maintenance. Bands without such rows are left out. Rows
+    are summed per day, turbine and band before bands are compared.
+    """
+    healthy = F.when(F.col("maintenance") == 0, F.col("power"))
+    cells = (
+        gold.where(F.col("windspeed").isNotNull())
+        .groupBy("date", "deviceId", F.floor("windspeed").alias("band"))
+        .agg(F.sum("power").alias("made"), F.count(F.lit(1)).alias("n"), F.sum(healthy).alias("well_made"), F.count(healthy).alias("well_n"))
+    )
+    bands = (
+        cells.groupBy("band").agg(F.sum("well_made").alias("total"), F.sum("well_n").alias("rows"))
+        .where("rows > 0").select("band", (F.col("total") / F.col("rows")).alias("usual"))
+    )
+    return (
+        cells.join(bands, "band").groupBy("date", "deviceId")
+        .agg(F.sum("made").alias("actual_power"), F.sum(F.col("n") * F.col("usual")).alias("expected_power"))
+        .withColumn("performance", F.try_divide("actual_power", "expected_power"))
+    )

@@ -64,6 +64,16 @@ def overwrite(df: DataFrame, path: str, partition_col: str | None = None) -> Dat
     return df.sparkSession.read.parquet(path)
 
 
+def create_if_missing(rows: DataFrame, path: str) -> None:
+    """Give a table partitioned by ``date`` its columns before its first row.
+
+    Readers learn the columns from a file without rows, kept under a date
+    before any reading.
+    """
+    if read_table(rows.sparkSession, path) is None:
+        rows.limit(0).drop("date").write.mode("append").parquet(f"{path}/date=1970-01-01")
+
+
 def rewrite_partitions(df: DataFrame, path: str, partition_col: str = "date") -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for."""
     (

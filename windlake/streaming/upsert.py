@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from windlake.operators.rollups import dedup_by_key
-from windlake.sources.tables import apply_changes_scd1, materialize, upsert_by_key
+from windlake.sources.tables import apply_changes_scd1, create_if_missing, materialize, upsert_by_key
 from windlake.streaming.sinks import drain
 
 BATCH_COL = "batch_id"
@@ -47,7 +47,7 @@ def upsert_writer(
     matched rows are replaced wholly, new keys inserted. With it, type 1
     changes are applied: the highest sequence per key wins, also against the
     stored row, and ``drop`` columns are removed. The target is created,
-    partitioned by ``date``, when missing. Replaying a batch after a crash
+    partitioned by ``date``, when missing, even if nothing has changed yet. Replaying a batch after a crash
     changes nothing. When ``changes_path`` is given, the batch's merged rows
     are also appended there with the batch id, for streams that follow the
     table.
@@ -58,6 +58,7 @@ def upsert_writer(
         # once into the shared checkpoint folder.
         batch = materialize(batch)
         if batch.isEmpty():
+            create_if_missing(batch.drop(*drop), target)
             return
         if sequence_by:
             written = apply_changes_scd1(batch.sparkSession, batch, target, keys, sequence_by, drop)
