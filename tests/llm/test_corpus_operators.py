@@ -168,6 +168,17 @@ def test_packing_round_trip(docs, texts, nothing):
     assert pack_sequences(nothing).count() == 0
 
 
+def test_packing_ids_equal_the_tokenizer_on_odd_texts():
+    encoder = packing.IdEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    odd = [
+        "", " ", "  two  spaces ", "\r\n\ttabs\n\n", "it's WE'LL don't", "a<|endoftext|> b", "x\u00a0y\u2003z \u0085", "e\u0301 \u4e2d\u6587 \U0001f600",
+        "\0 null", "12,345.6 ½", "word" * 50_000, " " * 1_500_000 + "after white space",
+    ]
+    for text in odd:
+        ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.ids(text) == b"".join(x.to_bytes(4, "little") for x in ids), text[:20]
+
+
 def test_crossover_keeps_every_piece_once():
     draw = random.Random(1)
     sizes = [draw.randint(1, 100) for _ in range(300)]

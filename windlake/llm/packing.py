@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,84 +30,42 @@ SEQUENCE_TOKENS = 2048
 END_ID = b"\0\0\0\0"
 PIECES_PER_BLOCK = 4000
 ISLANDS, EPOCHS, POPULATION, CHILDREN = 2, 2, 4, 12
-#: Most cuts of text a worker remembers before it starts afresh, and their longest.
-REMEMBERED, LONGEST = 1_000_000, 100
+#: How a byte-level tokenizer splits a text before it merges: short endings of
+#: English words, letters, digits and other signs with a space before them,
+#: white space that ends a text or leaves one space to the next word.
+SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+
+
+def _byte_characters() -> dict[str, int]:
+    """The character that stands for each byte in a byte-level vocabulary:
+    itself if it is visible, else the next one from 256 on."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
 class IdEncoder:
     """Token ids of whole texts, as little-endian 32-bit numbers.
 
-    A byte-level tokenizer splits a text before each single space anyway, so
-    texts are cut there and each distinct cut is encoded once. Texts with
-    longer runs of white space around a space, or with special tokens, are
-    encoded whole.
+    Reads a byte-level vocabulary file of the ``tokenizers`` library and gives
+    the ids of that library, special tokens inside texts included. The merging
+    is done by ``tiktoken``, which takes under half the time.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.seen: dict[str, bytes] = {}
-        self.marks: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False) if texts else []
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    @staticmethod
-    def _parts(cut: str) -> list[str]:
-        """A cut divided where the tokenizer divides it too: at a line break
-        between words and before a closing full stop or comma."""
-        before, line, after = cut.partition("\n")
-        ends = [before, line, after] if before.strip() and after and not (before[-1].isspace() or after[0].isspace()) else [cut]
-        return [
-            p for end in ends
-            for p in ((end[:-1], end[-1]) if end[-1] in ".," and end[-2:-1].isalpha() else (end,))
-        ] if cut else []
+        special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        byte = _byte_characters()
+        ranks = {bytes(byte[c] for c in token): i for token, i in self.tokenizer.get_vocab(False).items() if token not in special}
+        self.merger = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
     def ids(self, text: str) -> bytes:
-        if not text:
-            return b""
-        if any(s in text for s in self.special):
-            return self._encode([text])[0]
-        first, *rest = text.split(" ")
-        known = list(map(self.seen.get, rest))  # what begins with white space is never in there
-        if None in known:
-            unseen = {r for r, k in zip(rest, known, strict=True) if k is None}
-            if any(not r or r[0].isspace() for r in unseen):
-                return self._encode([text])[0]
-            fresh = self._learn(unseen)
-            known = [fresh[r] if k is None else k for r, k in zip(rest, known, strict=True)]
-        return b"".join([*self._encode([first]), *known])
-
-    def _learn(self, unseen: set[str]) -> dict[str, bytes]:
-        """Ids of cuts, each with the space before it."""
-        seen, marks = self.seen, self.marks
-        if len(seen) > REMEMBERED:
-            seen.clear()
-        parts = {r: (f" {r}",) if r.isalpha() else self._parts(f" {r}") for r in unseen}
-        known, words, others = {}, [], []
-        for p in {p for own in parts.values() for p in own}:
-            spaced = p[0] == " "
-            known[p] = seen.get(p[1:]) if spaced else marks.get(p)
-            if known[p] is None:
-                (words if spaced and p[1:].isalpha() else others).append(p)
-        known.update(zip(words, self._encode_words(words), strict=True))
-        known.update(zip(others, self._encode(others), strict=True))
-        marks.update((p, known[p]) for p in others if len(p) == 1)
-        seen.update((w[1:], known[w]) for w in words if len(w) <= LONGEST)
-        fresh = {r: b"".join([known[p] for p in own]) for r, own in parts.items()}
-        seen.update((r, k) for r, k in fresh.items() if len(r) <= LONGEST)
-        return fresh
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of words of letters, each led by a space, in one go."""
-        if not words:
-            return []
-        found = self.tokenizer.encode("".join(words), add_special_tokens=False)
-        ids, word = np.array(found.ids, "<u4").tobytes(), np.array(found.word_ids)
-        edges = [0, *((np.flatnonzero(word[1:] != word[:-1]) + 1) * 4).tolist(), len(ids)]
-        return [ids[i:j] for i, j in zip(edges, edges[1:], strict=False)]
+        try:
+            found = self.merger.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # about a million white-space characters in a row overflow the splitter
+            found = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        return found.astype("<u4").tobytes()
 
 
 @lru_cache(maxsize=2)
