@@ -18,6 +18,7 @@ CASES = [
     ("stamp_update_time", telemetry.stamp_update_time, S.STAMP_UPDATE_TIME_SQL, None),
     ("weather_alert_flag", telemetry.weather_alert_flag, S.WEATHER_ALERT_FLAG_SQL, None),
     ("telemetry_parse_audit", telemetry.telemetry_parse_audit, S.TELEMETRY_PARSE_AUDIT_SQL, None),
+    ("telemetry_quality_load", telemetry.telemetry_quality_load, S.TELEMETRY_QUARANTINE_SQL, None),
     ("turbine_ten_minute", telemetry.turbine_ten_minute, S.TURBINE_TEN_MINUTE_SQL, None),
     ("weather_ten_minute", telemetry.weather_ten_minute, S.WEATHER_TEN_MINUTE_SQL, None),
     ("turbine_hourly", telemetry.turbine_hourly, S.TURBINE_HOURLY_SQL, None),

@@ -9,16 +9,16 @@ naive UTC timestamps; the report instant is 2024-03-22 12:00:00.
 
 from __future__ import annotations
 
-# Decoded messages: the eight reading fields, their UTC date and arrival time.
+# Decoded messages: the eight reading fields, their UTC date and the message they came in.
 _PARSED = r"""
 msg AS (
-  SELECT enqueued_at, TRY_CAST(decode(body) AS JSON) AS j0 FROM hub_messages
+  SELECT sequence_no, body, enqueued_at, TRY_CAST(decode(body) AS JSON) AS j0 FROM hub_messages
 ),
 obj AS (
-  SELECT enqueued_at, CASE WHEN json_type(j0) = 'OBJECT' THEN j0 END AS j FROM msg
+  SELECT sequence_no, body, enqueued_at, CASE WHEN json_type(j0) = 'OBJECT' THEN j0 END AS j FROM msg
 ),
 parsed0 AS (
-  SELECT timezone('UTC', enqueued_at) AS enqueued_at,
+  SELECT sequence_no, body, timezone('UTC', enqueued_at) AS enqueued_at,
     CASE WHEN json_type(j, '$.timestamp') = 'VARCHAR' THEN coalesce(
       try_strptime(j ->> '$.timestamp', '%Y-%m-%d %H:%M:%S'),
       try_strptime(j ->> '$.timestamp', '%Y-%m-%dT%H:%M:%SZ'),
@@ -188,6 +188,20 @@ TELEMETRY_PARSE_AUDIT_SQL = _with(
   CAST(count(*) FILTER (WHERE temperature IS NOT NULL) AS BIGINT) AS weather_rows
 FROM parsed GROUP BY 1""",
 )
+TELEMETRY_QUARANTINE_SQL = _with(
+    _PARSED,
+    """judged AS (
+  SELECT DISTINCT sequence_no, enqueued_at, body, CASE
+    WHEN coalesce(CAST("timestamp" AS VARCHAR), deviceId, CAST(temperature AS VARCHAR), CAST(humidity AS VARCHAR),
+      CAST(windspeed AS VARCHAR), winddirection, CAST(rpm AS VARCHAR), CAST(angle AS VARCHAR)) IS NULL THEN 'unreadable'
+    WHEN "timestamp" IS NULL THEN 'no_timestamp'
+    WHEN deviceId IS NULL THEN 'no_device'
+    WHEN temperature IS NULL AND (humidity IS NOT NULL OR windspeed IS NOT NULL OR winddirection IS NOT NULL) THEN 'no_temperature'
+    WHEN sequence_no > min(sequence_no) OVER (PARTITION BY body) THEN 'redelivered' END AS reason
+  FROM parsed
+)""",
+    body="SELECT * FROM judged WHERE reason IS NOT NULL",
+)
 TURBINE_TEN_MINUTE_SQL = _with(_PARSED, _BUCKETS, body="SELECT * FROM t10")
 WEATHER_TEN_MINUTE_SQL = _with(_PARSED, _BUCKETS, body="SELECT * FROM w10")
 TURBINE_HOURLY_SQL = _with(_PARSED, _BUCKETS, body="SELECT * FROM t60")

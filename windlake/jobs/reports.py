@@ -4,11 +4,14 @@ each computed from the tables in ``data_dir``."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from windlake.jobs import common
+from windlake.operators import failure_risk
 from windlake.operators import reports as R
 from windlake.operators.gold import gold_ten_minute
 from windlake.operators.rollups import dedup_by_key as dedup
+from windlake.operators.rollups import keep_greatest
 from windlake.plans.dashboard import dashboard_refresh as publish
 from windlake.plans.dashboard import report_datasets
 from windlake.session import new_run_dir
@@ -173,3 +176,24 @@ def gold_join_losses(spark: SparkSession, data_dir: str, as_of: str = common.REP
 def turbine_performance_daily(spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS_OF) -> DataFrame:
     """Daily power of each turbine against the healthy fleet at the same wind."""
     return R.turbine_performance_daily(gold_to_date(spark, data_dir, as_of))
+
+
+def turbine_failure_risk(spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS_OF) -> DataFrame:
+    """Chance that each turbine needs maintenance on the day after each gold day.
+
+    Saves the model as ``model``, for scoring new days without training, and how
+    a model of the earlier days did on the latest ones as ``held_out``.
+    """
+    flags = keep_greatest(common.maintenance(spark, data_dir), ["date", "deviceId"], ["extracted_at", "maintenance"])
+    days = failure_risk.turbine_days(gold_to_date(spark, data_dir, as_of))
+    days = materialize(failure_risk.label_next_day(days, flags, common.as_of_day(as_of)))
+    labelled = days.where("label is not null")
+    if labelled.isEmpty():
+        return days.select("date", "deviceId", "label", F.lit(None).cast("double").alias("risk"))
+    folder = new_run_dir(spark, "failure-risk")
+    held_out = failure_risk.held_out_measures(labelled)
+    if held_out is not None:
+        overwrite(held_out, f"{folder}/held_out")
+    model = failure_risk.train(labelled)
+    model.save(f"{folder}/model")
+    return failure_risk.score(model, days).select("date", "deviceId", "label", "risk")

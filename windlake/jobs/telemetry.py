@@ -11,9 +11,12 @@ from windlake.functions.time import nearest_slot_label as slot_label
 from windlake.functions.time import stamp_update_time as stamp
 from windlake.jobs import common
 from windlake.operators import rollups, routing
-from windlake.schemas import KEY
+from windlake.operators.admission import judge_messages
+from windlake.schemas import KEY, READING_FIELDS
 from windlake.session import new_run_dir
+from windlake.sources.staging import stage
 from windlake.sources.tables import apply_changes_scd1 as apply_changes
+from windlake.sources.tables import overwrite
 
 
 def parse_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +64,19 @@ def telemetry_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.telemetry_parse_audit(common.parsed(spark, data_dir, keep=("enqueued_at",)))
 
 
+def telemetry_quality_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write usable messages, decoded, to a clean telemetry table and all others
+    to a quarantine table with the reason; returns the quarantine."""
+    judged = stage(judge_messages(common.source(spark, data_dir, "hub_messages")))
+    folder = new_run_dir(spark, "admission")
+    clean = judged.rows.where("reason is null").select("sequence_no", *READING_FIELDS, "date")
+    overwrite(clean, f"{folder}/telemetry", "date")
+    rejected = judged.rows.where("reason is not null").select("sequence_no", "enqueued_at", "body", "reason")
+    quarantine = overwrite(rejected, f"{folder}/quarantine")
+    judged.discard()
+    return quarantine
+
+
 def turbine_ten_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-minute turbine means, labelled by the rounded earliest reading."""
     return rollups.turbine_ten_minute(common.turbine_rows(spark, data_dir))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windlake.functions.time import hour_label, stamp_update_time
-from windlake.schemas import GOLD_COLUMNS
+from windlake.schemas import GOLD_COLUMNS, KEY
 
 WEATHER_VALUES = ["temperature", "humidity", "windspeed", "winddirection"]
 
@@ -67,6 +67,20 @@ def gold_hourly(turbine, weather, maintenance, power) -> DataFrame:
     return gold.withColumn("hour", hour_label(F.col("window")))
 
 
+def stale_rows(gold: DataFrame, versions: DataFrame) -> DataFrame:
+    """Hourly gold rows whose turbine row in silver has changed since.
+
+    ``versions`` are the rows of the silver table's change log that came after
+    gold was last brought up to date, with their ``batch``; the latest one of
+    each key counts. Returns the means gold holds beside those of silver.
+    """
+    latest = versions.groupBy(*KEY).agg(F.max_by(F.struct("rpm", "angle"), "batch").alias("silver"))
+    held = gold.groupBy(*KEY).agg(F.max("rpm").alias("gold_rpm"), F.max("angle").alias("gold_angle"))
+    return held.join(latest, KEY).select(
+        *KEY, "gold_rpm", F.col("silver.rpm").alias("silver_rpm"), "gold_angle", F.col("silver.angle").alias("silver_angle")
+    )
+
+
 # The saved verification query: ten-minute gold recomputed straight from the
 # four silver tables, written independently of gold_ten_minute. It carries the
 # turbine silver row's own last_update_at.
