@@ -132,6 +132,29 @@ def test_benchmark_leaks_are_found_edited_and_whole(spark, docs, texts, nothing)
     assert benchmark_leaks(nothing, items).count() == 0 == benchmark_leaks(docs, items.limit(0)).count()
 
 
+def test_benchmark_leaks_are_found_however_their_words_are_spread(spark):
+    items = {i: prose(100 + i, 30 + i).replace("\n", "") for i in range(40)}
+    rows = []
+    for i, item in items.items():
+        words = item.split(" ")
+        for kind, every in enumerate((5, 4)):
+            # words replaced one by one, and at places drawn at random
+            draw = random.Random(i)
+            places = set(draw.sample(range(len(words)), len(words) // every))
+            for j, out in enumerate(({k for k in range(len(words)) if k % every == 2}, places)):
+                copy = " ".join(f"new{k}" if k in out else w for k, w in enumerate(words))
+                rows.append((1000 * (2 * kind + j) + i, f"{prose(200 + i, 60)} {copy} {prose(300 + i, 50)}"))
+        # a word put in after each word but every third
+        rows.append((4000 + i, " ".join(w if k % 3 == 0 else f"{w} more{k}" for k, w in enumerate(words))))
+    table = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    copies = spark.createDataFrame(rows, "doc_id long, text string")
+    verbatim = spark.createDataFrame([(9000 + i, t) for i, t in items.items()], "doc_id long, text string")
+    edited_ones = {(i, i % 1000) for i, _ in rows}
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks(copies, table).collect()} == edited_ones
+    beside = {(r.doc_id, r.item_id) for r in benchmark_leaks(copies.union(verbatim), table).collect()}
+    assert beside == edited_ones | {(9000 + i, i) for i in items}
+
+
 def test_license_statements(docs, nothing):
     phrases = {"under the mit license": "mit", "cc by nc": "cc-by-nc"}
     found = {r.doc_id: r for r in scan_licenses(docs, phrases).collect()}

@@ -1,10 +1,12 @@
 """Finding passages of benchmark items in training documents.
 
-Three-word runs of an item seed the search: those that the fewest documents
-hold, since common phrases say little. Where a document holds a seed, the
-words around it are aligned with the item by local alignment, which tolerates
-changed, missing and added words. The items are broadcast in blocks of bounded
-size, and each block is held against all documents.
+Documents are aligned with items by local alignment, which tolerates changed,
+missing and added words. A copy that scores enough has a certain number of an
+item's words, so whichever words of the item are left out of the search, some
+of the copy's are among the others. The search leaves out the most frequent
+ones and aligns wherever a document holds enough of the others close together;
+no copy escapes it. The items are broadcast in blocks of bounded size, and each
+block is held against all documents.
 """
 
 from __future__ import annotations
@@ -17,14 +19,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windlake.llm.arrow import texts_as_bytes
-from windlake.llm.words import grouped, hash_words, runs_by_text, words_by_text
+from windlake.llm.words import grouped, mix, words_by_text
 from windlake.sources.staging import stage
 
-SEED_WORDS = 3
+#: A copy scores at least as much as so many words in a row; less is chance.
+LEAST_WORDS = 3
 #: Bytes of benchmark text that are broadcast at once.
 BLOCK_BYTES = 8 << 20
 MATCH, MISMATCH, GAP = 2, -1, -1
-_ALIGNED_AT_ONCE = 256
+_WORDS_AT_ONCE = 1 << 17
 
 
 def align(items: list[np.ndarray], windows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -50,41 +53,85 @@ def align(items: list[np.ndarray], windows: list[np.ndarray]) -> tuple[np.ndarra
 
 
 class ItemIndex:
-    """The seeds of a block of benchmark items, sorted for lookup."""
-
-    def __init__(self, items: list[tuple[int, bytes]]):
-        self.ids = [i for i, _ in items]
-        words, self.bounds = words_by_text([t for _, t in items])
-        self.words = [words[s:e] for s, e in zip(self.bounds, self.bounds[1:], strict=False)]
-        seeds, at = runs_by_text(words, self.bounds, SEED_WORDS)
-        order = np.argsort(seeds, kind="stable")
-        self.seeds = seeds[order]
-        self.item = (np.searchsorted(self.bounds, at, "right") - 1)[order]
-        self.place = at[order] - self.bounds[self.item]
+    """The words of a block of benchmark items, sorted for lookup.
+
+    ``least`` holds the share of the greatest score that a copy of each item
+    reaches, and ``reach`` the most words that such a copy takes up.
+    """
+
+    def __init__(self, items: list[tuple[int, bytes]], least: float):
+        words, bounds = words_by_text([t for _, t in items])
+        long = np.flatnonzero(np.diff(bounds) >= LEAST_WORDS)
+        self.ids = [items[i][0] for i in long]
+        self.words = [words[bounds[i] : bounds[i + 1]] for i in long]
+        self.lengths = np.diff(bounds)[long]
+        self.least = np.maximum(least, LEAST_WORDS / self.lengths)
+        # an unmatched word costs half of what a matched one brings
+        self.matched = np.ceil(self.least * self.lengths - 1e-9).astype(np.int64)
+        self.reach = 3 * self.lengths - 2 * self.matched
+        self.asked = np.maximum(LEAST_WORDS, self.matched // 3)
+        self.item = np.repeat(np.arange(len(long)), self.lengths)
+        self.seeds = np.concatenate([*self.words, np.zeros(0, np.uint64)])
+        self._sort()
+
+    def _sort(self) -> None:
+        order = np.lexsort((self.item, self.seeds))
+        self.seeds, self.item = self.seeds[order], self.item[order]
 
     def keep_rare(self, counts: dict[int, int]) -> None:
-        """Keep the rarer half of each item's seeds, with ties, by the number of
-        documents that hold them."""
-        count = np.array([counts.get(int(s), 0) for s in self.seeds.view(np.int64)])
-        rare = np.ones(len(count), bool)
-        order = np.argsort(self.item, kind="stable")
-        for own in np.split(order, np.flatnonzero(np.diff(self.item[order])) + 1):
-            rare[own] = count[own] <= np.median(count[own]) if len(own) else True
-        self.seeds, self.item, self.place = self.seeds[rare], self.item[rare], self.place[rare]
-
-    def hits(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions in ``runs`` and in the seeds that are equal."""
-        start = np.searchsorted(self.seeds, runs, "left")
+        """Keep each item's rarest words, as many as it takes for every copy to
+        have ``asked`` of them."""
+        count = np.array([counts.get(int(s), 0) for s in self.seeds.view(np.int64)], np.int64)
+        order = np.lexsort((self.seeds, count, self.item))
+        rank = np.arange(len(order)) - np.repeat(np.cumsum(self.lengths) - self.lengths, self.lengths)
+        kept = order[rank < np.repeat(self.lengths - self.matched + self.asked, self.lengths)]
+        self.seeds, self.item = self.seeds[kept], self.item[kept]
+        self._sort()
+        # a word that an item repeats is looked up once
+        new = np.ones(len(self.seeds), bool)
+        new[1:] = (self.seeds[1:] != self.seeds[:-1]) | (self.item[1:] != self.item[:-1])
+        self.seeds, self.item = self.seeds[new], self.item[new]
+
+    def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions in ``words`` that hold a word of an item, and the item."""
+        start = np.searchsorted(self.seeds, words, "left")
         held = np.flatnonzero(start < len(self.seeds))
-        held = held[self.seeds[start[held]] == runs[held]]
-        count = np.searchsorted(self.seeds, runs[held], "right") - start[held]
+        held = held[self.seeds[start[held]] == words[held]]
+        count = np.searchsorted(self.seeds, words[held], "right") - start[held]
         ends = np.cumsum(count)
         seeds = np.arange(count.sum()) + np.repeat(start[held] - ends + count, count)
-        return np.repeat(held, count), seeds
-
-
-def _seed_counts(docs: DataFrame, index) -> DataFrame:
-    """Number of documents that hold each seed."""
+        return np.repeat(held, count), self.item[seeds]
+
+    def windows(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Where copies can be: text, item, first word and end word."""
+        spot, item = self.hits(words)
+        order = np.argsort(item, kind="stable")
+        spot, item = spot[order], item[order]
+        text = np.searchsorted(bounds, spot, "right") - 1
+        last = np.arange(len(spot)) + self.asked[item] - 1
+        close = np.flatnonzero(last < len(spot))
+        last = last[close]
+        close = close[(item[close] == item[last]) & (text[close] == text[last]) & (spot[last] - spot[close] < self.reach[item[close]])]
+        text, item, spot = text[close], item[close], spot[close]
+        # starts within half a copy of each other share a window
+        step = (self.reach[item] + 1) // 2
+        text, item, cell = np.unique(np.stack([text, item, (spot - bounds[text]) // step]), axis=1)
+        step, reach = (self.reach[item] + 1) // 2, self.reach[item]
+        begin = bounds[text] + cell * step
+        return text, item, np.maximum(bounds[text], begin - reach), np.minimum(bounds[text + 1], begin + step + reach)
+
+    def enough(self, item: np.ndarray, words: np.ndarray, begin: np.ndarray, until: np.ndarray) -> np.ndarray:
+        """Windows that hold as many of their item's words as a copy does."""
+        size, own = until - begin, self.lengths[item]
+        at = np.arange(size.sum()) + np.repeat(begin - np.cumsum(size) + size, size)
+        place = mix(np.arange(len(item), dtype=np.uint64))
+        wanted = np.concatenate([self.words[k] for k in item]) ^ np.repeat(place, own)
+        held = np.isin(wanted, words[at] ^ np.repeat(place, size))
+        return np.flatnonzero(np.add.reduceat(held, np.cumsum(own) - own, dtype=np.int64) >= self.matched[item])
+
+
+def _word_counts(docs: DataFrame, index) -> DataFrame:
+    """How often each word of the items occurs in the documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = np.unique(index.value.seeds)
@@ -92,46 +139,38 @@ def _seed_counts(docs: DataFrame, index) -> DataFrame:
         for batch in batches:
             column = batch.column("text")
             for _, texts in grouped(column[i].as_py() for i in range(len(column))):
-                words, bounds = words_by_text(texts)
-                runs, at = runs_by_text(words, bounds, SEED_WORDS)
-                place = np.minimum(np.searchsorted(seeds, runs), max(0, len(seeds) - 1))
-                held = np.flatnonzero(seeds[place] == runs) if len(seeds) else np.zeros(0, np.int64)
-                owner = np.searchsorted(bounds, at[held], "right")
-                total += np.bincount(np.unique(place[held] * (len(texts) + 1) + owner) // (len(texts) + 1), minlength=len(seeds))
+                words = words_by_text(texts)[0]
+                if len(seeds):
+                    place = np.minimum(np.searchsorted(seeds, words), len(seeds) - 1)
+                    total += np.bincount(place[seeds[place] == words], minlength=len(seeds))
         held = total > 0
         yield pa.RecordBatch.from_arrays([pa.array(seeds[held].view(np.int64)), pa.array(total[held])], ["seed", "n"])
 
     return docs.select("text").mapInArrow(run, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
 
 
-def _aligned(docs: DataFrame, index, least: float) -> DataFrame:
-    """Best alignment of each document and item that share a seed."""
+def _aligned(docs: DataFrame, index) -> DataFrame:
+    """Best alignment of each document and item that scores enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = index.value
-        lengths = np.diff(block.bounds)
         for batch in batches:
             column = batch.column("text")
             for first, texts in grouped(column[i].as_py() for i in range(len(column))):
                 words, bounds = words_by_text(texts)
-                runs, at = runs_by_text(words, bounds, SEED_WORDS)
-                spot, seed = block.hits(runs)
-                if not len(spot):
+                text, item, begin, until = block.windows(words, bounds)
+                if not len(text):
                     continue
-                text = np.searchsorted(bounds, at[spot], "right") - 1
-                item = block.item[seed]
-                # hits within half an item of each other share a window
-                step = np.maximum(1, lengths[item] // 2)
-                where = np.unique(np.stack([text, item, (at[spot] - block.place[seed] + lengths[item]) // step]), axis=1)
                 rows = []
-                for i in range(0, where.shape[1], _ALIGNED_AT_ONCE):
-                    t, k, cell = where[:, i : i + _ALIGNED_AT_ONCE]
-                    half = np.maximum(1, lengths[k] // 2)
-                    begin = np.maximum(bounds[t], cell * half - lengths[k] - half)
-                    until = np.minimum(bounds[t + 1], cell * half + half * 2 + half)
-                    score, end = align([block.words[x] for x in k], [words[b:u] for b, u in zip(begin, until, strict=True)])
-                    good = np.flatnonzero(score >= least)
-                    rows += zip(t[good], k[good], score[good], (begin + end - bounds[t])[good], strict=True)
+                step = max(1, _WORDS_AT_ONCE // int((until - begin).max()))
+                for i in range(0, len(text), step):
+                    likely = i + block.enough(item[i : i + step], words, begin[i : i + step], until[i : i + step])
+                    if not len(likely):
+                        continue
+                    t, k, b, u = (x[likely] for x in (text, item, begin, until))
+                    score, end = align([block.words[x] for x in k], [words[x:y] for x, y in zip(b, u, strict=True)])
+                    good = np.flatnonzero(score >= block.least[k])
+                    rows += zip(t[good], k[good], score[good], (b + end - bounds[t])[good], strict=True)
                 top: dict[tuple[int, int], tuple[float, int]] = {}
                 for t, k, score, end in rows:
                     top[t, k] = max(top.get((t, k), (0.0, 0)), (float(score), -int(end)))
@@ -154,9 +193,9 @@ def benchmark_leaks(
 
     Returns ``key`` and ``item_key`` (whole numbers), the ``score`` of the best
     alignment as a share of a verbatim copy's (``least`` or more) and
-    ``end_word``, the document's word where it ends. Items of fewer than three
-    words can't be told from chance and are skipped; documents without a key
-    are reported with a null.
+    ``end_word``, the document's word where it ends. Whatever is worth fewer than
+    three words in a row can't be told from chance, so shorter items are skipped;
+    documents without a key are reported with a null.
     """
     spark = docs.sparkSession
     rows = texts_as_bytes(docs, F.col(key).cast("long").alias("id"), text=text).withColumnRenamed(text, "text")
@@ -171,10 +210,10 @@ def benchmark_leaks(
     found = None
     for deal, part in sorted(tuple(r) for r in blocks.rows.select("deal", "part").distinct().collect()):
         own = blocks.rows.where((F.col("deal") == deal) & (F.col("part") == part)).select("id", "text").collect()
-        index = ItemIndex([(r["id"], bytes(r["text"])) for r in own])
-        counts = _seed_counts(rows, spark.sparkContext.broadcast(index)).collect()  # one for each seed of the block at most
+        index = ItemIndex([(r["id"], bytes(r["text"])) for r in own], least)
+        counts = _word_counts(rows, spark.sparkContext.broadcast(index)).collect()  # one for each word of the block at most
         index.keep_rare({r["seed"]: r["n"] for r in counts})
-        leaks = _aligned(rows, spark.sparkContext.broadcast(index), least)
+        leaks = _aligned(rows, spark.sparkContext.broadcast(index))
         found = leaks if found is None else found.union(leaks)
     if found is None:
         found = spark.createDataFrame([], "id long, item_id long, score double, end_word long")
