@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from windlake.llm import packing, sharding
 from windlake.llm.decontaminate import benchmark_leaks
-from windlake.llm.license_scan import scan_licenses
+from windlake.llm.license_scan import STATEMENTS, scan_licenses, scan_text
 from windlake.llm.line_dedup import dedup_lines
 from windlake.llm.near_dedup import near_duplicates
 from windlake.llm.packing import pack_sequences
@@ -165,6 +165,42 @@ def test_license_statements(docs, nothing):
     assert scan_licenses(nothing, phrases).count() == 0
 
 
+def spelled(pattern: bytes) -> list[str]:
+    """All texts that a pattern of groups, classes and optional parts matches."""
+
+    def branches(at: int) -> tuple[list[str], int]:
+        done, own = [], [""]
+        while at < len(text) and text[at] != ")":
+            if text[at] == "|":
+                done, own, at = done + own, [""], at + 1
+                continue
+            if text[at] == "(":
+                part, at = branches(at + 3)
+            elif text[at] == "[":
+                part, at = list(text[at + 1 : text.index("]", at)]), text.index("]", at)
+            else:
+                part = [text[at]]
+            at += 1
+            if text[at : at + 1] == "?":
+                part, at = [*part, ""], at + 1
+            own = [a + b for a in own for b in part]
+        return done + own, at
+
+    text = pattern.decode()
+    return branches(0)[0]
+
+
+def test_each_way_of_stating_a_licence_stands_alone():
+    for text, label in {
+        "Released under the GNU GPL v3": "gpl-3", "distributed under MIT": "mit", "It is available under CC0.": "cc0",
+        "Published by the terms of the Apache 2.0": "apache-2",
+    }.items():
+        assert [s.label for s in scan_text(text.encode(), {})[2]] == [label]
+    for _, way in STATEMENTS:
+        for text in spelled(way % {b"name": b"mit", b"id": b"mit"}):
+            assert [s.label for s in scan_text(text.encode(), {})[2]] == ["mit"], text
+
+
 def test_token_counts_equal_the_tokenizer(docs, texts, nothing):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = PairMerger(path).model

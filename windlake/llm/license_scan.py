@@ -79,16 +79,17 @@ LICENSES = (
     ("zpl-2", b"zope", b"zope public license(?: version)?(?: 2 [01])?", b"zpl 2 [01]"),
 )
 
+_GRANTS = tuple(b"%s %s" % (a, b) for a in b"licensed released distributed published available provided shared covered".split() for b in (b"under", b"by"))
 #: Ways to state a licence, strongest first: confidence and pattern.
 STATEMENTS = (
     (1.0, b"spdx license identifier (?:%(id)s)"),
-    (0.95, b"(?:licensed|released|distributed|published|available|provided|shared|covered) (?:under|by) (?:the )?(?:terms of )?(?:the )?(?:%(name)s)(?: licen[cs]e)?"),
+    (0.95, b"(?:" + b"|".join(_GRANTS) + b") (?:the )?(?:terms of )?(?:the )?(?:%(name)s)(?: licen[cs]e)?"),
     (0.8, b"(?:subject to|governed by|under|see|accept) (?:the )?(?:terms of )?(?:the )?(?:%(name)s) licen[cs]e"),
     (0.6, b"(?:%(name)s) licen[cs]e"),
 )
 
-#: Nothing is a licence statement without one of these.
-_GATE = re.compile(rb"licen[cs]e|cc by|apache")
+#: Each way of stating a licence requires one of these.
+_GATE = (b"license", b"licence", *_GRANTS)
 _WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)
 )
@@ -144,10 +145,8 @@ def scan_text(text: bytes, phrases: Mapping[bytes, str]) -> tuple[int, list[Foun
     if not words:
         return 0, [], []
     line = b" %s " % b" ".join(words)
-    if not _GATE.search(line):
-        wanted = {p: label for p, label in phrases.items() if not _GATE.search(p)}
-        if not any(p in line for p in wanted):
-            return len(words), [], []
+    if not any(x in line for x in (*_GATE, *phrases)):
+        return len(words), [], []
 
     last = [0, 0]  # spaces counted so far, and up to where
 
