@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from windlake.llm import packing, sharding
 from windlake.llm.decontaminate import benchmark_leaks
-from windlake.llm.license_scan import STATEMENTS, scan_licenses, scan_text
+from windlake.llm.license_scan import LICENSES, STATEMENTS, scan_licenses, scan_text
 from windlake.llm.line_dedup import dedup_lines
 from windlake.llm.near_dedup import near_duplicates
 from windlake.llm.packing import pack_sequences
@@ -201,6 +201,14 @@ def test_each_way_of_stating_a_licence_stands_alone():
             assert [s.label for s in scan_text(text.encode(), {})[2]] == ["mit"], text
 
 
+def test_keywords_occur_wherever_a_licence_rule_fits():
+    for label, keywords, name, spdx in LICENSES:
+        for text in spelled(name) + spelled(spdx):
+            assert any(k.decode() in text for k in keywords.split(b"|")), (label, text)
+    for spdx, label in {"BSL-1.0": "bsl-1", "MS-PL": "ms-pl", "LPPL-1.3c": "lppl", "OSL-3.0": "osl-3"}.items():
+        assert [s.label for s in scan_text(b"SPDX-License-Identifier: " + spdx.encode(), {})[2]] == [label]
+
+
 def test_token_counts_equal_the_tokenizer(docs, texts, nothing):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = PairMerger(path).model

@@ -25,7 +25,7 @@ from windlake.llm.arrow import add_columns, texts_as_bytes
 #: Label, keyword, name and identifier of licences, as patterns over words.
 LICENSES = (
     ("0bsd", b"bsd", b"zero clause bsd|bsd zero clause", b"0bsd"),
-    ("afl-3", b"academic", b"academic free license(?: v| version)? ?3(?: 0)?", b"afl 3 0"),
+    ("afl-3", b"academic|afl", b"academic free license(?: v| version)? ?3(?: 0)?", b"afl 3 0"),
     ("agpl-3", b"gpl|affero", b"(?:gnu )?affero general public license(?: v| version)? ?3|gnu agpl ?v?3", b"agpl 3 0(?: only| or later)?"),
     ("apache-1.1", b"apache", b"apache (?:software )?license(?: version)? 1 1", b"apache 1 1"),
     ("apache-2", b"apache", b"apache (?:software )?license(?: v| version)? ?2(?: 0)?|apache 2(?: 0)?", b"apache 2 0"),
@@ -33,7 +33,7 @@ LICENSES = (
     ("bsd-2-clause", b"bsd", b"(?:simplified|freebsd|2 clause|two clause) bsd|bsd 2 clause", b"bsd 2 clause"),
     ("bsd-3-clause", b"bsd", b"(?:new|modified|revised|3 clause|three clause) bsd|bsd 3 clause", b"bsd 3 clause"),
     ("bsd-4-clause", b"bsd", b"(?:original|4 clause|four clause) bsd|bsd 4 clause", b"bsd 4 clause"),
-    ("bsl-1", b"boost", b"boost software license(?: version)?(?: 1 0)?", b"bsl 1 0"),
+    ("bsl-1", b"boost|bsl", b"boost software license(?: version)?(?: 1 0)?", b"bsl 1 0"),
     ("cc-by", b"cc|creative", b"cc by [1-4] [05]|creative commons attribution(?: [1-4] [05])?(?: international)?", b"cc by [1-4] [05]"),
     ("cc-by-nc", b"cc|creative", b"cc by nc(?: [1-4] [05])?|creative commons attribution non ?commercial(?: [1-4] [05])?", b"cc by nc [1-4] [05]"),
     ("cc-by-nc-nd", b"cc|creative", b"cc by nc nd(?: [1-4] [05])?|creative commons attribution non ?commercial no ?deriv(?:ative)?s", b"cc by nc nd [1-4] [05]"),
@@ -43,8 +43,8 @@ LICENSES = (
     ("cc0", b"cc0|creative", b"cc0(?: 1 0)?|creative commons zero", b"cc0 1 0"),
     ("cddl", b"cddl|distribution", b"common development and distribution license(?: version)?(?: 1 [01])?|cddl", b"cddl 1 [01]"),
     ("cecill", b"cecill", b"cecill(?: free software)?(?: license)?(?: agreement)?", b"cecill 2 [01]"),
-    ("cpl-1", b"common", b"common public license(?: version)?(?: 1 0)?", b"cpl 1 0"),
-    ("ecl-2", b"educational", b"educational community license(?: version)?(?: 2 0)?", b"ecl 2 0"),
+    ("cpl-1", b"common|cpl", b"common public license(?: version)?(?: 1 0)?", b"cpl 1 0"),
+    ("ecl-2", b"educational|ecl", b"educational community license(?: version)?(?: 2 0)?", b"ecl 2 0"),
     ("epl-1", b"eclipse|epl", b"eclipse public license(?: v| version)? ?1(?: 0)?", b"epl 1 0"),
     ("epl-2", b"eclipse|epl", b"eclipse public license(?: v| version)? ?2(?: 0)?", b"epl 2 0"),
     ("eupl", b"eupl|european", b"european union public licen[cs]e(?: v| version)?(?: 1 [012])?", b"eupl 1 [012]"),
@@ -56,27 +56,27 @@ LICENSES = (
     ("lgpl", b"lgpl|lesser", b"gnu lesser general public license|gnu lgpl", b"lgpl"),
     ("lgpl-2.1", b"lgpl|lesser", b"(?:gnu )?lesser general public license(?: v| version)? ?2 1|gnu lgpl ?v?2 1", b"lgpl 2 1(?: only| or later)?"),
     ("lgpl-3", b"lgpl|lesser", b"(?:gnu )?lesser general public license(?: v| version)? ?3(?: 0)?|gnu lgpl ?v?3", b"lgpl 3 0(?: only| or later)?"),
-    ("lppl", b"latex", b"latex project public license(?: version)?(?: 1 3c?)?", b"lppl 1 3c?"),
+    ("lppl", b"latex|lppl", b"latex project public license(?: version)?(?: 1 3c?)?", b"lppl 1 3c?"),
     ("mit", b"mit", b"mit|mit x11|x11 mit", b"mit"),
     ("mit-0", b"mit", b"mit no attribution", b"mit 0"),
     ("mpl-1.1", b"mozilla|mpl", b"mozilla public license(?: v| version)? ?1 1", b"mpl 1 1"),
     ("mpl-2", b"mozilla|mpl", b"mozilla public license(?: v| version)? ?2(?: 0)?", b"mpl 2 0"),
-    ("ms-pl", b"microsoft", b"microsoft public license", b"ms pl"),
+    ("ms-pl", b"microsoft|ms pl", b"microsoft public license", b"ms pl"),
     ("ncsa", b"ncsa", b"(?:university of illinois )?ncsa(?: open source)?", b"ncsa"),
-    ("odbl", b"odbl|database", b"open data(?:base)? (?:commons )?(?:open )?(?:database )?license|odbl", b"odbl 1 0"),
+    ("odbl", b"odbl|open data", b"open data(?:base)? (?:commons )?(?:open )?(?:database )?license|odbl", b"odbl 1 0"),
     ("ofl-1.1", b"ofl|font", b"sil open font license(?: version)?(?: 1 1)?", b"ofl 1 1"),
-    ("osl-3", b"open", b"open software license(?: v| version)? ?3(?: 0)?", b"osl 3 0"),
+    ("osl-3", b"open|osl", b"open software license(?: v| version)? ?3(?: 0)?", b"osl 3 0"),
     ("php-3", b"php", b"php license(?: version)?(?: 3 01?)?", b"php 3 01?"),
     ("postgresql", b"postgresql", b"postgresql", b"postgresql"),
     ("psf-2", b"python|psf", b"python software foundation license(?: version)?(?: 2)?", b"(?:psf|python) 2 0"),
     ("ruby", b"ruby", b"ruby license", b"ruby"),
     ("unlicense", b"unlicense", b"unlicense", b"unlicense"),
-    ("upl-1", b"universal", b"universal permissive license(?: version)?(?: 1 0)?", b"upl 1 0"),
+    ("upl-1", b"universal|upl", b"universal permissive license(?: version)?(?: 1 0)?", b"upl 1 0"),
     ("vim", b"vim", b"vim license", b"vim"),
     ("w3c", b"w3c", b"w3c software(?: notice and)?", b"w3c"),
     ("wtfpl", b"wtfpl", b"wtfpl", b"wtfpl"),
     ("zlib", b"zlib", b"zlib(?: libpng)?", b"zlib"),
-    ("zpl-2", b"zope", b"zope public license(?: version)?(?: 2 [01])?", b"zpl 2 [01]"),
+    ("zpl-2", b"zope|zpl", b"zope public license(?: version)?(?: 2 [01])?", b"zpl 2 [01]"),
 )
 
 _GRANTS = tuple(b"%s %s" % (a, b) for a in b"licensed released distributed published available provided shared covered".split() for b in (b"under", b"by"))
