@@ -121,6 +121,16 @@ def test_repeated_passages_name_their_keeper(docs, nothing):
     assert repeated_passages(nothing).count() == 0
 
 
+def test_repeated_passages_of_short_sentences(spark):
+    def talk(seed, sentences):  # made-up chatter
+        words = prose(seed, 3 * sentences).replace(".", "").split()
+        return " ".join(w + "?" * (i % 3 == 2) for i, w in enumerate(words))
+
+    texts = [f"{talk(40 + i, 30)} {talk(50, 17)} {talk(60 + i, 20)}" for i in range(2)] + [talk(70, 60)]
+    found = repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found} == {0, 1} and {p.keeper for r in found for p in r.passages} == {0}
+
+
 def test_benchmark_leaks_are_found_edited_and_whole(spark, docs, texts, nothing):
     items = spark.createDataFrame(
         [(1, " ".join(texts[1].split(" ")[:80])), (2, edited(texts[20][2000:2300], 8)), (3, prose(30, 40)), (4, None), (5, "two words"), (6, ""), (1, " ".join(texts[1].split(" ")[:80]))],

@@ -24,8 +24,6 @@ from windlake.sources.staging import stage
 SHINGLE_WORDS = 5
 #: Two passages of similarity s meet with probability 1 - (1 - s**2)**4: 96 % at 0.75.
 BANDS, ROWS_PER_BAND = 4, 2
-#: A passage begins with a sentence of so many words; shorter ones only continue it.
-OPENING_WORDS = 6
 _ENDS = np.isin(np.arange(256), list(b".!?"))
 
 
@@ -42,7 +40,6 @@ def passages(texts: list[bytes], least: int) -> tuple[np.ndarray, np.ndarray, np
     closes = np.flatnonzero(_ENDS[data[ends - 1]] | (data[np.minimum(ends, len(data) - 1)] == 10)) + 1
     closes = np.union1d(closes, bounds[1:][np.diff(bounds) > 0])
     opens = np.concatenate(([0], closes[:-1])) if len(closes) else closes
-    opens = opens[closes - opens >= OPENING_WORDS]
     at = np.searchsorted(closes, opens + least)
     opens, at = opens[at < len(closes)], at[at < len(closes)]
     until = closes[at]
