@@ -19,7 +19,7 @@ from windlake.llm.license_scan import LICENSES, STATEMENTS, scan_licenses, scan_
 from windlake.llm.line_dedup import dedup_lines
 from windlake.llm.near_dedup import near_duplicates
 from windlake.llm.packing import pack_sequences
-from windlake.llm.passage_dedup import repeated_passages
+from windlake.llm.passage_dedup import passages, repeated_passages
 from windlake.llm.quality_rules import filter_quality, judge_quality
 from windlake.llm.token_counts import PairMerger, count_tokens
 from windlake.llm.url_filter import UrlRule, judge_urls
@@ -131,6 +131,19 @@ def test_repeated_passages_of_short_sentences(spark):
     assert {r.doc_id for r in found} == {0, 1} and {p.keeper for r in found for p in r.passages} == {0}
 
 
+def test_any_run_of_fifty_words_holds_the_same_passage_everywhere():
+    for seed in range(60):
+        run = prose(seed, 50).replace("\n", "").split(" ")
+        # from no sentence end at all to one after every eighteenth word
+        run = [w.strip(".") + "." * (seed % 3 > 0 and i % (9 * (seed % 3)) == 8) for i, w in enumerate(run)]
+        held = []
+        for other in (1000 + seed, 2000 + seed):
+            around = [prose(other + k, 60).replace(".", "").replace("\n", "") for k in (0, 5000)]
+            _, start, end, words, _ = passages([b"another text", " ".join([around[0], *run, around[1]]).encode()], 20)
+            held.append({words[a:b].tobytes() for a, b in zip(start, end, strict=True)})
+        assert held[0] & held[1], seed
+
+
 def test_benchmark_leaks_are_found_edited_and_whole(spark, docs, texts, nothing):
     items = spark.createDataFrame(
         [(1, " ".join(texts[1].split(" ")[:80])), (2, edited(texts[20][2000:2300], 8)), (3, prose(30, 40)), (4, None), (5, "two words"), (6, ""), (1, " ".join(texts[1].split(" ")[:80]))],

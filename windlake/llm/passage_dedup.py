@@ -2,6 +2,8 @@
 
 A passage starts with a sentence and takes in whole sentences until it is long
 enough, so the same run of sentences gives the same passages in any document.
+Stretches too poor in sentence ends for that have passages at places that their
+words alone decide, so a run that documents share is found within any sentence.
 Equal passages are one node. MinHash bands tuned for high recall bring similar
 nodes together, the exact Jaccard similarity of their word shingles decides on
 links, and each connected component keeps its passage in one document.
@@ -24,9 +26,22 @@ from windlake.sources.staging import stage
 SHINGLE_WORDS = 5
 #: Two passages of similarity s meet with probability 1 - (1 - s**2)**4: 96 % at 0.75.
 BANDS, ROWS_PER_BAND = 4, 2
+#: Any run that is so many words longer than a passage holds a whole one.
+SPARE_WORDS = 30
 _ENDS = np.isin(np.arange(256), list(b".!?"))
 
 
+def least_ahead(values: np.ndarray, width: int) -> np.ndarray:
+    """Where the first least value of each ``width`` consecutive ones is."""
+    at, done = np.arange(len(values)), 1
+    while done < width:
+        step = min(done, width - done)
+        here, there = at[:-step], at[step:]
+        at = np.where(values[there] < values[here], there, here)
+        done += step
+    return at
+
+
 def passages(texts: list[bytes], least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Passages of at least ``least`` words in several texts.
 
@@ -45,7 +60,17 @@ def passages(texts: list[bytes], least: int) -> tuple[np.ndarray, np.ndarray, np
     until = closes[at]
     text = np.searchsorted(bounds, opens, "right") - 1
     inside = until <= bounds[text + 1]
-    return text[inside], opens[inside], until[inside], words, bounds
+    text, opens, until = text[inside], opens[inside], until[inside]
+    # runs without a whole passage get one where the hash of a shingle is least
+    run = np.arange(max(0, len(words) - least - SPARE_WORDS + 1))
+    following = np.append(until, len(words) + 1)[np.searchsorted(opens, run)]
+    ends = bounds[np.searchsorted(bounds, run, "right")]
+    bare = run[(following > run + least + SPARE_WORDS) & (run + least + SPARE_WORDS <= ends)]
+    if len(bare):
+        more = np.setdiff1d(least_ahead(hash_runs(words, SHINGLE_WORDS), SPARE_WORDS + 1)[bare], opens[until - opens == least])
+        text = np.concatenate((text, np.searchsorted(bounds, more, "right") - 1))
+        opens, until = np.concatenate((opens, more)), np.concatenate((until, more + least))
+    return text, opens, until, words, bounds
 
 
 def _passage_rows(docs: DataFrame, least: int) -> DataFrame:
