@@ -144,6 +144,15 @@ def test_any_run_of_fifty_words_holds_the_same_passage_everywhere():
         assert held[0] & held[1], seed
 
 
+def test_single_edited_passages_are_linked(spark):
+    rows = []
+    for i in range(200):
+        words = prose(4000 + i, 45).replace(".", "").split()
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join([*words[:40], *(f"new{i}x{k}" for k in range(5))]))]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == {i for i, _ in rows}
+
+
 def test_benchmark_leaks_are_found_edited_and_whole(spark, docs, texts, nothing):
     items = spark.createDataFrame(
         [(1, " ".join(texts[1].split(" ")[:80])), (2, edited(texts[20][2000:2300], 8)), (3, prose(30, 40)), (4, None), (5, "two words"), (6, ""), (1, " ".join(texts[1].split(" ")[:80]))],

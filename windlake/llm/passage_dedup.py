@@ -24,8 +24,8 @@ from windlake.llm.words import SPACED, grouped, hash_runs, hash_words, mix
 from windlake.sources.staging import stage
 
 SHINGLE_WORDS = 5
-#: Two passages of similarity s meet with probability 1 - (1 - s**2)**4: 96 % at 0.75.
-BANDS, ROWS_PER_BAND = 4, 2
+#: Two passages of similarity s meet with probability 1 - (1 - s**2)**8: 99.9 % at 0.75.
+BANDS, ROWS_PER_BAND = 8, 2
 #: Any run that is so many words longer than a passage holds a whole one.
 SPARE_WORDS = 30
 _ENDS = np.isin(np.arange(256), list(b".!?"))
