@@ -13,6 +13,7 @@ from windlake.llm.packing import pack_sequences
 from windlake.llm.passage_dedup import repeated_passages
 from windlake.llm.quality_rules import judge_quality
 from windlake.llm.sharding import assign_shards
+from windlake.llm.simhash import similar_fingerprints
 from windlake.llm.token_counts import count_tokens
 from windlake.llm.url_filter import UrlRule, judge_urls
 from windlake.sources.tables import read_source
@@ -61,6 +62,11 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
+def fingerprint_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of each document and its group of similar ones."""
+    return similar_fingerprints(read_source(spark, data_dir, "documents"))
+
+
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that leak benchmark items, with the items and their scores."""
     return benchmark_leaks(read_source(spark, data_dir, "documents"), read_source(spark, data_dir, "benchmark"))
