@@ -35,7 +35,7 @@ def test_variants_match_comparison_of_all_pairs(spark, monkeypatch, listed):
     draw = random.Random(6)
     stems = ["".join(draw.choice("abé") for _ in range(draw.randint(4, 7))) for _ in range(120)]
     texts = [" ".join(draw.choices(stems, weights=range(1, 121), k=60)) + ", ABBAB; Ünder-ÿÿÿÿÿ" for _ in range(60)]
-    texts += [None, "", " \n1234 ", "abbaba " * 20_000, texts[0], "planed " * 3 + "planet " * 7 + "plane " * 15]
+    texts += [None, "", " \n1234 ", "abbaba " * 20_000, texts[0], "planed " * 3 + "planet " * 7 + "planets " * 15]
     counts = Counter(re.sub("[A-Z]", lambda m: m[0].lower(), w) for t in texts for w in re.findall("[A-Za-zÀ-ÿ]+", t or ""))
     words = {w: n for w, n in counts.items() if n >= 3 and len(w) >= 5}
     near = {w: [o for o in words if one_edit(w, o)] for w in words}
@@ -49,7 +49,7 @@ def test_variants_match_comparison_of_all_pairs(spark, monkeypatch, listed):
 
     table = spark.createDataFrame([(t, "x", 1) for t in texts], "text string, word string, n int").repartition(4)
     found = {tuple(r) for r in spelling_variants(table).collect()}
-    assert ("planed", "planet", "plane", 3, 1, 7) in found
+    assert ("planed", "planet", "planets", 3, 1, 7) in found
     assert found == {(w, form[w], root(w), n, len(near[w]), words.get(form[w])) for w, n in words.items()}
 
 
