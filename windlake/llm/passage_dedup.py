@@ -1,12 +1,11 @@
 """Passages that several documents share, down to a few sentences.
 
-A passage starts with a sentence and takes in whole sentences until it is long
-enough, so the same run of sentences gives the same passages in any document.
-Stretches too poor in sentence ends for that have passages at places that their
-words alone decide, so a run that documents share is found within any sentence.
-Equal passages are one node. MinHash bands tuned for high recall bring similar
-nodes together, the exact Jaccard similarity of their word shingles decides on
-links, and each connected component keeps its passage in one document.
+Passages begin where the hash of a word shingle is the least of its
+surroundings. The words alone decide that, so a run that documents share has
+the same passages in each of them, whatever its punctuation and wherever it
+stands. Equal passages are one node. MinHash bands tuned for high recall bring
+similar nodes together, the exact Jaccard similarity of their word shingles
+decides on links, and each connected component keeps its passage in one document.
 """
 
 from __future__ import annotations
@@ -20,15 +19,15 @@ from pyspark.sql import functions as F
 
 from windlake.llm.arrow import texts_as_bytes
 from windlake.llm.components import link_in_buckets
-from windlake.llm.words import SPACED, grouped, hash_runs, hash_words, mix
+from windlake.llm.words import grouped, hash_runs, hash_words, mix, words_by_text
 from windlake.sources.staging import stage
 
 SHINGLE_WORDS = 5
 #: Two passages of similarity s meet with probability 1 - (1 - s**2)**8: 99.9 % at 0.75.
 BANDS, ROWS_PER_BAND = 8, 2
-#: Any run that is so many words longer than a passage holds a whole one.
+#: Any run that is so many words longer than a passage holds a whole one. Shorter
+#: texts are one passage.
 SPARE_WORDS = 30
-_ENDS = np.isin(np.arange(256), list(b".!?"))
 
 
 def least_ahead(values: np.ndarray, width: int) -> np.ndarray:
@@ -48,29 +47,17 @@ def passages(texts: list[bytes], least: int) -> tuple[np.ndarray, np.ndarray, np
     Returns the text each belongs to, its first word there, its end word, and
     the hashes of all words with the first word of each text.
     """
-    whole = b"\n".join(texts) + b"\n"
-    data = np.frombuffer(whole, np.uint8)
-    words, starts, ends = hash_words(whole, SPACED)
-    bounds = np.concatenate(([0], np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))))
-    closes = np.flatnonzero(_ENDS[data[ends - 1]] | (data[np.minimum(ends, len(data) - 1)] == 10)) + 1
-    closes = np.union1d(closes, bounds[1:][np.diff(bounds) > 0])
-    opens = np.concatenate(([0], closes[:-1])) if len(closes) else closes
-    at = np.searchsorted(closes, opens + least)
-    opens, at = opens[at < len(closes)], at[at < len(closes)]
-    until = closes[at]
-    text = np.searchsorted(bounds, opens, "right") - 1
-    inside = until <= bounds[text + 1]
-    text, opens, until = text[inside], opens[inside], until[inside]
-    # runs without a whole passage get one where the hash of a shingle is least
+    words, bounds = words_by_text(texts)
+    sizes = np.diff(bounds)
+    # one window for each run that is long enough to hold a passage wherever it begins
     run = np.arange(max(0, len(words) - least - SPARE_WORDS + 1))
-    following = np.append(until, len(words) + 1)[np.searchsorted(opens, run)]
     ends = bounds[np.searchsorted(bounds, run, "right")]
-    bare = run[(following > run + least + SPARE_WORDS) & (run + least + SPARE_WORDS <= ends)]
-    if len(bare):
-        more = np.setdiff1d(least_ahead(hash_runs(words, SHINGLE_WORDS), SPARE_WORDS + 1)[bare], opens[until - opens == least])
-        text = np.concatenate((text, np.searchsorted(bounds, more, "right") - 1))
-        opens, until = np.concatenate((opens, more)), np.concatenate((until, more + least))
-    return text, opens, until, words, bounds
+    run = run[run + least + SPARE_WORDS <= ends]
+    opens = np.unique(least_ahead(hash_runs(words, SHINGLE_WORDS), SPARE_WORDS + 1)[run]) if len(run) else run
+    short = np.flatnonzero((sizes >= least) & (sizes < least + SPARE_WORDS))
+    text = np.concatenate((np.searchsorted(bounds, opens, "right") - 1, short))
+    until = np.concatenate((opens + least, bounds[short + 1]))
+    return text, np.concatenate((opens, bounds[short])), until, words, bounds
 
 
 def _passage_rows(docs: DataFrame, least: int) -> DataFrame:
