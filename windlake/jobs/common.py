@@ -14,8 +14,9 @@ from windlake.operators.gold import gold_ten_minute
 from windlake.operators.merge import latest_changes
 from windlake.operators.rollups import turbine_ten_minute, weather_ten_minute
 from windlake.operators.routing import route_turbine, route_weather
+from windlake.plans.layout import Layout, current_layout
 from windlake.schemas import KEY
-from windlake.session import use_utc
+from windlake.session import new_run_dir, use_utc
 from windlake.sources.tables import read_source
 
 # The instant the packaged report jobs are computed for. Every report takes
@@ -35,6 +36,16 @@ def as_of_day(as_of: str) -> dt.date:
     return dt.datetime.fromisoformat(as_of).date()
 
 
+def layout(spark: SparkSession, name: str, root: str | None = None, namespace: str | None = None) -> Layout:
+    """Where a job keeps its tables: under ``root``, where the next run finds
+    them again, or without it in a new folder with a namespace of its own."""
+    use_utc(spark)
+    if root:
+        return current_layout(spark, root, namespace or "windlake")
+    folder = new_run_dir(spark, name)
+    return Layout(folder, namespace=namespace or f"windlake_{folder.rsplit('-', 1)[-1]}")
+
+
 def source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     use_utc(spark)
     return read_source(spark, data_dir, name)

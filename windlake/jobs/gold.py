@@ -3,13 +3,19 @@ saved verification query, computed in batch from the tables in ``data_dir``."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from windlake.jobs import common
 from windlake.operators import gold as G
 from windlake.operators import rollups
+from windlake.plans.incremental import incremental_refresh as refresh
 from windlake.session import new_run_dir
-from windlake.sources.tables import materialize, overwrite
+from windlake.sources.tables import materialize, replace_table
+
+#: After the second database extract, and a week later.
+REFRESH_TIMES = ("2024-03-29 12:00:00", "2024-04-05 00:00:00")
 
 
 def join_weather(spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS_OF) -> DataFrame:
@@ -33,11 +39,34 @@ def join_power(spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS
     )
 
 
-def gold_ten_minute(spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS_OF) -> DataFrame:
-    """Compute ten-minute gold, write it over the previous gold table and read it back."""
-    path = f"{new_run_dir(spark, 'gold')}/gold_turbine_data"
-    gold = common.gold(spark, data_dir, as_of)
-    return overwrite(gold, path).select(*gold.columns)
+def gold_ten_minute(
+    spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS_OF, root: str | None = None
+) -> DataFrame:
+    """Compute ten-minute gold and publish it by date, in place of the previous gold table.
+
+    ``root`` is the folder that the published tables stay in; without it the
+    run gets a folder of its own.
+    """
+    path = f"{root or new_run_dir(spark, 'gold')}/gold_turbine_data"
+    return replace_table(common.gold(spark, data_dir, as_of), path, "date")
+
+
+def incremental_refresh(
+    spark: SparkSession, data_dir: str, times: Sequence[str] = REFRESH_TIMES,
+    root: str | None = None, namespace: str | None = None,
+) -> DataFrame:
+    """Refresh the published silver, gold and report tables at each of ``times``.
+
+    Each refresh sees the rows that had arrived by then and recomputes only
+    the dates that rows new to it touch. Returns gold after the last one.
+    """
+    lay = common.layout(spark, "incremental", root, namespace)
+    for time in times:
+        gold = refresh(
+            spark, common.source(spark, data_dir, "hub_messages"), common.maintenance(spark, data_dir),
+            common.power(spark, data_dir), lay, time,
+        )
+    return gold
 
 
 def gold_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -429,3 +429,14 @@ JOIN (SELECT floor(windspeed) AS band, avg(power) AS usual FROM gold_to_date
       WHERE maintenance = 0 AND windspeed IS NOT NULL GROUP BY 1) ON band = floor(windspeed)
 GROUP BY date, deviceId"""
 )
+
+# Gold after two refreshes: only dates of rows that arrived after the first carry the time of the second.
+INCREMENTAL_GOLD_SQL = _all(
+    """SELECT date, "window", deviceId, rpm, angle, temperature, humidity, windspeed, winddirection, maintenance, power,
+  CASE WHEN date IN (
+    SELECT date FROM parsed WHERE enqueued_at > TIMESTAMP '2024-03-29 12:00:00' AND date IS NOT NULL
+    UNION ALL SELECT date FROM maintenance_days WHERE extracted_at > TIMESTAMP '2024-03-29 12:00:00'
+    UNION ALL SELECT date FROM power_readings WHERE extracted_at > TIMESTAMP '2024-03-29 12:00:00'
+  ) THEN TIMESTAMP '2024-04-05 00:00:00' ELSE TIMESTAMP '2024-03-29 12:00:00' END AS last_update_at
+FROM gold"""
+)

@@ -15,7 +15,7 @@ from windlake.operators.rollups import keep_greatest
 from windlake.plans.dashboard import dashboard_refresh as publish
 from windlake.plans.dashboard import report_datasets
 from windlake.session import new_run_dir
-from windlake.sources.tables import materialize, overwrite
+from windlake.sources.tables import materialize, overwrite, replace_table
 
 
 def gold_to_date(spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS_OF) -> DataFrame:
@@ -130,17 +130,22 @@ def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup(common.power(spark, data_dir), ["deviceId", "date", "window"], ["extracted_at"])
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS_OF) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS_OF, root: str | None = None
+) -> DataFrame:
     """Publish every report dataset for ``as_of`` as a table; rows per table.
 
-    Silver and gold are written once first, so the nineteen datasets read
-    the published tables instead of recomputing the chain from raw messages.
+    Silver and gold are written once first, by date, so the nineteen datasets
+    read the published tables instead of recomputing the chain from raw
+    messages, and only the dates they need. ``root`` is the folder that the
+    published tables stay in, each replacing the previous one; without it the
+    run gets a folder of its own.
     """
-    root = new_run_dir(spark, "dashboard")
-    turbine = overwrite(common.turbine_silver(spark, data_dir, as_of), f"{root}/silver_agg_turbine_data")
-    weather = overwrite(common.weather_silver(spark, data_dir, as_of), f"{root}/silver_agg_weather_data")
+    root = root or new_run_dir(spark, "dashboard")
+    turbine = replace_table(common.turbine_silver(spark, data_dir, as_of), f"{root}/silver_agg_turbine_data", "date")
+    weather = replace_table(common.weather_silver(spark, data_dir, as_of), f"{root}/silver_agg_weather_data", "date")
     m, p = common.maintenance(spark, data_dir), common.power(spark, data_dir)
-    gold = overwrite(gold_ten_minute(turbine, weather, m, p, as_of), f"{root}/gold_turbine_data")
+    gold = replace_table(gold_ten_minute(turbine, weather, m, p, as_of), f"{root}/gold_turbine_data", "date")
     datasets = report_datasets(spark, gold, turbine, weather, m, p, as_of)
     return publish(spark, datasets, f"{root}/reports")
 

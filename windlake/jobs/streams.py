@@ -14,8 +14,9 @@ from windlake.operators.routing import route_turbine as turbine_branch
 from windlake.plans import hourly, ten_minute
 from windlake.plans.layout import Layout
 from windlake.schemas import HUB_MESSAGES, KEY, MAINTENANCE_DAYS, POWER_READINGS
-from windlake.session import new_run_dir, use_utc
 from windlake.sources.landing import copy_to_landing
+from windlake.sources.staging import discard_folder
+from windlake.sources.tables import read_table
 from windlake.sources.tables import register_external_table as register
 from windlake.streaming import scans, sinks, stateful
 from windlake.streaming.joins import stream_static_join as static_join
@@ -24,13 +25,6 @@ from windlake.streaming.upsert import BATCH_COL, log_changes
 from windlake.streaming.upsert import stream_upsert as upsert_stream
 
 
-def _layout(spark: SparkSession, name: str) -> Layout:
-    """A fresh folder and catalog namespace for one run of a job."""
-    use_utc(spark)
-    root = new_run_dir(spark, name)
-    return Layout(root, namespace=f"windlake_{root.rsplit('-', 1)[-1]}")
-
-
 def _source_path(data_dir: str, name: str) -> str:
     """A source table for a stream. As a pattern, it may be one file, which a
     plain path to stream from may not, or a folder of files."""
@@ -59,7 +53,7 @@ def _turbine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's payload from the start of the topic."""
-    lay = _layout(spark, "messages")
+    lay = common.layout(spark, "messages")
     sinks.stream_drain_resume(_messages(spark, data_dir), lay.bronze("messages"), lay.bronze_checkpoint("messages"))
     return spark.read.parquet(lay.bronze("messages"))
 
@@ -72,14 +66,14 @@ def _turbine_bronze(spark: SparkSession, data_dir: str, lay: Layout) -> str:
 
 def partitioned_stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turbine rows appended to a date-partitioned folder, read back."""
-    lay = _layout(spark, "sink")
+    lay = common.layout(spark, "sink")
     path = _turbine_bronze(spark, data_dir, lay)
     return spark.read.schema(hourly.TURBINE_RAW).parquet(path).select(*hourly.TURBINE_RAW.fieldNames())
 
 
 def table_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream sink's table read again as a stream, into a copy."""
-    lay = _layout(spark, "scan")
+    lay = common.layout(spark, "scan")
     path = _turbine_bronze(spark, data_dir, lay)
     stream = scans.table_stream_scan(spark, path, hourly.TURBINE_RAW)
     sinks.stream_drain_resume(stream, lay.derived("copy"), lay.checkpoint("copy"))
@@ -88,7 +82,7 @@ def table_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream sink's folder registered as a partitioned table and scanned by name."""
-    lay = _layout(spark, "register")
+    lay = common.layout(spark, "register")
     path = _turbine_bronze(spark, data_dir, lay)
     register(spark, lay.namespace, "turbine_sensor_raw", path)
     return register(spark, lay.namespace, "turbine_sensor_raw", path).select(*hourly.TURBINE_RAW.fieldNames())
@@ -96,7 +90,7 @@ def register_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both bronze tables of the fan-out, marked by route."""
-    lay = _layout(spark, "fanout")
+    lay = common.layout(spark, "fanout")
     hourly.bronze_fanout(_messages(spark, data_dir), lay)
     cols = ["date", "timestamp", "deviceId", "rpm", "angle", "temperature", "humidity", "windspeed", "winddirection"]
     t = spark.read.schema(hourly.TURBINE_RAW).parquet(lay.bronze("turbine_sensor_raw"))
@@ -109,7 +103,7 @@ def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly turbine means in update mode; the last version emitted per key."""
-    lay = _layout(spark, "hourly-update")
+    lay = common.layout(spark, "hourly-update")
     versions = lay.changes("turbine_hourly")
     writer = (
         stateful.stream_hourly_update(_turbine_stream(spark, data_dir))
@@ -124,7 +118,7 @@ def stream_hourly_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly turbine versions upserted per micro-batch into a keyed table."""
-    lay = _layout(spark, "upsert")
+    lay = common.layout(spark, "upsert")
     upsert_stream(
         stateful.stream_hourly_update(_turbine_stream(spark, data_dir)),
         lay.derived("turbine_sensor_agg"),
@@ -137,7 +131,7 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_watermarked_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-minute turbine buckets closed by a 10-minute watermark, in one run."""
-    lay = _layout(spark, "watermark")
+    lay = common.layout(spark, "watermark")
     buckets = stateful.stream_watermarked_window(_turbine_stream(spark, data_dir), turbine_ten_minute)
     sinks.stream_drain_resume(buckets, lay.derived("buckets"), lay.checkpoint("buckets"))
     return spark.read.parquet(lay.derived("buckets")).select(
@@ -146,7 +140,7 @@ def stream_watermarked_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _hourly_silver(spark: SparkSession, data_dir: str, name: str) -> Layout:
-    lay = _layout(spark, name)
+    lay = common.layout(spark, name)
     hourly.bronze_fanout(_messages(spark, data_dir), lay)
     hourly.hourly_silver(spark, lay)
     return lay
@@ -182,12 +176,12 @@ def stream_stream_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly variant up to silver: bronze fan-out and hourly upserts."""
-    lay = _layout(spark, "hourly-silver")
+    lay = common.layout(spark, "hourly-silver")
     return hourly.hourly_silver_stream(spark, lambda: _messages(spark, data_dir), lay)
 
 
 def _hourly_gold(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    lay = _layout(spark, name)
+    lay = common.layout(spark, name)
     hourly.hourly_silver_stream(spark, lambda: _messages(spark, data_dir), lay)
     return hourly.hourly_gold_stream(
         spark,
@@ -215,20 +209,34 @@ def _land_database_tables(spark: SparkSession, data_dir: str, lay: Layout) -> tu
     return m, p
 
 
-def _ten_minute(spark: SparkSession, data_dir: str, name: str, as_of: str):
-    lay = _layout(spark, name)
+def _ten_minute(spark: SparkSession, data_dir: str, lay: Layout, as_of: str):
     m, p = _land_database_tables(spark, data_dir, lay)
     gold = ten_minute.ten_minute_gold_flow(spark, lambda: _messages(spark, data_dir), lay, m, p, as_of)
-    return lay, m, p, gold
+    return m, p, gold
+
 
+def ten_minute_gold_flow(
+    spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS_OF, root: str | None = None, namespace: str | None = None
+) -> DataFrame:
+    """Whole ten-minute variant in one run; the gold table.
 
-def ten_minute_gold_flow(spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS_OF) -> DataFrame:
-    """Whole ten-minute variant in one run; the gold table."""
-    return _ten_minute(spark, data_dir, "ten-minute", as_of)[3]
+    Under a ``root`` that earlier runs have used, only new messages are taken.
+    """
+    return _ten_minute(spark, data_dir, common.layout(spark, "ten-minute", root, namespace), as_of)[2]
 
 
-def full_refresh(spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS_OF) -> DataFrame:
+def full_refresh(
+    spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS_OF, root: str | None = None, namespace: str | None = None
+) -> DataFrame:
     """Run the ten-minute variant, then rebuild silver and gold from landing
-    and bronze into a new generation; the rebuilt gold table."""
-    lay, m, p, _ = _ten_minute(spark, data_dir, "refresh", as_of)
-    return ten_minute.full_refresh(spark, lay, m, p, as_of)[1]
+    and bronze; the rebuilt gold table.
+
+    The tables that the rebuild replaces are removed if this run made them.
+    """
+    lay = common.layout(spark, "refresh", root, namespace)
+    made_here = read_table(spark, lay.derived("gold_turbine_data")) is None
+    m, p, _ = _ten_minute(spark, data_dir, lay, as_of)
+    gold = ten_minute.full_refresh(spark, lay, m, p, as_of)[1]
+    if made_here:
+        discard_folder(spark, lay.generation_root)
+    return gold

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from windlake.operators import gold as G
 from windlake.operators import reports as R
-from windlake.sources.tables import overwrite
+from windlake.sources.tables import replace_table
 
 
 def report_datasets(
@@ -58,7 +58,7 @@ def dashboard_refresh(spark: SparkSession, datasets: dict[str, DataFrame], out_r
     report the rows of every published table (read back from storage)."""
     def publish(item):
         name, df = item
-        published = overwrite(df, f"{out_root}/{name}")
+        published = replace_table(df, f"{out_root}/{name}")
         return published.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
             F.lit(name).alias("dataset"), "rows"
         )

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from windlake.functions.telemetry import parse_telemetry
 from windlake.functions.time import hour_label
 from windlake.operators.rollups import turbine_hourly, weather_hourly
 from windlake.operators.routing import route_turbine, route_weather
+from windlake.plans.bronze import BRONZE_SENSOR, LANDED, land_bronze
 from windlake.plans.layout import Layout
 from windlake.schemas import GOLD_COLUMNS, KEY
 from windlake.sources.tables import read_back, register_external_table, register_tables
@@ -58,9 +58,14 @@ TABLES = ("turbine_sensor_raw", "weather_raw", "turbine_sensor_agg", "weather_ag
 
 
 def bronze_fanout(messages: DataFrame, layout: Layout) -> None:
-    """Decode the message stream and append it to the date-partitioned bronze
-    turbine and weather tables, one query and checkpoint each."""
-    parsed = parse_telemetry(messages, payload_col="value")
+    """Land the decoded messages once and split them into the date-partitioned
+    bronze turbine and weather tables.
+
+    Each table is filled by its own query from the landed readings, so it can
+    be restarted or rebuilt without decoding a message again.
+    """
+    land_bronze(messages, layout)
+    parsed = table_stream_scan(messages.sparkSession, layout.bronze(LANDED), BRONZE_SENSOR)
     routes = {
         name: (route, layout.bronze(name), layout.bronze_checkpoint(name))
         for name, route in (("turbine_sensor_raw", route_turbine), ("weather_raw", route_weather))

@@ -11,6 +11,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from windlake.sources.tables import read_table
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -27,17 +32,37 @@ class Layout:
     def bronze_checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/bronze/{name}"
 
+    @property
+    def generation_root(self) -> str:
+        return f"{self.root}/derived/g{self.generation}"
+
     def derived(self, name: str) -> str:
-        return f"{self.root}/derived/g{self.generation}/{name}"
+        return f"{self.generation_root}/{name}"
+
+    def report(self, name: str = "") -> str:
+        return f"{self.root}/reports/{name}".rstrip("/")
 
     def checkpoint(self, name: str) -> str:
-        return f"{self.root}/derived/g{self.generation}/_checkpoints/{name}"
+        return f"{self.generation_root}/_checkpoints/{name}"
 
     def changes(self, name: str) -> str:
-        return f"{self.root}/derived/g{self.generation}/_changes/{name}"
+        return f"{self.generation_root}/_changes/{name}"
 
     def saved_schema(self, name: str) -> str:
-        return f"{self.root}/derived/g{self.generation}/_schemas/{name}"
+        return f"{self.generation_root}/_schemas/{name}"
 
     def next_generation(self) -> "Layout":
         return replace(self, generation=self.generation + 1)
+
+
+def log_generation(spark: SparkSession, layout: Layout) -> None:
+    """Record that a generation is complete, for later runs under the same root."""
+    made = spark.createDataFrame([(layout.generation,)], "generation int")
+    made.write.mode("append").parquet(f"{layout.root}/derived/generations")
+
+
+def current_layout(spark: SparkSession, root: str, namespace: str) -> Layout:
+    """The latest complete generation under ``root``, the first if there is none."""
+    log = read_table(spark, f"{root}/derived/generations")
+    latest = log.agg(F.max("generation")).first()[0] if log is not None else 0
+    return Layout(root, latest, namespace)

@@ -9,24 +9,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from windlake.functions.telemetry import parse_telemetry
 from windlake.functions.time import stamp_update_time
 from windlake.operators.gold import gold_ten_minute
 from windlake.operators.rollups import turbine_ten_minute, weather_ten_minute
 from windlake.operators.routing import route_turbine, route_weather
-from windlake.plans.layout import Layout
-from windlake.schemas import KEY, MAINTENANCE_DAYS, POWER_READINGS, TELEMETRY_JSON
-from windlake.sources.tables import overwrite, register_external_table, register_tables
+from windlake.plans.bronze import BRONZE_SENSOR, LANDED, land_bronze
+from windlake.plans.layout import Layout, log_generation
+from windlake.schemas import KEY, MAINTENANCE_DAYS, POWER_READINGS
+from windlake.sources.tables import register_external_table, register_tables, replace_table
 from windlake.streaming.scans import incremental_file_scan, table_stream_scan
-from windlake.streaming.sinks import drain_all, partitioned_stream_sink, partitioned_writer
+from windlake.streaming.sinks import drain_all, partitioned_writer
 from windlake.streaming.stateful import stream_watermarked_window
 from windlake.streaming.upsert import upsert_writer
 
-BRONZE_SENSOR = T.StructType(
-    [T.StructField("timestamp", T.TimestampType())]
-    + [f for f in TELEMETRY_JSON.fields if f.name != "timestamp"]
-    + [T.StructField("date", T.DateType())]
-)
 SILVER_SEQUENCE = ["last_update_at", "bucket_start"]
 
 
@@ -40,12 +35,6 @@ WEATHER_SILVER = _fields(
 )
 
 
-def land_bronze(messages: DataFrame, layout: Layout) -> None:
-    """Decode the message stream once into the date-partitioned bronze table."""
-    parsed = parse_telemetry(messages, payload_col="value")
-    partitioned_stream_sink(parsed, layout.bronze("bronze_sensor_data"), layout.bronze_checkpoint("bronze_sensor_data"))
-
-
 def build_silver_and_gold(
     spark: SparkSession, layout: Layout, maintenance_landing: str, power_landing: str, as_of=None
 ) -> DataFrame:
@@ -54,7 +43,7 @@ def build_silver_and_gold(
     Each stream keeps its own checkpoint under the generation, so a rerun
     takes only new bronze rows and landing files. Returns gold read back.
     """
-    bronze = table_stream_scan(spark, layout.bronze("bronze_sensor_data"), BRONZE_SENSOR)
+    bronze = table_stream_scan(spark, layout.bronze(LANDED), BRONZE_SENSOR)
     copies = [
         (partitioned_writer(route(bronze), layout.checkpoint(name)), layout.derived(name))
         for name, route in (("silver_turbine_data", route_turbine), ("silver_weather_data", route_weather))
@@ -94,7 +83,7 @@ def build_silver_and_gold(
         as_of,
     )
     path = layout.derived("gold_turbine_data")
-    out = overwrite(gold, path).select(*gold.columns)
+    out = replace_table(gold, path, "date")
     silver = (
         "silver_turbine_data",
         "silver_weather_data",
@@ -103,7 +92,7 @@ def build_silver_and_gold(
         "silver_agg_turbine_data",
         "silver_agg_weather_data",
     )
-    tables = [(name, layout.derived(name), "date") for name in silver] + [("gold_turbine_data", path, None)]
+    tables = [(name, layout.derived(name), "date") for name in silver] + [("gold_turbine_data", path, "date")]
     register_tables(spark, layout.namespace, tables)
     return out
 
@@ -118,24 +107,23 @@ def ten_minute_gold_flow(
 ) -> DataFrame:
     """Whole ten-minute variant for one run; returns the gold table."""
     land_bronze(messages(), layout)
-    register_external_table(spark, layout.namespace, "bronze_sensor_data", layout.bronze("bronze_sensor_data"))
+    register_external_table(spark, layout.namespace, LANDED, layout.bronze(LANDED))
     return build_silver_and_gold(spark, layout, maintenance_landing, power_landing, as_of)
 
 
 def full_refresh(
     spark: SparkSession, layout: Layout, maintenance_landing: str, power_landing: str, as_of=None
 ) -> tuple[Layout, DataFrame]:
-    """Discard the derived layers and rebuild them from landing and bronze.
+    """Rebuild the derived layers from landing and bronze, from the start.
 
     The silver and gold tables, their checkpoints and saved schemas belong to
-    a generation; the refresh unregisters them and rebuilds everything into
-    the next generation, reading bronze and the landing files from the
-    start. Bronze and its source checkpoints are kept, so no telemetry is
-    lost. The old generation's files stay on storage until an operator
-    removes them. Returns the new layout and its gold table.
+    a generation. The refresh builds the next one beside it, and the tables'
+    names stand for the old generation until the new one is complete. Bronze
+    and its source checkpoints are kept, so no telemetry is lost. Returns the
+    new layout and its gold table; the old generation's folder is left to
+    whoever made it (``layout.generation_root``).
     """
-    for t in spark.catalog.listTables(layout.namespace):
-        if not t.name.startswith("bronze"):
-            spark.sql(f"DROP TABLE IF EXISTS `{layout.namespace}`.`{t.name}`")
     fresh = layout.next_generation()
-    return fresh, build_silver_and_gold(spark, fresh, maintenance_landing, power_landing, as_of)
+    gold = build_silver_and_gold(spark, fresh, maintenance_landing, power_landing, as_of)
+    log_generation(spark, fresh)
+    return fresh, gold

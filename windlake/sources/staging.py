@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from windlake.session import shared_root
 
@@ -18,9 +18,13 @@ class Staged(NamedTuple):
 
     def discard(self) -> None:
         """Remove the folder, once nothing reads ``rows`` any more."""
-        spark = self.rows.sparkSession
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        discard_folder(self.rows.sparkSession, self.path)
+
+
+def discard_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder on shared storage that the same run has made."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def stage(df: DataFrame) -> Staged:

@@ -3,12 +3,14 @@ registration in the session catalog."""
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from windlake.operators.merge import latest_changes, touched_partitions, upsert_rows
 from windlake.sources.jdbc import guarded_append
@@ -55,13 +57,14 @@ def balanced(df: DataFrame, partition_col: str) -> DataFrame:
     return df.hint("rebalance", partition_col)
 
 
-def overwrite(df: DataFrame, path: str, partition_col: str | None = None) -> DataFrame:
-    """Replace the whole table at ``path`` and return it read back."""
+def overwrite_table(df: DataFrame, path: str, partition_col: str | None = None) -> None:
+    """Write ``df`` over the table at ``path``, which it must not read."""
     w = (balanced(df, partition_col) if partition_col else df).write.mode("overwrite")
     if partition_col:
         w = w.partitionBy(partition_col)
     w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    if partition_col == "date":
+        create_if_missing(df, path)
 
 
 def create_if_missing(rows: DataFrame, path: str) -> None:
@@ -85,6 +88,51 @@ def rewrite_partitions(df: DataFrame, path: str, partition_col: str = "date") ->
     )
 
 
+def overwrite(df: DataFrame, path: str, partition_col: str | None = None) -> DataFrame:
+    """Replace the whole table at ``path`` and return it read back."""
+    overwrite_table(df, path, partition_col)
+    return df.sparkSession.read.parquet(path)
+
+
+def replace_table(df: DataFrame, path: str, partition_col: str | None = None) -> DataFrame:
+    """Publish ``df`` as the whole contents of the table at ``path``.
+
+    Readers keep the previous contents while the new ones are computed into
+    a staging table; only then is the table overwritten with a plain copy.
+    Returns the table read back with its columns in order.
+    """
+    spark = df.sparkSession
+    if read_table(spark, path) is None:
+        overwrite_table(df, path, partition_col)
+    else:
+        done = stage(df)
+        overwrite_table(done.rows, path, partition_col)
+        done.discard()
+    return read_back(spark, path, df.schema)
+
+
+def replace_dates(df: DataFrame, path: str, dates: Sequence[dt.date]) -> DataFrame:
+    """Publish ``df`` as all rows of ``dates`` in a table partitioned by date.
+
+    Other dates keep their files. A date that ``df`` has no rows for becomes
+    empty. Returns the table read back.
+    """
+    spark = df.sparkSession
+    target = read_table(spark, path)
+    if target is None:
+        rewrite_partitions(df, path)
+        create_if_missing(df, path)
+        return read_back(spark, path, df.schema)
+    done = stage(df)
+    rewrite_partitions(done.rows, path)
+    filled = {r.date for r in done.rows.select("date").distinct().collect()}
+    old = target.where(F.col("date").isin([d for d in dates if d not in filled])).select("date").distinct()
+    for row in old.collect():
+        done.rows.limit(0).drop("date").write.mode("overwrite").parquet(f"{path}/date={row.date}")
+    done.discard()
+    return read_back(spark, path, df.schema)
+
+
 def table_overwrite_roundtrip(df: DataFrame, path: str) -> DataFrame:
     """Write typed rows over a table location and load them back by path."""
     df.write.mode("overwrite").format("parquet").save(path)

@@ -5,9 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+#: Files that a micro-batch adds to each date, at most.
+FILES_PER_DATE = 8
+
+
 def drain(writer: DataStreamWriter, path: str | None = None) -> StreamingQuery:
     """Process everything available now, then stop.
 
@@ -42,10 +47,18 @@ def drain_all(writers: list[tuple[DataStreamWriter, str | None]]) -> list[Stream
     return started
 
 
-def partitioned_writer(sdf: DataFrame, checkpoint: str, partition_col: str = "date") -> DataStreamWriter:
-    """Append writer to Parquet partitioned by ``partition_col`` with a checkpoint."""
+def partitioned_writer(
+    sdf: DataFrame, checkpoint: str, partition_col: str = "date", files: int = FILES_PER_DATE
+) -> DataStreamWriter:
+    """Append writer to Parquet partitioned by ``partition_col`` with a checkpoint.
+
+    Rows are grouped by partition first, or every task would leave a file in
+    every partition. Up to ``files`` tasks share one partition's rows; raise it
+    where a micro-batch brings a single day more than so many tasks can write.
+    """
+    share = F.pmod(F.xxhash64(*sdf.columns), F.lit(files))
     return (
-        sdf.writeStream.format("parquet")
+        sdf.repartition(partition_col, share).writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .partitionBy(partition_col)
         .outputMode("append")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from windlake.operators.rollups import dedup_by_key
-from windlake.sources.tables import apply_changes_scd1, create_if_missing, materialize, upsert_by_key
+from windlake.sources.staging import stage
+from windlake.sources.tables import apply_changes_scd1, create_if_missing, upsert_by_key
 from windlake.streaming.sinks import drain
 
 BATCH_COL = "batch_id"
@@ -56,7 +57,11 @@ def upsert_writer(
     def apply(batch: DataFrame, batch_id: int) -> None:
         # The batch is used twice (merge and change log), so it is computed
         # once into the shared checkpoint folder.
-        batch = materialize(batch)
+        staged = stage(batch)
+        merge(staged.rows, batch_id)
+        staged.discard()
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             create_if_missing(batch.drop(*drop), target)
             return
