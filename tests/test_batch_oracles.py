@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_bag, duck
-from windlake.jobs import gold, reports, sources, telemetry
+from windlake.jobs import fleet, gold, reports, sources, telemetry
 from windlake.jobs import reference_sql as S
 
 CASES = [
@@ -69,6 +69,11 @@ CASES = [
     ("record_load_times", sources.record_load_times, S.LOAD_LOG_AFTER_LOAD_SQL, None),
     ("weather_alert_daily", reports.weather_alert_daily, S.WEATHER_ALERT_DAILY_SQL, "date"),
     ("turbine_power_curve", reports.turbine_power_curve, S.TURBINE_POWER_CURVE_SQL, "deviceId"),
+    ("outage_episodes", fleet.outage_episodes, S.OUTAGE_EPISODES_SQL, None),
+    ("maintenance_periods", fleet.maintenance_periods, S.MAINTENANCE_PERIODS_SQL, None),
+    ("energy_summary_levels", fleet.energy_summary_levels, S.ENERGY_SUMMARY_SQL, None),
+    ("power_drift_points", fleet.power_drift_points, S.POWER_DRIFT_POINTS_SQL, None),
+    ("nearest_weather_join", fleet.nearest_weather_join, S.NEAREST_WEATHER_SQL, None),
     ("arrival_lag_daily", reports.arrival_lag_daily, S.ARRIVAL_LAG_DAILY_SQL, "arrival_date"),
 ]
 

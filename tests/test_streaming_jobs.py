@@ -17,6 +17,7 @@ CASES = [
     ("stream_hourly_update", streams.stream_hourly_update, S.TURBINE_HOURLY_SQL),
     ("stream_upsert", streams.stream_upsert, S.TURBINE_HOURLY_SQL),
     ("hourly_silver_stream", streams.hourly_silver_stream, S.TURBINE_HOURLY_SQL),
+    ("silence_alarms_stream", streams.silence_alarms_stream, S.SILENCE_ALARMS_SQL),
     ("stream_watermarked_window", streams.stream_watermarked_window, S.STREAM_WATERMARKED_WINDOW_SQL),
     ("stream_static_join", streams.stream_static_join, S.STREAM_STATIC_JOIN_SQL),
     ("stream_stream_join", streams.stream_stream_join, S.STREAM_STREAM_JOIN_SQL),

@@ -440,3 +440,94 @@ INCREMENTAL_GOLD_SQL = _all(
   ) THEN TIMESTAMP '2024-04-05 00:00:00' ELSE TIMESTAMP '2024-03-29 12:00:00' END AS last_update_at
 FROM gold"""
 )
+
+SILENCE_ALARMS_SQL = _with(
+    _PARSED,
+    body="""SELECT deviceId, enqueued_at AS last_seen, enqueued_at + INTERVAL 10 MINUTE AS alarm_at
+FROM (SELECT *, lead(enqueued_at) OVER (PARTITION BY deviceId ORDER BY enqueued_at) AS next
+      FROM (SELECT DISTINCT deviceId, enqueued_at FROM parsed WHERE deviceId IS NOT NULL))
+WHERE coalesce(next, (SELECT max(enqueued_at) FROM parsed)) > enqueued_at + INTERVAL 10 MINUTE""",
+)
+
+# One power reading per turbine and slot, one maintenance flag per turbine and day.
+_LATEST = r"""
+pr AS (
+  SELECT deviceId, "window", power FROM power_readings WHERE "window" IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY deviceId, "window" ORDER BY extracted_at DESC, power DESC) = 1
+),
+md AS (
+  SELECT deviceId, date, maintenance FROM maintenance_days
+  QUALIFY row_number() OVER (PARTITION BY deviceId, date
+    ORDER BY extracted_at DESC, maintenance DESC, maintenance_reason DESC NULLS LAST) = 1
+),
+fleet AS (SELECT "window", avg(power) AS fleet FROM pr GROUP BY "window")"""
+
+OUTAGE_EPISODES_SQL = _with(
+    _LATEST,
+    body="""SELECT p.deviceId, min(p."window") AS started_at, max(p."window") + INTERVAL 10 MINUTE AS ended_at,
+  count(*) AS slots, count(*) FILTER (WHERE maintenance = 1) AS maintenance_slots, avg(fleet) AS fleet_power
+FROM (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY deviceId ORDER BY "window") AS episode
+      FROM (SELECT *, coalesce(lag(power) OVER w > 0 OR "window" - lag("window") OVER w > INTERVAL 10 MINUTE, TRUE) AS starts
+            FROM pr WINDOW w AS (PARTITION BY deviceId ORDER BY "window"))
+      WHERE power <= 0) p
+JOIN fleet USING ("window")
+LEFT JOIN md ON md.deviceId = p.deviceId AND md.date = CAST(p."window" AS DATE)
+GROUP BY p.deviceId, episode""",
+)
+
+MAINTENANCE_PERIODS_SQL = _with(
+    _PARSED, _LATEST,
+    body=""", runs AS (
+  SELECT deviceId, any_value(maintenance) AS maintenance, min(date) AS valid_from, max(date) + 1 AS ended
+  FROM (SELECT *, date - CAST(row_number() OVER (PARTITION BY deviceId, maintenance ORDER BY date) AS INTEGER) AS run FROM md)
+  GROUP BY deviceId, maintenance, run
+), periods AS (
+  SELECT deviceId, maintenance, valid_from,
+    CASE WHEN valid_from < max(valid_from) OVER (PARTITION BY deviceId) THEN ended END AS valid_to FROM runs
+)
+SELECT p.deviceId, maintenance, valid_from, valid_to, count(t.date) AS readings, avg(rpm) AS rpm
+FROM periods p LEFT JOIN turbine t
+  ON t.deviceId = p.deviceId AND t.date >= valid_from AND (valid_to IS NULL OR t.date < valid_to)
+GROUP BY ALL""",
+)
+
+ENERGY_SUMMARY_SQL = _all(
+    """SELECT CASE WHEN grouping(date) = 0 THEN 'day' WHEN grouping(month) = 0 THEN 'month' ELSE 'all' END AS period,
+  coalesce(date, month) AS period_start, deviceId, sum(power) AS power_generated,
+  count(DISTINCT CASE WHEN maintenance = 1 THEN device END) AS broken_turbines
+FROM (SELECT *, deviceId AS device, CAST(date_trunc('month', date) AS DATE) AS month FROM gold_to_date)
+GROUP BY GROUPING SETS ((date, month, deviceId), (date, month), (month, deviceId), (month), (deviceId), ())
+HAVING count(*) > 0"""
+)
+
+POWER_DRIFT_POINTS_SQL = _with(
+    _LATEST,
+    body=""", e AS (SELECT deviceId, "window", power - fleet AS excess FROM pr JOIN fleet USING ("window")),
+d AS (
+  SELECT *, abs(sum(excess - usual) OVER w) AS drift, lead("window") OVER w AS following
+  FROM (SELECT *, avg(excess) OVER (PARTITION BY deviceId) AS usual FROM e)
+  WINDOW w AS (PARTITION BY deviceId ORDER BY "window")
+),
+cut AS (
+  SELECT deviceId, min("window") AS turned, min(following) AS changed_at
+  FROM (SELECT *, max(drift) OVER (PARTITION BY deviceId) AS most FROM d WHERE following IS NOT NULL)
+  WHERE most > 1e-6 AND drift >= most - 1e-6 GROUP BY deviceId
+)
+SELECT deviceId, changed_at, avg(excess) FILTER (WHERE "window" <= turned) AS excess_before,
+  avg(excess) FILTER (WHERE "window" > turned) AS excess_after
+FROM e JOIN cut USING (deviceId) GROUP BY deviceId, changed_at""",
+)
+
+# All pairs within ten minutes of each other, the best for each reading.
+NEAREST_WEATHER_SQL = _with(
+    _PARSED,
+    body=""", t AS (SELECT DISTINCT "timestamp" FROM turbine WHERE "timestamp" IS NOT NULL),
+near AS (
+  SELECT t."timestamp", w."timestamp" AS weather_at, temperature, humidity, windspeed, winddirection
+  FROM t JOIN weather w ON w."timestamp" BETWEEN t."timestamp" - INTERVAL 10 MINUTE AND t."timestamp" + INTERVAL 10 MINUTE
+  QUALIFY row_number() OVER (PARTITION BY t."timestamp" ORDER BY abs(epoch(w."timestamp") - epoch(t."timestamp")), w."timestamp",
+    temperature DESC NULLS LAST, humidity DESC NULLS LAST, windspeed DESC NULLS LAST, winddirection DESC NULLS LAST) = 1
+)
+SELECT "timestamp", deviceId, rpm, angle, weather_at, temperature, humidity, windspeed, winddirection
+FROM turbine LEFT JOIN near USING ("timestamp") WHERE "timestamp" IS NOT NULL""",
+)

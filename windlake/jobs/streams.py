@@ -139,6 +139,14 @@ def stream_watermarked_window(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def silence_alarms_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alarms for devices that have sent nothing for ten minutes."""
+    lay = common.layout(spark, "alarms")
+    messages = _table_stream(spark, data_dir, "hub_messages", HUB_MESSAGES)
+    sinks.stream_drain_resume(stateful.silence_alarms(messages), lay.derived("alarms"), lay.checkpoint("alarms"))
+    return spark.read.parquet(lay.derived("alarms"))
+
+
 def _hourly_silver(spark: SparkSession, data_dir: str, name: str) -> Layout:
     lay = common.layout(spark, name)
     hourly.bronze_fanout(_messages(spark, data_dir), lay)
