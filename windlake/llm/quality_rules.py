@@ -76,13 +76,13 @@ def repeated_words(own: Column) -> Column:
     return _with(hashed, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0)).otherwise(covered(h))).cast("long")
 
 
-#: What rules can ask for, from the text alone.
-MEASURES: Mapping[str, Callable[[Column], Column]] = {
-    "n_words": lambda text: F.size(words(text)).cast("long"),
-    "word_chars": word_chars,
-    "n_symbols": symbols,
-    "n_dup_lines": repeated_lines,
-    "n_repeat_words": lambda text: repeated_words(words(text)),
+#: What rules can ask for, from a text and its words.
+MEASURES: Mapping[str, Callable[[Column, Column], Column]] = {
+    "n_words": lambda text, own: F.size(own).cast("long"),
+    "word_chars": lambda text, own: word_chars(text),
+    "n_symbols": lambda text, own: symbols(text),
+    "n_dup_lines": lambda text, own: repeated_lines(text),
+    "n_repeat_words": lambda text, own: repeated_words(own),
 }
 
 
@@ -105,22 +105,35 @@ RULES = (
 class _Lazy(dict):
     """Measures of a text, made when a rule asks for them."""
 
-    def __init__(self, text: Column):
-        self.text = text
+    def __init__(self, text: Column, own: Column):
+        self.text, self.own = text, own
 
     def __missing__(self, name: str) -> Column:
-        return MEASURES[name](self.text)
+        return MEASURES[name](self.text, self.own)
+
+
+def passes(rules: Sequence[Rule], measures: Mapping[str, Column]) -> Column:
+    """Whether no rule rejects a row; later rules don't run after a rejection."""
+    verdict = F.lit(True)
+    for rule in reversed(rules):
+        verdict = F.when(F.coalesce(rule.rejects(measures), F.lit(False)), F.lit(False)).otherwise(verdict)
+    return verdict
+
+
+def text_passes(rules: Sequence[Rule], text: Column) -> Column:
+    """Whether a text passes all rules, which share its words."""
+    return _with(words(text), lambda own: passes(rules, _Lazy(text, own)))
 
 
 def by_rejections_per_cost(docs: DataFrame, rules: Sequence[Rule], text: str, sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
     """The rules, the most rejections for a second's work first, as timed on
-    the first ``sample_rows`` rows that Spark returns."""
-    measures = _Lazy(F.col("sampled"))
-    sample = docs.select(F.col(text).alias("sampled")).limit(sample_rows).persist()
+    about ``sample_rows`` rows drawn from the whole table."""
+    share = min(1.0, sample_rows / max(1, docs.count()))
+    sample = docs.select(F.col(text).alias("sampled")).sample(share, seed=1).repartition(1).persist()
     sample.count()
     gain = {}
     for rule in rules:
-        count = sample.select(F.count_if(F.coalesce(rule.rejects(measures), F.lit(False))))
+        count = sample.select(F.count_if(~text_passes([rule], F.col("sampled"))))
         count.first()  # the first run compiles
         began = time.perf_counter()
         rejected = count.first()[0]
@@ -129,32 +142,24 @@ def by_rejections_per_cost(docs: DataFrame, rules: Sequence[Rule], text: str, sa
     return sorted(rules, key=lambda rule: -gain[rule.name])
 
 
-def passes(rules: Sequence[Rule], measures: Mapping[str, Column]) -> Column:
-    """Whether no rule rejects a row; later rules don't run after a rejection."""
-    verdict = F.lit(True)
-    for rule in reversed(rules):
-        verdict = F.when(F.coalesce(rule.rejects(measures), F.lit(False)), F.lit(False)).otherwise(verdict)
-    return verdict
-
-
 def filter_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -> DataFrame:
     """The rows whose text passes all rules, unchanged.
 
-    A null text counts as empty, and so fails if a number of words is asked for.
+    A null text counts as empty, and so fails if a number of words is asked
+    for. Very long texts are judged whole, repeated rows alike.
     """
-    ordered = by_rejections_per_cost(docs, rules, text)
-    return docs.where(passes(ordered, _Lazy(F.col(text))))
+    return docs.where(text_passes(by_rejections_per_cost(docs, rules, text), F.col(text)))
 
 
 def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -> DataFrame:
     """Add every measure and ``kept``, the verdict of the rules.
 
-    These replace columns of the same name.
+    These replace columns of the same name. Null texts count as empty, and
+    very long texts are measured whole.
     """
     ordered = by_rejections_per_cost(docs, rules, text)
     split = docs.drop("__words", *(c for c in MEASURES if c != text)).withColumn("__words", words(F.col(text)))
-    own = {name: measure(F.col(text)) for name, measure in MEASURES.items() if name not in ("n_words", "n_repeat_words")}
     measured = split.withColumns({
-        "n_words": F.size("__words").cast("long"), **own, "n_repeat_words": repeated_words(F.col("__words")),
+        name: measure(F.col(text), F.col("__words")) for name, measure in MEASURES.items()
     }).drop("__words")
     return measured.withColumn("kept", passes(ordered, {name: F.col(name) for name in MEASURES}))

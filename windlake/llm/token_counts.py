@@ -81,6 +81,7 @@ class PairMerger:
         """Tokens of a whole text."""
         if not text:
             return 0
+        text = text.replace(MARK, " ")  # the model can't tell them apart
         if "  " in text or text[0] == " " or text[-1] == " ":
             cuts = _CUT.findall(" " + text)
         else:
@@ -113,7 +114,7 @@ def count_tokens(docs: DataFrame, model: str | None = None, text: str = "text")
     ``model`` is a SentencePiece byte-pair file that every worker can open; by
     default ``piece_bpe_32k.model`` in the folder ``TOKENIZER_DIR`` names. No
     begin, end or other special tokens are counted. A null or empty text has 0
-    tokens. All input columns are kept; an ``n_tokens`` among them is replaced.
+    tokens, and very long texts are counted whole. All input columns are kept; an ``n_tokens`` among them is replaced.
     """
     path = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
