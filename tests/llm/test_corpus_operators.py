@@ -247,6 +247,10 @@ def test_token_counts_equal_the_tokenizer(docs, texts, nothing):
     counted = {r.doc_id: r.n_tokens for r in count_tokens(docs).collect()}
     assert counted == {i: len(model.encode(t or "")) for i, t in texts.items()}
     assert count_tokens(nothing).count() == 0
+    draw, merger = random.Random(12), PairMerger(path)
+    for _ in range(3000):
+        text = "".join(draw.choice("▁ ▁ xaé\n.") for _ in range(draw.randint(1, 12)))
+        assert merger.count(text) == len(model.encode(text)), repr(text)
 
 
 def test_packing_round_trip(docs, texts, nothing):
@@ -304,8 +308,30 @@ def test_shards_weigh_the_same_and_keep_equal_texts_together(spark, docs, nothin
 
 
 def test_best_fit_decreasing_takes_the_tightest_shard():
-    assert sharding.best_fit_decreasing([6, 5, 4, 3, 2], 10) == [0, 1, 0, 1, 1]
-    assert sharding.best_fit_decreasing([25, 5], 10) == [0, 1]
+    assert sharding.best_fit_decreasing([6, 5, 4, 3, 2], [1] * 5, 10) == [[(0, 1)], [(1, 1)], [(0, 1)], [(1, 1)], [(1, 1)]]
+    assert sharding.best_fit_decreasing([25, 5], [1, 1], 10) == [[(0, 1)], [(1, 1)]]
+    assert sharding.best_fit_decreasing([3, 2, 0], [5, 3, 4], 10) == [[(0, 3), (1, 2)], [(1, 2), (2, 1)], [(1, 4)]]
+    assert sharding.best_fit_decreasing([3], [5], 10, most=1) is None
+
+
+def test_many_equal_sizes_are_packed_like_single_pieces():
+    draw = random.Random(11)
+    for _ in range(50):
+        counts = Counter(draw.randint(1, 30) for _ in range(80))
+        sizes = sorted(counts, reverse=True)
+        rooms = []  # the same rule, one piece at a time
+        for size in (s for s in sizes for _ in range(counts[s])):
+            fits = [i for i, room in enumerate(rooms) if room >= size]
+            shard = min(fits, key=lambda i: (rooms[i], i)) if fits else len(rooms)
+            rooms += [40] * (not fits)
+            rooms[shard] -= size
+        placed = sharding.best_fit_decreasing(sizes, [counts[s] for s in sizes], 40)
+        held = Counter()
+        for size, parts in zip(sizes, placed, strict=True):
+            assert sum(n for _, n in parts) == counts[size]
+            for shard, n in parts:
+                held[shard] += n * size
+        assert [40 - held[i] for i in range(len(held))] == rooms
 
 
 def test_quality_measures_and_verdicts(docs, texts, nothing):
@@ -342,6 +368,16 @@ def test_url_verdicts(spark):
     assert judge_urls(pages.limit(0), rules, labelled).count() == 0
 
 
+def test_rules_are_mined_from_long_urls(spark):
+    # made-up addresses: 18 words of a template, and two words that are only bad together
+    template = "/".join(f"part{chr(97 + i)}" for i in range(18))
+    pairs = [(w, v) for w in ("win", "read") for v in ("free", "old")]
+    labelled = [(f"http://x.net/{template}/{a}-{b}/{i}", (a, b) == ("win", "free")) for i in range(50) for a, b in pairs]
+    pages = spark.createDataFrame([(i, f"http://y.net/{a}/{b}") for i, (a, b) in enumerate(pairs)], "page_id long, url string")
+    out = judge_urls(pages, [], spark.createDataFrame(labelled, "url string, unwanted boolean"), confidence=0.9).collect()
+    assert {r.page_id: r.verdict for r in out} == {0: "block", 1: "allow", 2: "allow", 3: "allow"}
+
+
 def test_pipeline_stages_keep_the_documents_columns(spark, sf_small):
     import corpus_pipeline
 

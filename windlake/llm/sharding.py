@@ -4,23 +4,24 @@ Groups are packed by best-fit decreasing: from the largest to the smallest,
 each enters the shard with the least room that still takes it. Shards wait in
 a balanced tree ordered by their room.
 
-Only large groups are packed one by one. All others are hashed into cells that
-weigh a small part of a shard each and are packed as one piece, so the number
-of pieces depends on the number of shards and not on the table.
+Groups of nearly the same size are interchangeable, so the packing only needs to
+know how many groups of each size there are, however large the table. It says
+how many of them each shard takes, and the groups of a size are then counted off.
 """
 
 from __future__ import annotations
 
 import random
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windlake.sources.staging import stage
 
-#: Pieces that would fill a shard; a group at least as large is a piece itself.
-PIECES_PER_SHARD = 64
+#: Sizes told apart between one and its double: they differ by a quarter of a percent.
+SIZES_PER_DOUBLING = 256
 #: Rows numbered by one task.
 ROWS_PER_CHUNK = 200_000
 
@@ -50,11 +51,11 @@ class RoomTree:
         b[2] = self._join(a, b[2])
         return b
 
-    def add(self, room: int, shard: int) -> None:
+    def add(self, room: float, shard: int) -> None:
         less, more = self._split(self.root, (room, shard))
         self.root = self._join(self._join(less, [(room, shard), self.weights.random(), None, None]), more)
 
-    def take_tightest(self, size: int) -> tuple[int, int] | None:
+    def take_tightest(self, size: float) -> tuple[float, int] | None:
         """Remove and return the shard with the least room of ``size`` or more."""
         best, node = None, self.root
         while node:
@@ -69,38 +70,66 @@ class RoomTree:
         return best
 
 
-def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[int]:
-    """Shard of each piece, using few shards of a fixed capacity.
+def best_fit_decreasing(
+    sizes: Sequence[float], counts: Sequence[int], capacity: float, most: int | None = None
+) -> list[list[tuple[int, int]]] | None:
+    """For each size the shards that its pieces enter, and how many of them.
 
-    A piece above the capacity has a shard to itself.
+    ``counts`` says how many pieces of each size there are. Shards have a fixed
+    capacity; a piece above it has one to itself. None if that takes more than
+    ``most`` shards.
     """
-    tree, shards, placed = RoomTree(), 0, [0] * len(sizes)
+    tree, shards = RoomTree(), 0
+    placed: list[list[tuple[int, int]]] = [[] for _ in sizes]
     for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
-        room, shard = tree.take_tightest(sizes[i]) or (max(capacity, sizes[i]), shards)
-        shards += shard == shards
-        placed[i] = shard
-        tree.add(room - sizes[i], shard)
+        left = counts[i]
+        while left:
+            room, shard = tree.take_tightest(sizes[i]) or (max(capacity, sizes[i]), shards)
+            shards += shard == shards
+            if most and shards > most:
+                return None
+            # a shard stays the tightest for as long as it takes pieces of this size
+            taken = min(left, int(room // sizes[i])) if sizes[i] else left
+            placed[i].append((shard, taken))
+            tree.add(room - taken * sizes[i], shard)
+            left -= taken
     return placed
 
 
-def pack_into(sizes: Sequence[int], shards: int) -> list[int]:
-    """Shard of each piece, at about the least capacity that ``shards`` shards need."""
-    low = max([-(-sum(sizes) // shards), *sizes]) if sizes else 1
-    best, high = best_fit_decreasing(sizes, low), low
-    step = max(1, low // 10_000)
-    while max(best, default=0) >= shards:
+def pack_into(sizes: Sequence[float], counts: Sequence[int], shards: int) -> list[list[tuple[int, int]]]:
+    """Best fit decreasing at about the least capacity that ``shards`` shards need."""
+    low = max([sum(s * n for s, n in zip(sizes, counts, strict=True)) / shards, *sizes, 1])
+    best, high, step = best_fit_decreasing(sizes, counts, low, shards), low, low / 10_000
+    while best is None:
         low, high, step = high, high + step, step * 2
-        best = best_fit_decreasing(sizes, high)
-    while high - low > max(1, high // 10_000):
-        middle = (low + high) // 2
-        tried = best_fit_decreasing(sizes, middle)
-        if max(tried, default=0) < shards:
+        best = best_fit_decreasing(sizes, counts, high, shards)
+    while high - low > high / 10_000:
+        middle = (low + high) / 2
+        if tried := best_fit_decreasing(sizes, counts, middle, shards):
             best, high = tried, middle
         else:
             low = middle
     return best
 
 
+def numbered(rows: DataFrame, group: str, order: Column, groups: int, total: int) -> DataFrame:
+    """Add ``place``, from 0 without gaps within each ``group``.
+
+    A large group is numbered in chunks by several tasks: within each, rows
+    follow ``order``.
+    """
+    chunk = F.pmod(F.xxhash64(order), F.lit(max(1, total // (groups * ROWS_PER_CHUNK))))
+    dealt = rows.withColumns({"__chunk": chunk, "__order": order})
+    chunks = dealt.groupBy(group, "__chunk").agg(F.count("*").alias("n"))
+    before = Window.partitionBy(group).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = chunks.select(group, "__chunk", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("__offset"))
+    place = F.row_number().over(Window.partitionBy(group, "__chunk").orderBy("__order"))
+    return (
+        dealt.withColumn("place", place).join(offsets, [group, "__chunk"])
+        .withColumn("place", F.col("__offset") + F.col("place") - 1).drop("__chunk", "__order", "__offset")
+    )
+
+
 def assign_shards(rows: DataFrame, shards: int, size: Column, group: Column, order: Column) -> DataFrame:
     """Add ``shard`` (from 0) and ``slot``, the gapless place in the shard.
 
@@ -116,34 +145,18 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, group: Column, ord
         F.struct(*kept).alias("row"), F.xxhash64(group).alias("g"),
         F.coalesce(size.cast("long"), F.lit(0)).alias("w"), order.alias("o"),
     )
-    groups = stage(keyed.groupBy("g").agg(F.sum("w").alias("w"), F.count("*").alias("n")))
-    total, count = groups.rows.agg(F.sum("w"), F.sum("n")).first()
-    cells = shards * PIECES_PER_SHARD
-    large = F.col("w") * cells >= F.lit(total or 0)
-    cell = F.pmod("g", F.lit(cells))
-    pieces = (
-        groups.rows.groupBy(large.alias("alone"), F.when(large, F.col("g")).otherwise(cell).alias("piece"))
-        .agg(F.sum("w").alias("w")).orderBy("alone", "piece").collect()
-    )
-    groups.discard()
-    placed = pack_into([p.w for p in pieces], shards)
-    where = spark.createDataFrame(
-        [(p.alone, p.piece, s) for p, s in zip(pieces, placed, strict=True)], "alone boolean, piece long, shard int"
-    )
-    alone = where.where("alone").select(F.col("piece").alias("g"), F.col("shard").alias("own"))
-    shared = where.where("not alone").select(F.col("piece").alias("cell"), F.col("shard").alias("shared"))
-    # both sides have at most a few pieces for each shard
-    dealt = (
-        keyed.withColumn("cell", cell)
-        .join(F.broadcast(alone), "g", "left").join(F.broadcast(shared), "cell", "left")
-        .withColumn("shard", F.coalesce("own", "shared"))
-        .withColumn("chunk", F.pmod(F.xxhash64("o"), F.lit(max(1, (count or 0) // (shards * ROWS_PER_CHUNK)))))
-    )
-    chunks = dealt.groupBy("shard", "chunk").agg(F.count("*").alias("n"))
-    before = Window.partitionBy("shard").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = chunks.select("shard", "chunk", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    place = F.row_number().over(Window.partitionBy("shard", "chunk").orderBy("o"))
-    return (
-        dealt.withColumn("place", place).join(offsets, ["shard", "chunk"])
-        .select("row.*", "shard", (F.col("offset") + F.col("place") - 1).alias("slot"))
-    )
+    kind = F.when(F.col("w") > 0, F.floor(F.log2("w") * SIZES_PER_DOUBLING)).otherwise(-1).cast("int")
+    groups = stage(keyed.groupBy("g").agg(F.sum("w").alias("w"), F.count("*").alias("n")).withColumn("kind", kind))
+    kinds = groups.rows.groupBy("kind").agg(F.sum("w").alias("w"), F.count("*").alias("groups"), F.sum("n").alias("n")).collect()
+    placed = pack_into([k.w / k.groups for k in kinds], [k.groups for k in kinds], shards)
+    # of each size, the groups from one place up to another go to one shard
+    spans = []
+    for k, parts in zip(kinds, placed, strict=True):
+        ends = list(accumulate(n for _, n in parts))
+        spans += [(k.kind, end - n, end, shard) for (shard, n), end in zip(parts, ends, strict=True)]
+    spans = spark.createDataFrame(spans, "kind int, first long, end long, shard int")
+    counted = numbered(groups.rows.select("g", "kind"), "kind", F.col("g"), 1, sum(k.groups for k in kinds))
+    # there are no more spans than sizes and shards together
+    homes = counted.join(F.broadcast(spans), "kind").where("place >= first and place < end").select("g", "shard")
+    dealt = keyed.join(homes, "g").select("row", "o", "shard")
+    return numbered(dealt, "shard", F.col("o"), shards, sum(k.n for k in kinds)).select("row.*", "shard", F.col("place").alias("slot"))

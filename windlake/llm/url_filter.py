@@ -22,9 +22,6 @@ UNWANTED = "<unwanted>"
 LEAST_PAGES = 10
 #: How many times as often as the average a rule's pages are unwanted, at least.
 LEAST_LIFT = 1.2
-#: Tokens of a labelled URL that mining looks at: those whose pages differ most
-#: from the average. Combinations grow exponentially with this number.
-TELLING_TOKENS = 10
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -62,35 +59,47 @@ def fitting_rule(own_host: Column, own_path: Column, rules: Sequence[UrlRule]) -
     return F.coalesce(*fits) if fits else F.lit(None).cast("struct<place:string,verdict:string>")
 
 
-def mine_rules(labelled: DataFrame, support: float, confidence: float) -> DataFrame:
+class Mined(NamedTuple):
+    """``items`` has the item that each ``token`` belongs to. ``rules`` has the
+    items a rule ``needs``, the one it is ``filed`` under, and its ``confidence``."""
+
+    items: DataFrame
+    rules: DataFrame
+
+
+def mine_rules(labelled: DataFrame, support: float, confidence: float) -> Mined:
     """Token combinations that stand for unwanted pages.
 
-    ``labelled`` has ``url`` and ``unwanted`` (boolean). Returns ``filed`` (the
-    token to look a rule up by), ``needs`` (all its tokens) and ``confidence``.
-    ``support`` is the least share of labelled pages that hold the combination
-    and are unwanted. A rule that a shorter one makes superfluous is left out.
+    ``labelled`` has ``url`` and ``unwanted`` (boolean). ``support`` is the
+    least share of labelled pages that hold the combination and are unwanted.
+    A rule that a shorter one makes superfluous is left out.
+
+    Tokens that only occur together, as those of a site's template, are one
+    item: any of them says the same. So the combinations don't multiply with
+    the length of URLs, and none of a URL's tokens is passed over.
     """
     rows = stage(labelled.where("unwanted is not null").select(F.monotonically_increasing_id().alias("row"), tokens(F.col("url")).alias("tokens"), "unwanted"))
-    total, bad = rows.rows.agg(F.count("*"), F.count_if("unwanted")).first()
+    total = rows.rows.count()
     support = min(1.0, max(support, LEAST_PAGES / max(1, total)))
     single = rows.rows.select("row", "unwanted", F.explode("tokens").alias("token"))
-    telling = (
-        single.groupBy("token").agg(F.count("*").alias("n"), F.count_if("unwanted").alias("bad"))
-        .where(F.col("bad") >= support * total)
-        .select("token", F.abs(F.col("bad") / F.col("n") - bad / max(1, total)).alias("tells"))
+    # tokens of all pages tell nothing
+    seen = (
+        single.groupBy("token").agg(F.count("*").alias("n"), F.count_if("unwanted").alias("bad"), F.bit_xor(F.xxhash64("row")).alias("pages"))
+        .where((F.col("bad") >= support * total) & (F.col("n") < total))
     )
-    baskets = stage(
-        single.join(telling, "token").groupBy("row", "unwanted").agg(F.collect_list(F.struct("tells", "token")).alias("all"))
-        .select(F.slice(F.sort_array("all", asc=False)["token"], 1, TELLING_TOKENS).alias("items"), "unwanted")
-        .select(F.when(F.col("unwanted"), F.array_append("items", F.lit(UNWANTED))).otherwise(F.col("items")).alias("items"))
+    items = stage(
+        seen.groupBy("n", "pages").agg(F.min("token").alias("item"), F.collect_list("token").alias("tokens"))
+        .select("item", F.explode("tokens").alias("token"))
     )
+    held = single.join(items.rows, "token").groupBy("row", "unwanted").agg(F.collect_set("item").alias("items"))
+    baskets = stage(held.select(F.when(F.col("unwanted"), F.array_append("items", F.lit(UNWANTED))).otherwise(F.col("items")).alias("items")))
     if baskets.rows.isEmpty():
-        return labelled.sparkSession.createDataFrame([], "filed string, needs array<string>, confidence double")
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets.rows)
-    found = stage(
-        model.associationRules.where((F.col("consequent")[0] == UNWANTED) & (F.col("lift") >= LEAST_LIFT))
-        .select(F.array_sort("antecedent").alias("needs"), "confidence")
-    )
+        return Mined(items.rows, labelled.sparkSession.createDataFrame([], "filed string, needs array<string>, confidence double"))
+    # pages without an item count too
+    enough = min(1.0, support * total / baskets.rows.count())
+    usual = rows.rows.agg(F.avg(F.col("unwanted").cast("int"))).first()[0]
+    model = FPGrowth(itemsCol="items", minSupport=enough, minConfidence=max(confidence, LEAST_LIFT * usual)).fit(baskets.rows)
+    found = stage(model.associationRules.where(F.col("consequent")[0] == UNWANTED).select(F.array_sort("antecedent").alias("needs"), "confidence"))
     filed = found.rows.select(F.col("needs")[0].alias("filed"), "needs", "confidence")
     # a shorter rule fits wherever a longer one does
     shorter = found.rows.select(F.col("needs").alias("fewer"), F.explode("needs").alias("filed")).where(F.col("filed") == F.col("fewer")[0])
@@ -99,7 +108,7 @@ def mine_rules(labelled: DataFrame, support: float, confidence: float) -> DataFr
     rules = stage(filed.join(covered.distinct(), "needs", "left_anti").select("filed", "needs", "confidence"))
     for table in (rows, baskets, found):
         table.discard()
-    return rules.rows
+    return Mined(items.rows, rules.rows)
 
 
 def judge_urls(
@@ -115,8 +124,9 @@ def judge_urls(
     mined = mine_rules(labelled, support, confidence)
     judged = pages.withColumns({"host": host(F.col(url)), "path": path(F.col(url))}).withColumn("__fit", fitting_rule(F.col("host"), F.col("path"), rules))
     unsure = judged.where("__fit is null").select(F.col(url).alias("__url")).where("__url is not null").distinct()
+    own = unsure.withColumn("token", F.explode(tokens(F.col("__url")))).join(mined.items, "token").groupBy("__url").agg(F.collect_set("item").alias("own"))
     blocked = (
-        unsure.withColumn("own", tokens(F.col("__url"))).withColumn("filed", F.explode("own")).join(mined, "filed")
+        own.withColumn("filed", F.explode("own")).join(mined.rules, "filed")
         .where(F.size(F.array_except("needs", "own")) == 0).select("__url").distinct().withColumn("__hit", F.lit(True))
     )
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
