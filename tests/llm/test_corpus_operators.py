@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from windlake.llm import packing, sharding
 from windlake.llm.decontaminate import benchmark_leaks
-from windlake.llm.license_scan import LICENSES, STATEMENTS, scan_licenses, scan_text
+from windlake.llm.license_scan import LICENSES, SIGNATURES, STATEMENTS, scan_licenses, scan_text
 from windlake.llm.line_dedup import dedup_lines
 from windlake.llm.near_dedup import near_duplicates
 from windlake.llm.packing import pack_sequences
@@ -233,6 +233,35 @@ def test_each_way_of_stating_a_licence_stands_alone():
             assert [s.label for s in scan_text(text.encode(), {})[2]] == ["mit"], text
 
 
+NOTICES = {  # as they stand in published files
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2",
+    "The file is subject to the terms of the Mozilla Public License, v. 2.0": "mpl-2",
+    "modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License": "gpl-3",
+    "License: MIT": "mit", "License: Apache License, Version 2.0": "apache-2", "released under GPLv3": "gpl-3",
+    "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "cc-by-sa",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including": "mit",
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1.": "bsd-2-clause",
+    "SPDX-License-Identifier: MIT OR Apache-2.0": "apache-2,mit",
+    "SPDX-License-Identifier: (GPL-2.0-or-later OR BSD-2-Clause) AND MIT": "bsd-2-clause,gpl-2,mit",
+    "Licensed under either of Apache License, Version 2.0 or MIT license at your option": "apache-2,mit",
+    "see https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa",
+    "Published by MIT Press": "", "covered by MIT reporters": "", "the open society in general, to accept a new font": "",
+}
+
+
+@pytest.mark.parametrize("notice", NOTICES)
+def test_standard_notices(notice):
+    assert ",".join(sorted({s.label for s in scan_text(notice.encode(), {})[2]})) == NOTICES[notice]
+
+
+def test_every_signature_names_its_licence():
+    for label, keyword, pattern in SIGNATURES:
+        gap = pattern.replace(b"[1-4]", b"4").replace(b"(?: [^ ]+){20,150}?", b" word" * 30).replace(b"(?: [^ ]+){1,12}?", b" as published")
+        for text in spelled(gap):
+            assert keyword.decode() in text
+            assert [s.label for s in scan_text(text.encode(), {})[2]] == [label], text
+
+
 def test_keywords_occur_wherever_a_licence_rule_fits():
     for label, keywords, name, spdx in LICENSES:
         for text in spelled(name) + spelled(spdx):

@@ -1,10 +1,12 @@
 """Finding licence statements in whole texts with ordered signature rules.
 
 Texts are reduced to lower-case words, so rules need not care for punctuation
-or line breaks. Every licence has an everyday name and an identifier, and each
-of the ways to state a licence turns these into one rule. A rule only runs
-where its keyword occurs. Where detections overlap, one that lies inside a
-detection of the same or an earlier way of stating is dropped.
+or line breaks. The first rules know the wording of licences themselves: their
+permission texts, standard headers, deeds and addresses. Further ones come from
+the everyday name and the identifier of every licence, put into each of the ways
+to state one. A rule only runs where its keyword occurs. Where detections
+overlap, one that lies inside a detection of the same or an earlier order is
+dropped, so the text of a licence hides the shorter statements in it.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from windlake.llm.arrow import add_columns, texts_as_bytes
 LICENSES = (
     ("0bsd", b"bsd", b"zero clause bsd|bsd zero clause", b"0bsd"),
     ("afl-3", b"academic|afl", b"academic free license(?: v| version)? ?3(?: 0)?", b"afl 3 0"),
-    ("agpl-3", b"gpl|affero", b"(?:gnu )?affero general public license(?: v| version)? ?3|gnu agpl ?v?3", b"agpl 3 0(?: only| or later)?"),
+    ("agpl-3", b"gpl|affero", b"(?:gnu )?affero general public license(?: v| version)? ?3|(?:gnu )?agpl ?v?3(?: 0)?", b"agpl 3 0(?: only| or later)?"),
     ("apache-1.1", b"apache", b"apache (?:software )?license(?: version)? 1 1", b"apache 1 1"),
     ("apache-2", b"apache", b"apache (?:software )?license(?: v| version)? ?2(?: 0)?|apache 2(?: 0)?", b"apache 2 0"),
     ("artistic-2", b"artistic", b"artistic license(?: version)? 2(?: 0)?", b"artistic 2 0"),
@@ -50,12 +52,12 @@ LICENSES = (
     ("eupl", b"eupl|european", b"european union public licen[cs]e(?: v| version)?(?: 1 [012])?", b"eupl 1 [012]"),
     ("fdl", b"documentation|gfdl", b"gnu free documentation license(?: version)?(?: 1 [123])?", b"gfdl 1 [123](?: only| or later)?"),
     ("gpl", b"gpl|general", b"gnu general public license|gnu gpl", b"gpl"),
-    ("gpl-2", b"gpl|general", b"(?:gnu )?general public license(?: v| version)? ?2(?: 0)?|gnu gpl ?v?2", b"gpl 2 0(?: only| or later)?"),
-    ("gpl-3", b"gpl|general", b"(?:gnu )?general public license(?: v| version)? ?3(?: 0)?|gnu gpl ?v?3", b"gpl 3 0(?: only| or later)?"),
+    ("gpl-2", b"gpl|general", b"(?:gnu )?general public license(?: v| version)? ?2(?: 0)?|(?:gnu )?gpl ?v?2(?: 0)?", b"gpl 2 0(?: only| or later)?"),
+    ("gpl-3", b"gpl|general", b"(?:gnu )?general public license(?: v| version)? ?3(?: 0)?|(?:gnu )?gpl ?v?3(?: 0)?", b"gpl 3 0(?: only| or later)?"),
     ("isc", b"isc", b"isc", b"isc"),
     ("lgpl", b"lgpl|lesser", b"gnu lesser general public license|gnu lgpl", b"lgpl"),
-    ("lgpl-2.1", b"lgpl|lesser", b"(?:gnu )?lesser general public license(?: v| version)? ?2 1|gnu lgpl ?v?2 1", b"lgpl 2 1(?: only| or later)?"),
-    ("lgpl-3", b"lgpl|lesser", b"(?:gnu )?lesser general public license(?: v| version)? ?3(?: 0)?|gnu lgpl ?v?3", b"lgpl 3 0(?: only| or later)?"),
+    ("lgpl-2.1", b"lgpl|lesser", b"(?:gnu )?lesser general public license(?: v| version)? ?2 1|(?:gnu )?lgpl ?v?2 1", b"lgpl 2 1(?: only| or later)?"),
+    ("lgpl-3", b"lgpl|lesser", b"(?:gnu )?lesser general public license(?: v| version)? ?3(?: 0)?|(?:gnu )?lgpl ?v?3(?: 0)?", b"lgpl 3 0(?: only| or later)?"),
     ("lppl", b"latex|lppl", b"latex project public license(?: version)?(?: 1 3c?)?", b"lppl 1 3c?"),
     ("mit", b"mit", b"mit|mit x11|x11 mit", b"mit"),
     ("mit-0", b"mit", b"mit no attribution", b"mit 0"),
@@ -79,17 +81,75 @@ LICENSES = (
     ("zpl-2", b"zope|zpl", b"zope public license(?: version)?(?: 2 [01])?", b"zpl 2 [01]"),
 )
 
-_GRANTS = tuple(b"%s %s" % (a, b) for a in b"licensed released distributed published available provided shared covered".split() for b in (b"under", b"by"))
+#: Wording that belongs to one licence: label, keyword and pattern over words. Of
+#: texts that begin alike, the one that goes on longest comes first.
+SIGNATURES = (
+    ("mit-0", b"hereby granted", b"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so the software is provided"),
+    ("mit", b"hereby granted", b"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files(?: the software)? to deal in the software without restriction"),
+    ("x11", b"hereby granted", b"permission to use copy modify distribute and sell this software and its documentation for any purpose is hereby granted without fee"),
+    ("0bsd", b"hereby granted", b"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted the software is provided"),
+    ("isc", b"hereby granted", b"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice"),
+    ("postgresql", b"hereby granted", b"permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("bsl-1", b"hereby granted", b"permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("ofl-1.1", b"hereby granted", b"permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("ncsa", b"hereby granted", b"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal with the software without restriction"),
+    ("bsd-4-clause", b"binary forms", b"redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met(?: [^ ]+){20,150}? all advertising materials mentioning features"),
+    ("bsd-3-clause", b"binary forms", b"redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met(?: [^ ]+){20,150}? neither the names? of"),
+    ("bsd-2-clause", b"binary forms", b"redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("zlib", b"warranty", b"this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("unlicense", b"unencumbered", b"this is free and unencumbered software released into the public domain"),
+    ("wtfpl", b"what the fuck", b"do what the fuck you want to(?: public license)?"),
+    ("apache-2", b"apache", b"licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license"),
+    ("apache-2", b"apache", b"apache license version 2 0 january 2004"),
+    ("agpl-3", b"affero", b"under the terms of the gnu affero general public license(?: [^ ]+){1,12}? version 3"),
+    ("lgpl-2.1", b"lesser", b"under the terms of the gnu lesser general public license(?: [^ ]+){1,12}? version 2 1"),
+    ("lgpl-3", b"lesser", b"under the terms of the gnu lesser general public license(?: [^ ]+){1,12}? version 3"),
+    ("lgpl-2", b"library general", b"under the terms of the gnu library general public license(?: [^ ]+){1,12}? version 2"),
+    ("gpl-2", b"general public", b"under the terms of the gnu general public license(?: [^ ]+){1,12}? version 2"),
+    ("gpl-3", b"general public", b"under the terms of the gnu general public license(?: [^ ]+){1,12}? version 3"),
+    ("fdl", b"documentation", b"permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license"),
+    ("mpl-2", b"mozilla", b"this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("mpl-1.1", b"mozilla", b"the contents of this file are subject to the mozilla public license version 1 1"),
+    ("epl-2", b"eclipse", b"made available under the terms of the eclipse public license(?: v| version)? ?2 0"),
+    ("epl-1", b"eclipse", b"made available under the terms of the eclipse public license(?: v| version)? ?1 0"),
+    ("cddl", b"distribution", b"the contents of this file are subject to the terms of the common development and distribution license"),
+    ("ofl-1.1", b"font", b"this font software is licensed under the sil open font license"),
+    ("artistic-2", b"artistic", b"under the terms of the artistic license(?: version)? 2 0"),
+    ("perl", b"perl", b"under the same terms as perl itself"),
+    ("cc0", b"neighboring", b"waived all copyright and related or neighboring rights"),
+    ("public-domain", b"public domain", b"(?:released|placed|dedicated) (?:in|into|to) the public domain"),
+    ("cc0", b"publicdomain", b"creativecommons org publicdomain zero 1 0"),
+    ("cc-by", b"creativecommons", b"creativecommons org licenses by [1-4] [05]"),
+    ("cc-by-nc", b"creativecommons", b"creativecommons org licenses by nc [1-4] [05]"),
+    ("cc-by-nc-nd", b"creativecommons", b"creativecommons org licenses by nc nd [1-4] [05]"),
+    ("cc-by-nc-sa", b"creativecommons", b"creativecommons org licenses by nc sa [1-4] [05]"),
+    ("cc-by-nd", b"creativecommons", b"creativecommons org licenses by nd [1-4] [05]"),
+    ("cc-by-sa", b"creativecommons", b"creativecommons org licenses by sa [1-4] [05]"),
+    ("apache-2", b"apache org", b"apache org licenses license 2 0"),
+    ("mit", b"opensource org", b"opensource org licenses? mit"),
+    ("bsd-2-clause", b"opensource org", b"opensource org licenses? bsd 2 clause"),
+    ("bsd-3-clause", b"opensource org", b"opensource org licenses? bsd 3 clause"),
+    ("gpl-3", b"gnu org", b"gnu org licenses gpl 3 0"),
+    ("lgpl-3", b"gnu org", b"gnu org licenses lgpl 3 0"),
+    ("agpl-3", b"gnu org", b"gnu org licenses agpl 3 0"),
+    ("mpl-2", b"mozilla org", b"mozilla org(?: en us)? mpl 2 0"),
+    ("epl-2", b"eclipse org", b"eclipse org legal epl 2 0"),
+    ("unlicense", b"unlicense org", b"unlicense org"),
+    ("odbl", b"opendatacommons", b"opendatacommons org licenses odbl"),
+)
+
 #: Ways to state a licence, strongest first: confidence and pattern.
 STATEMENTS = (
     (1.0, b"spdx license identifier (?:%(id)s)"),
-    (0.95, b"(?:" + b"|".join(_GRANTS) + b") (?:the )?(?:terms of )?(?:the )?(?:%(name)s)(?: licen[cs]e)?"),
-    (0.8, b"(?:subject to|governed by|under|see|accept) (?:the )?(?:terms of )?(?:the )?(?:%(name)s) licen[cs]e"),
+    (0.95, b"(?:licensed|released|distributed|published|available|provided|shared|covered) (?:under|by the terms of) (?:either of )?(?:the |a |an )?(?:terms of )?(?:the |a |an )?(?:%(name)s)(?: licen[cs]e)?"),
+    (0.8, b"(?:subject to|governed by|covered by|licensed by|under|see|accept) (?:the )?(?:terms of )?(?:the |a |an )?(?:%(name)s) licen[cs]e"),
+    (0.8, b"licen[cs]e (?:the )?(?:%(name)s|%(id)s)"),
     (0.6, b"(?:%(name)s) licen[cs]e"),
 )
+#: A way that only counts where the name itself speaks of a licence.
+FORMAL = (0.8, b"(?:subject to|governed by|covered by|licensed by|under|see|accept) (?:the )?(?:terms of )?(?:the )?(?:%(name)s)")
+_EXPRESSION = re.compile(b"(?<= )(?:spdx license identifier|licen[cs]ed? (?:under )?)(?: ?(?:%s)(?: (?:or|and))?)+(?= )" % b"|".join(sorted((x[3] for x in LICENSES), key=len, reverse=True)))
 
-#: Each way of stating a licence requires one of these.
-_GATE = (b"license", b"licence", *_GRANTS)
 _WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)
 )
@@ -105,21 +165,43 @@ class Found(NamedTuple):
 
 
 class Rule(NamedTuple):
+    """``says`` is what a match has to contain to count."""
+
     order: int
     label: str
     keywords: tuple[bytes, ...]
     pattern: re.Pattern
     score: float
+    says: bytes = b""
+
+
+def _words(pattern: bytes) -> re.Pattern:
+    return re.compile(rb"(?<= )(?:%s)(?= )" % pattern)
 
 
 @lru_cache(maxsize=1)
 def signature_rules() -> tuple[Rule, ...]:
-    """One rule for each way of stating each licence, in order of priority."""
-    return tuple(
-        Rule(order, label, tuple(keywords.split(b"|")), re.compile(rb"(?<= )(?:%s)(?= )" % (way % {b"name": name, b"id": spdx})), score)
-        for order, (score, way) in enumerate(STATEMENTS)
+    """All rules in order of priority: the wording of licences, then each way
+    of stating each of them."""
+    known = [Rule(i, label, (keyword,), _words(pattern), 1.0) for i, (label, keyword, pattern) in enumerate(SIGNATURES)]
+    ways = [(*way, b"") for way in STATEMENTS]
+    ways.insert(2, (*FORMAL, b" licen"))
+    return (*known, *(
+        Rule(len(known) + i, label, tuple(keywords.split(b"|")), _words(way % {b"name": name, b"id": spdx}), score, says)
+        for i, (score, way, says) in enumerate(ways)
         for label, keywords, name, spdx in LICENSES
-    )
+    ))
+
+
+@lru_cache(maxsize=1)
+def _keywords() -> frozenset[bytes]:
+    return frozenset(k for rule in signature_rules() for k in rule.keywords)
+
+
+@lru_cache(maxsize=1)
+def identifiers() -> tuple[tuple[str, re.Pattern], ...]:
+    """The identifier of each licence, as part of an expression of several."""
+    return tuple((label, _words(spdx)) for label, _, _, spdx in LICENSES)
 
 
 def resolve(found: Iterable[tuple[int, Found]]) -> list[Found]:
@@ -145,16 +227,14 @@ def scan_text(text: bytes, phrases: Mapping[bytes, str]) -> tuple[int, list[Foun
     if not words:
         return 0, [], []
     line = b" %s " % b" ".join(words)
-    if not any(x in line for x in (*_GATE, *phrases)):
-        return len(words), [], []
-
     last = [0, 0]  # spaces counted so far, and up to where
 
-    def spans(pattern: re.Pattern) -> Iterable[tuple[int, int]]:
+    def spans(pattern: re.Pattern, says: bytes = b"", start: int = 0, end: int | None = None) -> Iterable[tuple[int, int]]:
         last[:] = 0, 0
-        for m in pattern.finditer(line):
-            last[:] = last[0] + line.count(b" ", last[1], m.start()), m.start()
-            yield last[0] - 1, last[0] + m[0].count(b" ")
+        for m in pattern.finditer(line, start, len(line) if end is None else end):
+            if says in m[0]:
+                last[:] = last[0] + line.count(b" ", last[1], m.start()), m.start()
+                yield last[0] - 1, last[0] + m[0].count(b" ")
 
     exact = [
         Found(start, end, label, 1.0)
@@ -162,12 +242,22 @@ def scan_text(text: bytes, phrases: Mapping[bytes, str]) -> tuple[int, list[Foun
         if phrase in line
         for start, end in spans(re.compile(b"(?<= )%s(?= )" % re.escape(phrase)))
     ]
+    rules = signature_rules()
+    present = {k for k in _keywords() if k in line}
     found = [
         (rule.order, Found(start, end, rule.label, rule.score))
-        for rule in signature_rules()
-        if any(k in line for k in rule.keywords)
-        for start, end in spans(rule.pattern)
+        for rule in rules
+        if not present.isdisjoint(rule.keywords)
+        for start, end in spans(rule.pattern, rule.says)
     ]
+    if found:
+        found += (
+            (len(SIGNATURES), Found(start, end, label, 1.0))
+            for several in _EXPRESSION.finditer(line)
+            if b" or " in several[0] or b" and " in several[0]
+            for label, pattern in identifiers()
+            for start, end in spans(pattern, b"", several.start(), several.end() + 1)
+        )
     return len(words), sorted(exact), resolve(found)
 
 
