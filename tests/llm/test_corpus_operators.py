@@ -19,10 +19,11 @@ from windlake.llm.license_scan import LICENSES, SIGNATURES, STATEMENTS, scan_lic
 from windlake.llm.line_dedup import dedup_lines
 from windlake.llm.near_dedup import near_duplicates
 from windlake.llm.packing import pack_sequences
-from windlake.llm.passage_dedup import passages, repeated_passages
+from windlake.llm.passage_dedup import SPARE_WORDS, anchored, repeated_passages
 from windlake.llm.quality_rules import filter_quality, judge_quality
 from windlake.llm.token_counts import PairMerger, count_tokens
 from windlake.llm.url_filter import UrlRule, judge_urls
+from windlake.llm.words import words_by_text
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 SCHEMA = "doc_id long, text string, n_words string, shard string, kept string, n_tokens string"
@@ -139,7 +140,8 @@ def test_any_run_of_fifty_words_holds_the_same_passage_everywhere():
         held = []
         for other in (1000 + seed, 2000 + seed):
             around = [prose(other + k, 60).replace(".", "").replace("\n", "") for k in (0, 5000)]
-            _, start, end, words, _ = passages([b"another text", " ".join([around[0], *run, around[1]]).encode()], 20)
+            words, bounds = words_by_text([b"another text", " ".join([around[0], *run, around[1]]).encode()])
+            start, end = anchored(words, bounds, 20, SPARE_WORDS)
             held.append({words[a:b].tobytes() for a, b in zip(start, end, strict=True)})
         assert held[0] & held[1], seed
 

@@ -3,9 +3,12 @@
 Passages begin where the hash of a word shingle is the least of its
 surroundings. The words alone decide that, so a run that documents share has
 the same passages in each of them, whatever its punctuation and wherever it
-stands. Equal passages are one node. MinHash bands tuned for high recall bring
-similar nodes together, the exact Jaccard similarity of their word shingles
-decides on links, and each connected component keeps its passage in one document.
+stands. There are short ones, which find shared runs word for word, and
+paragraphs, long enough to stay similar when some words are changed.
+
+Equal passages are one node. MinHash bands tuned for high recall bring similar
+paragraphs together, the exact Jaccard similarity of their word shingles decides
+on links, and each connected component keeps its passage in one document.
 """
 
 from __future__ import annotations
@@ -23,10 +26,11 @@ from windlake.llm.words import grouped, hash_runs, hash_words, mix, words_by_tex
 from windlake.sources.staging import stage
 
 SHINGLE_WORDS = 5
-#: Two passages of similarity s meet with probability 1 - (1 - s**2)**8: 99.9 % at 0.75.
+#: A paragraph has so many times the words of a short passage.
+PARAGRAPH = 4
+#: Two paragraphs of similarity s meet with probability 1 - (1 - s**2)**8: 99.9 % at 0.75.
 BANDS, ROWS_PER_BAND = 8, 2
-#: Any run that is so many words longer than a passage holds a whole one. Shorter
-#: texts are one passage.
+#: Any run that is so many words longer than a short passage holds a whole one.
 SPARE_WORDS = 30
 
 
@@ -41,56 +45,62 @@ def least_ahead(values: np.ndarray, width: int) -> np.ndarray:
     return at
 
 
-def passages(texts: list[bytes], least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Passages of at least ``least`` words in several texts.
+def anchored(words: np.ndarray, bounds: np.ndarray, length: int, spare: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and end words of the passages of ``length`` words in several texts.
 
-    Returns the text each belongs to, its first word there, its end word, and
-    the hashes of all words with the first word of each text.
+    Any run that is ``spare`` words longer holds a whole one, and the same one
+    in every text.
     """
-    words, bounds = words_by_text(texts)
+    run = np.arange(max(0, len(words) - length - spare + 1))
+    run = run[run + length + spare <= bounds[np.searchsorted(bounds, run, "right")]]
+    opens = np.unique(least_ahead(hash_runs(words, SHINGLE_WORDS), spare + 1)[run]) if len(run) else run
+    return opens, opens + length
+
+
+def paragraphs(words: np.ndarray, bounds: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and end words of long passages; a text too short for these is one."""
+    length = PARAGRAPH * least
     sizes = np.diff(bounds)
-    # one window for each run that is long enough to hold a passage wherever it begins
-    run = np.arange(max(0, len(words) - least - SPARE_WORDS + 1))
-    ends = bounds[np.searchsorted(bounds, run, "right")]
-    run = run[run + least + SPARE_WORDS <= ends]
-    opens = np.unique(least_ahead(hash_runs(words, SHINGLE_WORDS), SPARE_WORDS + 1)[run]) if len(run) else run
-    short = np.flatnonzero((sizes >= least) & (sizes < least + SPARE_WORDS))
-    text = np.concatenate((np.searchsorted(bounds, opens, "right") - 1, short))
-    until = np.concatenate((opens + least, bounds[short + 1]))
-    return text, np.concatenate((opens, bounds[short])), until, words, bounds
+    whole = np.flatnonzero((sizes >= least) & (sizes < 2 * length))
+    opens, until = anchored(words, bounds, length, length)
+    return np.concatenate((opens, bounds[whole])), np.concatenate((until, bounds[whole + 1]))
 
 
 def _passage_rows(docs: DataFrame, least: int) -> DataFrame:
-    """One row for each passage: where it is, its digest and its band hashes."""
+    """One row for each passage: where it is, its digest and, for paragraphs,
+    band hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column("text")
             for first, texts in grouped(column[i].as_py() for i in range(len(column))):
-                text, opens, until, words, bounds = passages(texts, least)
-                if not len(text):
+                words, bounds = words_by_text(texts)
+                short, long = anchored(words, bounds, least, SPARE_WORDS), paragraphs(words, bounds, least)
+                opens, until = (np.concatenate(x) for x in zip(short, long, strict=True))
+                if not len(opens):
                     continue
+                text = np.searchsorted(bounds, opens, "right") - 1
                 runs = np.append(hash_runs(words, SHINGLE_WORDS), np.uint64(0))
                 spans = np.stack([opens, until - SHINGLE_WORDS + 1], 1).ravel()
                 digest = np.add.reduceat(mix(runs), spans)[::2]
-                bands = []
-                for band in range(BANDS):
-                    total = np.full(len(opens), band, np.uint64)
+                bands, none = np.zeros((len(long[0]), BANDS), np.uint64), len(short[0])
+                for band in range(BANDS if len(long[0]) else 0):
+                    total = np.full(len(long[0]), band, np.uint64)
                     for row in range(ROWS_PER_BAND):
                         seed = np.uint64((band * ROWS_PER_BAND + row + 1) * 0x9E3779B97F4A7C15 % 2**64)
-                        total = mix(total * np.uint64(31) + np.minimum.reduceat(mix(runs ^ seed), spans)[::2])
-                    bands.append(total.view(np.int64))
+                        total = mix(total * np.uint64(31) + np.minimum.reduceat(mix(runs ^ seed), spans[2 * none :])[::2])
+                    bands[:, band] = total
+                ends = np.concatenate((np.zeros(none), np.arange(len(long[0]) + 1) * BANDS)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("id").take(pa.array(first + text)), pa.array((opens - bounds[text]).astype(np.int32)),
                         pa.array((until - bounds[text]).astype(np.int32)), pa.array(digest.view(np.int64)),
-                        *(pa.array(b) for b in bands),
+                        pa.ListArray.from_arrays(pa.array(ends), pa.array(bands.ravel().view(np.int64))),
                     ],
-                    ["id", "start", "end", "node", *(f"b{i}" for i in range(BANDS))],
+                    ["id", "start", "end", "node", "bands"],
                 )
 
-    columns = ", ".join(f"b{i} long" for i in range(BANDS))
-    return docs.mapInArrow(run, f"id long, start int, end int, node long, {columns}")
+    return docs.mapInArrow(run, "id long, start int, end int, node long, bands array<long>")
 
 
 def repeated_passages(
@@ -98,25 +108,31 @@ def repeated_passages(
 ) -> DataFrame:
     """Documents that share passages of ``least`` or more words with others.
 
-    Passages are linked if the Jaccard similarity of their 5-word shingles is
-    ``percent`` or more. Returns a row for each document that holds such a
-    passage: its ``key`` (a whole number) and ``passages``, a list of first
-    word, end word and ``keeper``, the smallest key among the documents of the
-    passage's component. All others than the keeper can drop the passage.
-    Passages repeated only within one document, texts without words and rows
-    without a key yield nothing.
+    Documents with ``least`` + 30 words in common are always found. Longer
+    passages with changed words are linked if the Jaccard similarity of their
+    5-word shingles is ``percent`` or more. Returns a row for each document
+    that holds such a passage: its ``key`` (a whole number) and ``passages``, a
+    list of first word, end word and ``keeper``, the smallest key among the
+    documents of the passage's component; passages may overlap. All others than
+    the keeper can drop the passage. Passages repeated only within one
+    document, null texts, texts of fewer words and rows without a key yield
+    nothing. Rows that share a key count as one document, and where a passage
+    of theirs stands at different places, all of these are listed.
     """
     rows = texts_as_bytes(docs, F.col(key).cast("long").alias("id"), text=text).withColumnRenamed(text, "text").where("id is not null")
     found = stage(_passage_rows(rows, least))
-    bands = [f"b{i}" for i in range(BANDS)]
-    # copies share a node already, and overlapping passages of one document are no repeats
-    members = found.rows.select("id", "node", F.explode(F.array(*bands)).alias("bucket"))
+    # copies are one node already
+    paragraphs = stage(
+        found.rows.where(F.size("bands") > 0).groupBy("node").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.first("bands").alias("bands"))
+    )
+    members = paragraphs.rows.select("first", "last", "node", F.explode("bands").alias("bucket"))
+    # overlapping paragraphs of one document are no repeats
     mixed = (
-        members.groupBy("bucket")
-        .agg(*(f(c).alias(f"{f.__name__}_{c}") for c in ("id", "node") for f in (F.min, F.max)))
-        .where("min_id < max_id and min_node < max_node").select("bucket")
+        members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"))
+        .where("n > 1 and first < last").select("bucket")
     )
-    members = stage(members.join(mixed, "bucket").select("node", "bucket").distinct())
+    members = stage(members.join(mixed, "bucket").select("node", "bucket"))
+    paragraphs.discard()
 
     def payloads(nodes: DataFrame) -> DataFrame:
         spots = found.rows.join(nodes, "node").groupBy("node").agg(F.min(F.struct("id", "start", "end")).alias("at"))
