@@ -163,6 +163,8 @@ def test_benchmark_leaks_are_found_edited_and_whole(spark, docs, texts, nothing)
     found = {(r.doc_id, r.item_id): r.score for r in benchmark_leaks(docs, items).collect()}
     assert {(1, 1), (2, 1), (3, 1), (4, 1), (20, 2)} == set(found)
     assert found[1, 1] == 1.0 and 0.5 <= found[20, 2] < 1
+    again = benchmark_leaks(docs.union(docs), items.union(items)).collect()
+    assert {(r.doc_id, r.item_id): r.score for r in again} == found and len(again) == len(found)
     assert benchmark_leaks(nothing, items).count() == 0 == benchmark_leaks(docs, items.limit(0)).count()
 
 
@@ -322,6 +324,27 @@ def test_crossover_keeps_every_piece_once():
     assert all(sum(sizes[i] for i in held) <= 100 for held in child)
 
 
+def test_crossover_saves_a_sequence():
+    # triples that fill a sequence each: best fit alone takes sizes apart that belong together
+    draw = random.Random(9)
+    sizes = []
+    for _ in range(12):
+        a = draw.randint(300, 500)
+        b = draw.randint(250, 700 - a if 700 - a > 250 else 251)
+        sizes += [a, b, 1000 - a - b]
+    assert len(packing.best_fit(sizes, sorted(range(36), key=lambda i: -sizes[i]), [], 1000)) == 14
+    assert len(packing.evolve(sizes, [], 1000, 9)) == 13
+
+
+def test_other_tokenizers_are_refused(tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        changed = file.read().replace('"use_regex": true', '"use_regex": false').replace('"use_regex":true', '"use_regex":false')
+    (tmp_path / "other.json").write_text(changed, encoding="utf-8")
+    with pytest.raises(ValueError, match="splits texts"):
+        packing.IdEncoder(str(tmp_path / "other.json"))
+
+
 def test_shards_weigh_the_same_and_keep_equal_texts_together(spark, docs, nothing):
     draw = random.Random(2)
     rows = [(i, draw.choice(["", "ab", None]) if i % 9 == 0 else "x" * draw.randint(0, 300), "old") for i in range(3000)]
@@ -409,6 +432,18 @@ def test_rules_are_mined_from_long_urls(spark):
     assert {r.page_id: r.verdict for r in out} == {0: "block", 1: "allow", 2: "allow", 3: "allow"}
 
 
+def test_pipeline_stages_take_odd_rows_and_no_rows(spark, docs, sf_small):
+    import corpus_pipeline
+
+    rows = docs.union(docs.where("doc_id < 4")).selectExpr("doc_id", "text", "shard AS lang", "kept AS source", "CAST(length(text) AS LONG) AS n_chars")
+    for table in (rows, rows.limit(0)):
+        for name, step in corpus_pipeline.STAGES:
+            # each stage also takes the rows that an earlier one would have removed
+            out = step(spark, table, sf_small)
+            assert (out.count() > 0) == (table is rows), name
+            assert name == "sequence packing" or out.columns == rows.columns
+
+
 def test_pipeline_stages_keep_the_documents_columns(spark, sf_small):
     import corpus_pipeline
 

@@ -194,8 +194,10 @@ def benchmark_leaks(
     Returns ``key`` and ``item_key`` (whole numbers), the ``score`` of the best
     alignment as a share of a verbatim copy's (``least`` or more) and
     ``end_word``, the document's word where it ends. Whatever is worth fewer than
-    three words in a row can't be told from chance, so shorter items are skipped;
-    documents without a key are reported with a null.
+    three words in a row can't be told from chance, so shorter items are skipped.
+    There is one row for each document key and item key, however often either
+    is repeated; documents without a key share a null. Null and empty texts hold
+    no copy, and very long ones are searched whole.
     """
     spark = docs.sparkSession
     rows = texts_as_bytes(docs, F.col(key).cast("long").alias("id"), text=text).withColumnRenamed(text, "text")
@@ -217,4 +219,5 @@ def benchmark_leaks(
         found = leaks if found is None else found.union(leaks)
     if found is None:
         found = spark.createDataFrame([], "id long, item_id long, score double, end_word long")
-    return found.select(F.col("id").alias(key), F.col("item_id").alias(item_key), "score", "end_word")
+    best = found.groupBy("id", "item_id").agg(F.max(F.struct("score", (-F.col("end_word")).alias("before"))).alias("best"))
+    return best.select(F.col("id").alias(key), F.col("item_id").alias(item_key), "best.score", (-F.col("best.before")).alias("end_word"))

@@ -127,7 +127,8 @@ def dedup_lines(
     ``n_lines`` (before dropping) and ``n_dropped``, which replace columns of
     the same name. A null text stays null and counts as one empty line. Rows
     without a key count as documents below all others; rows that repeat a key
-    count as documents each and keep or lose a line together.
+    count as documents each and keep or lose a line together. Very long texts are
+    split whole.
     """
     spark = docs.sparkSession
     lowest = F.lit(-(2**63)).cast("long")

@@ -11,6 +11,7 @@ before they go on.
 
 from __future__ import annotations
 
+import json
 import os
 import random
 import zlib
@@ -36,6 +37,10 @@ ISLANDS, EPOCHS, POPULATION, CHILDREN = 2, 2, 4, 12
 SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 
+#: What a tokenizer file says if it splits texts like that.
+SPLITTER = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+
+
 def _byte_characters() -> dict[str, int]:
     """The character that stands for each byte in a byte-level vocabulary:
     itself if it is visible, else the next one from 256 on."""
@@ -55,6 +60,9 @@ class IdEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         self.tokenizer = Tokenizer.from_file(path)
+        parts = json.loads(self.tokenizer.to_str())
+        if parts["normalizer"] or {**(parts["pre_tokenizer"] or {}), "trim_offsets": True} != SPLITTER:
+            raise ValueError(f"{path} splits texts in another way than this encoder")
         special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         byte = _byte_characters()
         ranks = {bytes(byte[c] for c in token): i for token, i in self.tokenizer.get_vocab(False).items() if token not in special}
@@ -173,7 +181,7 @@ def pack_sequences(
     token of id 0. Returns a row for each piece: the document's ``key``,
     ``piece``, ``start`` and ``length`` in the document, ``ids_crc32`` of its
     ids, ``sequence_id``, and its ``offset`` in that sequence. A null or empty
-    text is an end token only. Rows with equal or null keys are packed each.
+    text is an end token only, and very long ones are cut. Rows with equal or null keys are packed each.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
