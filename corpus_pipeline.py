@@ -19,12 +19,15 @@ from windlake.sources.tables import read_source
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that no quality rule rejects."""
+    """Documents that no quality rule rejects; null and empty texts are rejected."""
     return filter_quality(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines that another document keeps for them."""
+    """All documents, without the lines that another document keeps for them.
+
+    Null texts stay null.
+    """
     return dedup_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
@@ -38,13 +41,19 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no copy of an item of ``<sf_dir>/benchmark.parquet``."""
+    """Documents that hold no copy of an item of ``<sf_dir>/benchmark.parquet``.
+
+    Documents without an id can't be told apart and stay, as do null texts.
+    """
     leaks = benchmark_leaks(docs, read_source(spark, sf_dir, "benchmark")).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of each document in the training sequences."""
+    """The place of each document in the training sequences.
+
+    A null text is packed as its end token.
+    """
     return pack_sequences(docs)
 
 
@@ -58,8 +67,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``<sf_dir>/documents.parquet``."""
-    docs = read_source(spark, sf_dir, "documents")
+    """Apply all stages to ``<sf_dir>/documents.parquet``.
+
+    Only the texts that are packed at last stay under the shared folder.
+    """
+    docs, before = read_source(spark, sf_dir, "documents"), None
     for _, step in STAGES[:-1]:
-        docs = stage(step(spark, docs, sf_dir)).rows
+        kept = stage(step(spark, docs, sf_dir))
+        if before is not None:
+            before.discard()
+        docs, before = kept.rows, kept
     return STAGES[-1][1](spark, docs, sf_dir)
