@@ -4,12 +4,17 @@ and folders already in use."""
 from __future__ import annotations
 
 import datetime as dt
+import os
+import tempfile
+import time
+from pathlib import Path
 
 import pytest
 
 from windlake.functions.telemetry import parse_telemetry
 from windlake.jobs import streams, telemetry
-from windlake.sources.landing import copy_to_landing
+from windlake.sources.jdbc import existence_query, quote_name
+from windlake.sources.landing import copy_to_landing, landing_schema
 from windlake.sources.tables import register_external_table, upsert_by_key
 from windlake.operators.merge import touched_partitions
 
@@ -76,3 +81,23 @@ def test_upserts_read_only_the_partitions_they_touch(spark, tmp_path):
     assert "PartitionFilters: [(" in plan and "2024-03-02" in plan
     merged = {(r.date and r.date.day, r.k): r.v for r in upsert_by_key(spark, changes, path, ["date", "k"]).collect()}
     assert merged == {(1, 1): 1, (2, 1): 7, (None, 1): 8}
+
+
+def test_only_new_landing_files_are_opened_for_their_columns(spark, tmp_root):
+    folder = Path(tempfile.mkdtemp(prefix="landing-", dir=tmp_root))
+    landing, saved = f"{folder}/in", f"{folder}/schema"
+    spark.createDataFrame([(1, "x")], "a int, b string").write.parquet(landing)
+    assert landing_schema(spark, landing, saved).fieldNames() == ["a", "b"]
+    hours_ago = time.time() - 3 * 3600
+    for old in Path(landing).glob("*.parquet"):
+        old.write_bytes(b"no longer readable")
+        (old.parent / f".{old.name}.crc").unlink(missing_ok=True)
+        os.utime(old, (hours_ago, hours_ago))
+    assert landing_schema(spark, landing, saved).fieldNames() == ["a", "b"]
+    spark.createDataFrame([(1, 2.0)], "a int, c double").write.mode("append").parquet(landing)
+    assert landing_schema(spark, landing, saved).fieldNames() == ["a", "b", "c"]
+
+
+def test_names_are_quoted_in_database_queries():
+    assert quote_name("my schema", "odd]name") == "[my schema].[odd]]name]" and quote_name("", "t") == "[t]"
+    assert existence_query("dbo", "it's").endswith("WHERE TABLE_NAME = 'it''s' AND TABLE_SCHEMA = 'dbo'")

@@ -150,6 +150,19 @@ def test_two_stations_and_device_overlap(spark):
     ).count() == 0
 
 
+def test_gold_check_diff_names_planted_differences(spark):
+    row = (D(2024, 1, 1), T(2024, 1, 1, 10), "T1", 1.0, 2.0, 3.0, 4.0, 5.0, "W", 0, 6.0)
+    other = (*row[:2], "T2", *row[3:])
+    null = (*row[:2], "T3", None, *row[4:8], None, *row[9:])
+    third = (*row[:3], 1 / 3, *row[4:])
+    close = (*row[:3], 1 / 3 + 1e-13, *row[4:])
+    schema = "date date, window timestamp, deviceId string, rpm double, angle double, temperature double, humidity double, windspeed double, winddirection string, maintenance int, power double"
+    gold = spark.createDataFrame([row, row, row, other, null, third], schema)
+    check = spark.createDataFrame([row, null, null, null, close], schema)
+    found = {(r.side, r.deviceId, r.rpm, r.copies) for r in G.gold_check_diff(gold, check).collect()}
+    assert found == {("gold_only", "T1", 1.0, 2), ("gold_only", "T2", 1.0, 1), ("check_only", "T3", None, 2)}
+
+
 def loss_inputs(spark, extra_power=(), extra_maint=()):
     power = [
         ("WindTurbine-1", D(2024, 1, 1), T(2024, 1, 1, 10), 10.0),

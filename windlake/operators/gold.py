@@ -9,6 +9,7 @@ to broadcast only when its measured size is under the broadcast threshold.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,26 +116,18 @@ def gold_check_diff(gold: DataFrame, check: DataFrame, digits: int = 9) -> DataF
 
     Both sides are compared as bags over every column but ``last_update_at``,
     nulls equal to nulls and doubles rounded to ``digits`` significant digits.
-    One signed count per distinct row in a single aggregation, so the
-    comparison is one shuffle and pre-aggregates map-side. ``side`` says which
-    table holds the row more often and ``copies`` by how many.
+    Each row counts once for its side and against the other. Equal rows cancel
+    out before anything is rounded, so only what is left takes that work.
+    ``side`` says which table holds the row more often and ``copies`` by how many.
     """
     doubles = {"rpm", "angle", "temperature", "humidity", "windspeed", "power"}
+    rounded = [_round_significant(F.col(c), digits).alias(c) if c in doubles else F.col(c) for c in GOLD_COLUMNS]
 
-    def norm(df, sign):
-        cols = [
-            _round_significant(F.col(c), digits).alias(c) if c in doubles else F.col(c)
-            for c in GOLD_COLUMNS
-        ]
-        return df.select(*cols, F.lit(sign).alias("_sign"))
-
-    counted = (
-        norm(gold, 1)
-        .unionByName(norm(check, -1))
-        .groupBy(*GOLD_COLUMNS)
-        .agg(F.sum("_sign").cast("bigint").alias("_net"))
-        .where(F.col("_net") != 0)
-    )
+    def net(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*GOLD_COLUMNS).agg(F.sum("_net").cast("bigint").alias("_net")).where(F.col("_net") != 0)
+
+    both = (df.select(*GOLD_COLUMNS, F.lit(sign).alias("_net")) for df, sign in ((gold, 1), (check, -1)))
+    counted = net(net(reduce(DataFrame.unionByName, both)).select(*rounded, "_net"))
     side = F.when(F.col("_net") > 0, "gold_only").otherwise("check_only")
     return counted.select(
         side.alias("side"), *GOLD_COLUMNS, F.abs("_net").cast("bigint").alias("copies")

@@ -75,8 +75,9 @@ def base_tables(columns: DataFrame) -> list[tuple[str, str]]:
 
 
 def quote_name(schema: str, table: str) -> str:
-    """Schema-qualified, bracket-quoted name for the SQL Server dialect."""
-    return "[" + schema.replace("]", "]]") + "].[" + table.replace("]", "]]") + "]"
+    """Bracket-quoted name for the SQL Server dialect, qualified unless
+    ``schema`` is empty."""
+    return ".".join("[" + part.replace("]", "]]") + "]" for part in (schema, table) if part)
 
 
 def table_scan(
@@ -157,6 +158,16 @@ def guarded_append(
     return True
 
 
+def existence_query(schema: str, table: str) -> str:
+    """Counts the tables of that name, in any schema if ``schema`` is empty."""
+
+    def text(value: str) -> str:
+        return "'" + value.replace("'", "''") + "'"
+
+    named = f"SELECT COUNT(*) AS n FROM INFORMATION_SCHEMA.TABLES WHERE TABLE_NAME = {text(table)}"
+    return named + (f" AND TABLE_SCHEMA = {text(schema)}" if schema else "")
+
+
 def guarded_load(
     df: DataFrame,
     url: str,
@@ -176,24 +187,16 @@ def guarded_load(
     spark = df.sparkSession
     props = dict(properties or {})
     schema_name, _, table_name = table.rpartition(".")
+    quoted = quote_name(schema_name, table_name)
 
     def held_rows():
-        exists = (
-            _reader(spark, url, props)
-            .option(
-                "query",
-                "SELECT COUNT(*) AS n FROM INFORMATION_SCHEMA.TABLES "
-                f"WHERE TABLE_NAME = '{table_name}'" + (f" AND TABLE_SCHEMA = '{schema_name}'" if schema_name else ""),
-            )
-            .load()
-            .first()[0]
-        )
-        if not exists:
-            return None
-        return _reader(spark, url, props).option("query", f"SELECT COUNT(*) AS n FROM {table}").load().first()[0]
+        def number(query: str) -> int:
+            return _reader(spark, url, props).option("query", query).load().first()[0]
+
+        return number(f"SELECT COUNT(*) AS n FROM {quoted}") if number(existence_query(schema_name, table_name)) else None
 
     def append(rows: DataFrame, create: bool):
-        w = rows.write.format("jdbc").option("url", url).option("dbtable", table).option("batchsize", str(batch_size))
+        w = rows.write.format("jdbc").option("url", url).option("dbtable", quoted).option("batchsize", str(batch_size))
         for k, v in props.items():
             w = w.option(k, v)
         if create and column_types:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -12,6 +14,8 @@ from pyspark.sql import types as T
 
 from windlake.sources.staging import stage
 
+#: How far the clocks of storage and driver may be apart.
+CLOCKS_DIFFER = dt.timedelta(hours=1)
 _TEXT = (T.StringType, T.BinaryType)
 
 
@@ -46,17 +50,28 @@ def copy_to_landing(source: DataFrame, path: str, column_types: Mapping[str, str
     return source.sparkSession.read.parquet(path).select(*column_types)
 
 
-def read_saved_schema(spark, path: str) -> T.StructType | None:
-    """The schema remembered at ``path`` (JSON text on shared storage), if any."""
+class SavedSchema(NamedTuple):
+    """Columns of the landing files that were there at ``seen_until``."""
+
+    schema: T.StructType | None = None
+    seen_until: str | None = None
+
+
+def read_saved_schema(spark, path: str) -> SavedSchema:
+    """What is remembered at ``path`` (JSON text on shared storage), if anything."""
     try:
         text = spark.read.text(path).first()
     except AnalysisException:
-        return None
-    return T.StructType.fromJson(json.loads(text[0])) if text else None
+        text = None
+    if text is None:
+        return SavedSchema()
+    saved = json.loads(text[0])
+    return SavedSchema(T.StructType.fromJson(saved["schema"]), saved["seen_until"])
 
 
-def save_schema(spark, schema: T.StructType, path: str) -> None:
-    spark.createDataFrame([(schema.json(),)], "schema string").coalesce(1).write.mode("overwrite").text(path)
+def save_schema(spark, saved: SavedSchema, path: str) -> None:
+    text = json.dumps({"schema": saved.schema.jsonValue(), "seen_until": saved.seen_until})
+    spark.createDataFrame([(text,)], "saved string").coalesce(1).write.mode("overwrite").text(path)
 
 
 def evolve_schema(saved: T.StructType | None, inferred: T.StructType) -> T.StructType:
@@ -79,9 +94,22 @@ def evolve_schema(saved: T.StructType | None, inferred: T.StructType) -> T.Struc
 
 
 def landing_schema(spark, landing: str, schema_path: str) -> T.StructType:
-    """Infer the schema of all landing files (merging added columns), check it
-    against the remembered one and remember the result for the next run."""
-    inferred = spark.read.option("mergeSchema", "true").parquet(landing).schema
-    schema = evolve_schema(read_saved_schema(spark, schema_path), inferred)
-    save_schema(spark, schema, schema_path)
+    """The columns of all landing files, checked against the remembered ones and
+    remembered for the next run.
+
+    Only files that came since the last run are opened. Storage and driver may
+    disagree on the time by up to an hour.
+    """
+    now = dt.datetime.now(dt.timezone.utc)
+    saved = read_saved_schema(spark, schema_path)
+    reader = spark.read.option("mergeSchema", "true")
+    if saved.seen_until:
+        reader = reader.option("modifiedAfter", saved.seen_until).option("timeZone", "UTC")
+    try:
+        schema = evolve_schema(saved.schema, reader.parquet(landing).schema)
+    except AnalysisException as e:
+        if saved.schema is None or "UNABLE_TO_INFER_SCHEMA" not in str(e):
+            raise
+        schema = saved.schema  # nothing has come
+    save_schema(spark, SavedSchema(schema, f"{now - CLOCKS_DIFFER:%Y-%m-%dT%H:%M:%S}"), schema_path)
     return schema
