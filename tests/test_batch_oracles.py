@@ -71,6 +71,7 @@ CASES = [
     ("turbine_power_curve", reports.turbine_power_curve, S.TURBINE_POWER_CURVE_SQL, "deviceId"),
     ("outage_episodes", fleet.outage_episodes, S.OUTAGE_EPISODES_SQL, None),
     ("maintenance_periods", fleet.maintenance_periods, S.MAINTENANCE_PERIODS_SQL, None),
+    ("maintenance_payoff", fleet.maintenance_payoff, S.MAINTENANCE_PAYOFF_SQL, None),
     ("energy_summary_levels", fleet.energy_summary_levels, S.ENERGY_SUMMARY_SQL, None),
     ("power_drift_points", fleet.power_drift_points, S.POWER_DRIFT_POINTS_SQL, None),
     ("nearest_weather_join", fleet.nearest_weather_join, S.NEAREST_WEATHER_SQL, None),

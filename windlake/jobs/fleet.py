@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from windlake.jobs import common
 from windlake.operators import fleet
+from windlake.operators.periods import maintenance_payoff as payoff
 from windlake.operators.periods import readings_by_period
-from windlake.operators.reports import gold_to_date
+from windlake.operators.reports import gold_to_date, turbine_performance_daily
 from windlake.operators.rollups import keep_greatest
 from windlake.plans.history import MAINTENANCE_KEY, MAINTENANCE_ORDER
 from windlake.plans.maintenance_history import load_extract
@@ -55,3 +56,9 @@ def maintenance_periods(spark: SparkSession, data_dir: str, root: str | None = N
     for (extracted_at,) in times:
         periods = load_extract(spark, flags.where(F.col("extracted_at") == F.lit(extracted_at)), lay)
     return readings_by_period(periods, common.turbine_rows(spark, data_dir))
+
+
+def maintenance_payoff(spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS_OF) -> DataFrame:
+    """Each turbine's performance before and after every maintenance stay."""
+    flags = keep_greatest(common.maintenance(spark, data_dir), MAINTENANCE_KEY, MAINTENANCE_ORDER)
+    return payoff(flags, turbine_performance_daily(gold_to_date(common.gold(spark, data_dir, as_of), as_of)))

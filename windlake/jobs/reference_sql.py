@@ -531,3 +531,23 @@ near AS (
 SELECT "timestamp", deviceId, rpm, angle, weather_at, temperature, humidity, windspeed, winddirection
 FROM turbine LEFT JOIN near USING ("timestamp") WHERE "timestamp" IS NOT NULL""",
 )
+
+MAINTENANCE_PAYOFF_SQL = _with(
+    _LATEST,
+    body=f""", perf AS (
+  SELECT * FROM ({TURBINE_PERFORMANCE_DAILY_SQL}) q
+  WHERE NOT EXISTS (SELECT 1 FROM md WHERE md.deviceId = q.deviceId AND md.date = q.date AND maintenance = 1)
+), stays AS (
+  SELECT deviceId, min(date) AS first_day, max(date) AS last_day
+  FROM (SELECT *, date - CAST(row_number() OVER (PARTITION BY deviceId ORDER BY date) AS INTEGER) AS run FROM md WHERE maintenance = 1)
+  GROUP BY deviceId, run
+), around AS (
+  SELECT s.*,
+    (SELECT sum(actual_power) / nullif(sum(expected_power), 0) FROM perf p
+     WHERE p.deviceId = s.deviceId AND p.date BETWEEN first_day - 7 AND first_day - 1) AS performance_before,
+    (SELECT sum(actual_power) / nullif(sum(expected_power), 0) FROM perf p
+     WHERE p.deviceId = s.deviceId AND p.date BETWEEN last_day + 1 AND last_day + 7) AS performance_after
+  FROM stays s
+)
+SELECT *, performance_after / nullif(performance_before, 0) - 1 AS gain FROM around""",
+)
