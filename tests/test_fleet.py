@@ -6,11 +6,13 @@ import datetime as dt
 import json
 import tempfile
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from windlake.jobs import common, fleet
 from windlake.operators.fleet import latest_power, nearest_weather, power_quantiles, power_sketches
 from windlake.operators.periods import validity_periods
+from windlake.operators.power_forecast import forecast, train, turbine_days
 from windlake.plans.layout import Layout
 from windlake.plans.maintenance_history import load_extract
 from windlake.schemas import HUB_MESSAGES, MAINTENANCE_DAYS
@@ -84,3 +86,22 @@ def test_nearest_weather_at_the_limits(spark):
     found = {((r.timestamp - START).seconds, r.weather_at and (r.weather_at - START).seconds, r.winddirection) for r in nearest_weather(turbine, weather).collect()}
     assert found == {(0, 600, "a"), (600, 600, "a"), (900, 600, "a"), (1000, 1200, "W"), (5000, None, None)}
     assert nearest_weather(turbine, weather.limit(0)).count() == 6
+
+
+def test_forecasts_use_earlier_days_only_and_beat_the_last_day(spark, data_root):
+    folder, data_dir = tempfile.mkdtemp(prefix="windlake-forecast-"), str(data_root / "sf0.01")
+    made = {(r.deviceId, r.date): r for r in fleet.power_forecast_daily(spark, data_dir, root=folder).collect()}
+    errors = spark.read.parquet(f"{folder}/derived/g0/forecast_errors").first()
+    assert errors.days >= 30 and errors.error <= 0.8 * errors.error_of_last_day
+    power = latest_power(common.power(spark, data_dir))
+    last = {r.deviceId: r.last for r in power.groupBy("deviceId").agg(F.to_date(F.max("window")).alias("last")).collect()}
+    for device, day in last.items():
+        own = sorted(d for t, d in made if t == device)
+        assert own[0] == dt.date(2024, 3, 23) and own[-1] == day + dt.timedelta(days=1) and len(own) == (own[-1] - own[0]).days + 1
+        assert made[device, own[-1]].actual is None and made[device, own[-1]].forecast is not None
+    # without the later readings, and with the saved model, the forecast is the same
+    cut = dt.date(2024, 3, 28)
+    model = PipelineModel.load(f"{folder}/derived/g0/forecast_model")
+    again = forecast(model, turbine_days(power.where(F.to_date("window") < F.lit(cut)))).where(F.col("date") == F.lit(cut)).collect()
+    assert again and all(abs(r.forecast - made[r.deviceId, cut].forecast) < 1e-9 for r in again)
+    assert forecast(train(turbine_days(power.limit(0)), cut), turbine_days(power.limit(0))).count() == 0

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windlake.jobs import common
-from windlake.operators import fleet
+from windlake.operators import fleet, power_forecast
 from windlake.operators.periods import maintenance_payoff as payoff
 from windlake.operators.periods import readings_by_period
 from windlake.operators.reports import gold_to_date, turbine_performance_daily
 from windlake.operators.rollups import keep_greatest
 from windlake.plans.history import MAINTENANCE_KEY, MAINTENANCE_ORDER
 from windlake.plans.maintenance_history import load_extract
-from windlake.sources.tables import replace_table
+from windlake.sources.tables import materialize, replace_table
 
 
 def outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +62,23 @@ def maintenance_payoff(spark: SparkSession, data_dir: str, as_of: str = common.R
     """Each turbine's performance before and after every maintenance stay."""
     flags = keep_greatest(common.maintenance(spark, data_dir), MAINTENANCE_KEY, MAINTENANCE_ORDER)
     return payoff(flags, turbine_performance_daily(gold_to_date(common.gold(spark, data_dir, as_of), as_of)))
+
+
+def power_forecast_daily(
+    spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS_OF, root: str | None = None
+) -> DataFrame:
+    """Each turbine's mean power, forecast one day ahead, for the days after ``as_of``.
+
+    The model learns from the days up to then. It is saved as ``forecast_model``,
+    for the next day's forecast without training, and its error on the later
+    days as ``forecast_errors``.
+    """
+    lay = common.layout(spark, "forecast", root)
+    days = materialize(power_forecast.turbine_days(fleet.latest_power(common.power(spark, data_dir))))
+    until = common.as_of_day(as_of)
+    model = power_forecast.train(days, until)
+    ahead = power_forecast.forecast(model, days.where(F.col("date") > F.lit(until)))
+    if model is not None:
+        model.write().overwrite().save(lay.derived("forecast_model"))
+        replace_table(power_forecast.errors(ahead), lay.derived("forecast_errors"))
+    return ahead.select("deviceId", "date", "forecast", "actual")

@@ -183,11 +183,14 @@ def turbine_performance_daily(spark: SparkSession, data_dir: str, as_of: str = c
     return R.turbine_performance_daily(gold_to_date(spark, data_dir, as_of))
 
 
-def turbine_failure_risk(spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS_OF) -> DataFrame:
+def turbine_failure_risk(
+    spark: SparkSession, data_dir: str, as_of: str = common.REPORT_AS_OF, root: str | None = None
+) -> DataFrame:
     """Chance that each turbine needs maintenance on the day after each gold day.
 
     Saves the model as ``model``, for scoring new days without training, and how
-    a model of the earlier days did on the latest ones as ``held_out``.
+    a model of the earlier days did on the latest ones as ``held_out``, both
+    under ``root`` if it is given.
     """
     flags = keep_greatest(common.maintenance(spark, data_dir), ["date", "deviceId"], ["extracted_at", "maintenance"])
     days = failure_risk.turbine_days(gold_to_date(spark, data_dir, as_of))
@@ -195,10 +198,10 @@ def turbine_failure_risk(spark: SparkSession, data_dir: str, as_of: str = common
     labelled = days.where("label is not null")
     if labelled.isEmpty():
         return days.select("date", "deviceId", "label", F.lit(None).cast("double").alias("risk"))
-    folder = new_run_dir(spark, "failure-risk")
+    folder = root or new_run_dir(spark, "failure-risk")
     held_out = failure_risk.held_out_measures(labelled)
     if held_out is not None:
         overwrite(held_out, f"{folder}/held_out")
     model = failure_risk.train(labelled)
-    model.save(f"{folder}/model")
+    model.write().overwrite().save(f"{folder}/model")
     return failure_risk.score(model, days).select("date", "deviceId", "label", "risk")
