@@ -146,6 +146,32 @@ def test_any_run_of_fifty_words_holds_the_same_passage_everywhere():
         assert held[0] & held[1], seed
 
 
+def test_shared_runs_against_comparison_of_all_pairs(spark):
+    draw, snippets = random.Random(13), [prose(8000 + i, 90).replace("\n", " ").split() for i in range(10)]
+    texts = {}
+    for i in range(60):
+        size, words = draw.choice([10, 15, 50, 60, 90]), prose(9000 + i, draw.randint(60, 250)).split()
+        at, start = draw.randrange(len(words)), draw.randint(0, 90 - size)
+        texts[i] = [*words[:at], *draw.choice(snippets)[start : start + size], *words[at:]]
+
+    def longest_common_run(a, b):
+        lengths, best = [0] * (len(b) + 1), 0
+        for word in a:
+            lengths = [0, *(lengths[k] + 1 if word == other else 0 for k, other in enumerate(b))]
+            best = max(best, *lengths)
+        return best
+
+    longest = Counter()
+    for a, b in combinations(texts, 2):
+        run = longest_common_run(texts[a], texts[b])
+        longest[a], longest[b] = max(longest[a], run), max(longest[b], run)
+    table = spark.createDataFrame([(i, " ".join(words)) for i, words in texts.items()], "doc_id long, text string")
+    found = {r.doc_id for r in repeated_passages(table).collect()}
+    surely, never = {i for i in texts if longest[i] >= 50}, {i for i in texts if longest[i] < 20}
+    assert len(surely) > 10 and len(never) > 5
+    assert surely <= found and not found & never
+
+
 def test_single_edited_passages_are_linked(spark):
     rows = []
     for i in range(200):
