@@ -11,7 +11,9 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
+from windlake.functions.telemetry import _only_text
 from windlake.jobs import gold, reports, sources, telemetry
 from windlake.operators import reports as R
 
@@ -49,6 +51,12 @@ def test_payload_decoded_once_per_branch(spark, sf_small):
     assert text.count("from_json(") == 1
 
 
+def test_payload_is_not_parsed_again_for_an_absent_field(spark):
+    row = spark.createDataFrame([("T", None)], "deviceId string, winddirection string")
+    unread = row.withColumn("_payload", F.raise_error(F.lit("parsed again")).cast("string"))
+    assert unread.select(_only_text("winddirection")).first()[0] is None
+
+
 JOBS = [
     telemetry.parse_telemetry,
     telemetry.telemetry_parse_audit,

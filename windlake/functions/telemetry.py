@@ -24,11 +24,16 @@ def _only_text(name: str) -> Column:
     """A decoded text field, or null where the payload has another kind there.
 
     Decoding turns numbers, objects and truth values into their text, so only
-    values that could be one of these are looked up again by kind.
+    values that could be one of these are looked up again by kind. An absent
+    field, and most messages lack one, never is: the lookup parses the whole
+    payload once more.
     """
-    doubtful = F.col(name).rlike(r"^([-0-9{\[]|(true|false)$)")
+    field = F.col(name)
+    number = (field >= "-") & (field < ":")
+    doubtful = number | field.startswith("{") | field.startswith("[") | field.isin("true", "false")
     value = F.try_variant_get(F.try_parse_json(F.col("_payload")), f"$.{name}", "variant")
-    return F.when(~doubtful | (F.schema_of_variant(value) == "STRING"), F.col(name)).alias(name)
+    text = F.when(F.schema_of_variant(value) == "STRING", field)
+    return F.when(doubtful, text).otherwise(field).alias(name)
 
 
 def parse_telemetry(messages: DataFrame, payload_col: str = "body", keep: tuple = ()) -> DataFrame:
