@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from windlake.functions.telemetry import _only_text
 from windlake.jobs import gold, reports, sources, telemetry
 from windlake.operators import reports as R
+from windlake.streaming.scans import table_stream_scan
+from windlake.streaming.sinks import stream_fanout
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -57,6 +59,18 @@ def test_payload_is_not_parsed_again_for_an_absent_field(spark):
     assert unread.select(_only_text("winddirection")).first()[0] is None
 
 
+def test_copies_of_a_partitioned_table_are_not_shuffled(spark, tmp_path):
+    rows = spark.range(90).selectExpr("id", "date_add(date'2024-03-01', int(id % 3)) AS date")
+    rows.repartition(2).write.partitionBy("date").parquet(f"{tmp_path}/table")
+    stream = table_stream_scan(spark, f"{tmp_path}/table", rows.schema)
+    routes = {str(n): (lambda df, n=n: df.where(F.col("id") % 2 == n), f"{tmp_path}/{n}", f"{tmp_path}/c{n}") for n in (0, 1)}
+    queries = stream_fanout(stream, routes, files=None)
+    for name, query in queries.items():
+        assert "Exchange" not in query._jsq.explainInternal(False)
+        assert len(list((tmp_path / name).glob("date=*/*.parquet"))) <= 6
+        assert spark.read.parquet(f"{tmp_path}/{name}").count() == 45
+
+
 JOBS = [
     telemetry.parse_telemetry,
     telemetry.telemetry_parse_audit,

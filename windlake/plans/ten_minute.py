@@ -45,7 +45,7 @@ def build_silver_and_gold(
     """
     bronze = table_stream_scan(spark, layout.bronze(LANDED), BRONZE_SENSOR)
     copies = [
-        (partitioned_writer(route(bronze), layout.checkpoint(name)), layout.derived(name))
+        (partitioned_writer(route(bronze), layout.checkpoint(name), files=None), layout.derived(name))
         for name, route in (("silver_turbine_data", route_turbine), ("silver_weather_data", route_weather))
     ]
     for name, landing, schema in (

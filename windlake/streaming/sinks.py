@@ -48,17 +48,21 @@ def drain_all(writers: list[tuple[DataStreamWriter, str | None]]) -> list[Stream
 
 
 def partitioned_writer(
-    sdf: DataFrame, checkpoint: str, partition_col: str = "date", files: int = FILES_PER_DATE
+    sdf: DataFrame, checkpoint: str, partition_col: str = "date", files: int | None = FILES_PER_DATE
 ) -> DataStreamWriter:
     """Append writer to Parquet partitioned by ``partition_col`` with a checkpoint.
 
     Rows are grouped by partition first, or every task would leave a file in
     every partition. Up to ``files`` tasks share one partition's rows; raise it
     where a micro-batch brings a single day more than so many tasks can write.
+    With ``None``, rows stay where they were read. This suits a stream of a
+    table with the same partitions: its files hold one partition each, and the
+    copy gets no more files than these.
     """
-    share = F.pmod(F.xxhash64(*sdf.columns), F.lit(files))
+    if files:
+        sdf = sdf.repartition(partition_col, F.pmod(F.xxhash64(*sdf.columns), F.lit(files)))
     return (
-        sdf.repartition(partition_col, share).writeStream.format("parquet")
+        sdf.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .partitionBy(partition_col)
         .outputMode("append")
@@ -82,14 +86,17 @@ def partitioned_stream_sink(
 
 
 def stream_fanout(
-    sdf: DataFrame, routes: dict[str, tuple[Callable[[DataFrame], DataFrame], str, str]]
+    sdf: DataFrame,
+    routes: dict[str, tuple[Callable[[DataFrame], DataFrame], str, str]],
+    files: int | None = FILES_PER_DATE,
 ) -> dict[str, StreamingQuery]:
     """Split one stream into several date-partitioned tables.
 
     ``routes`` maps a name to (transform, table path, checkpoint). Each route
     is its own query with its own checkpoint, so each table can be restarted
-    or rebuilt on its own; the queries run side by side.
+    or rebuilt on its own; the queries run side by side. For ``files`` see
+    :func:`partitioned_writer`.
     """
     names = list(routes)
-    writers = [(partitioned_writer(routes[n][0](sdf), routes[n][2]), routes[n][1]) for n in names]
+    writers = [(partitioned_writer(routes[n][0](sdf), routes[n][2], files=files), routes[n][1]) for n in names]
     return dict(zip(names, drain_all(writers)))
