@@ -70,7 +70,7 @@ def bronze_fanout(messages: DataFrame, layout: Layout) -> None:
         name: (route, layout.bronze(name), layout.bronze_checkpoint(name))
         for name, route in (("turbine_sensor_raw", route_turbine), ("weather_raw", route_weather))
     }
-    stream_fanout(parsed, routes)
+    stream_fanout(parsed, routes, files=None)
 
 
 def hourly_silver(spark: SparkSession, layout: Layout) -> None:
