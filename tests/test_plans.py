@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from windlake.functions.telemetry import _only_text
-from windlake.jobs import gold, reports, sources, telemetry
+from windlake.jobs import fleet, gold, reports, sources, telemetry
 from windlake.operators import reports as R
 from windlake.streaming.scans import table_stream_scan
 from windlake.streaming.sinks import stream_fanout
@@ -59,6 +59,11 @@ def test_payload_is_not_parsed_again_for_an_absent_field(spark):
     assert unread.select(_only_text("winddirection")).first()[0] is None
 
 
+def test_nearest_weather_reads_staged_readings_in_linear_time(spark, sf_small):
+    text = plan_text(fleet.nearest_weather_join(spark, sf_small))
+    assert "from_json(" not in text and "unboundedfollowing" not in text.lower()
+
+
 def test_copies_of_a_partitioned_table_are_not_shuffled(spark, tmp_path):
     rows = spark.range(90).selectExpr("id", "date_add(date'2024-03-01', int(id % 3)) AS date")
     rows.repartition(2).write.partitionBy("date").parquet(f"{tmp_path}/table")

@@ -12,6 +12,7 @@ from windlake.operators.periods import maintenance_payoff as payoff
 from windlake.operators.periods import readings_by_period
 from windlake.operators.reports import gold_to_date, turbine_performance_daily
 from windlake.operators.rollups import keep_greatest
+from windlake.operators.routing import route_turbine, route_weather
 from windlake.plans.history import MAINTENANCE_KEY, MAINTENANCE_ORDER
 from windlake.plans.maintenance_history import load_extract
 from windlake.sources.tables import materialize, replace_table
@@ -44,8 +45,12 @@ def power_drift_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every turbine reading with the weather measured nearest to it."""
-    return fleet.nearest_weather(common.turbine_rows(spark, data_dir), common.weather_rows(spark, data_dir))
+    """Every turbine reading with the weather measured nearest to it.
+
+    The search reads the telemetry three times, so it is decoded once and staged.
+    """
+    readings = materialize(common.parsed(spark, data_dir))
+    return fleet.nearest_weather(route_turbine(readings), route_weather(readings))
 
 
 def maintenance_periods(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

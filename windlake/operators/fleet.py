@@ -123,12 +123,14 @@ def nearest_weather(turbine: DataFrame, weather: DataFrame, within_seconds: int
         "timestamp", "found", F.explode(F.array(block - 1, block, block + 1)).alias("block")
     )
     asked = readings.select("timestamp").distinct().select("timestamp", block.alias("block"))
-    time = Window.partitionBy("block").orderBy("timestamp")
+    up_to = Window.partitionBy("block").orderBy("timestamp").rangeBetween(Window.unboundedPreceding, 0)
+    # Read backwards, as a frame up to a block's end would start anew at each second.
+    back_to = Window.partitionBy("block").orderBy(F.desc("timestamp")).rangeBetween(Window.unboundedPreceding, 0)
     both = measured.withColumn("asked", F.lit(False)).unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True)
     seen = both.select(
         "timestamp", "asked",
-        F.last("found", ignorenulls=True).over(time.rangeBetween(Window.unboundedPreceding, 0)).alias("earlier"),
-        F.first("found", ignorenulls=True).over(time.rangeBetween(0, Window.unboundedFollowing)).alias("later"),
+        F.last("found", ignorenulls=True).over(up_to).alias("earlier"),
+        F.last("found", ignorenulls=True).over(back_to).alias("later"),
     ).where("asked")
 
     def away(side: str) -> Column:
