@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from windlake.operators.rollups import turbine_hourly, turbine_ten_minute
 from windlake.plans.history import append_evolving_schema
+from windlake.session import finer_tasks
 from windlake.sources.landing import copy_to_landing
 from windlake.sources.tables import apply_changes_scd1, register_external_table, upsert_by_key
 from windlake.streaming.scans import file_stream
-from windlake.streaming.sinks import stream_drain_resume
+from windlake.streaming.sinks import stream_drain_resume, stream_fanout
 from windlake.streaming.stateful import stream_watermarked_window
 from windlake.streaming.upsert import stream_upsert
 
@@ -145,3 +146,27 @@ def test_register_external_table_is_idempotent_and_sees_new_dates(spark, root):
     assert register_external_table(spark, ns, "t", path).count() == 1
     spark.createDataFrame([("b", D(2024, 1, 2))], "k string, date date").write.mode("append").partitionBy("date").parquet(path)
     assert register_external_table(spark, ns, "t", path).count() == 2
+
+
+def test_streams_split_their_input_for_every_core(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 8 * cores, 1, 8 * cores).selectExpr("id", "date'2024-03-01' AS date")
+    rows.write.parquet(f"{tmp_path}/readings")
+    stream = file_stream(spark, f"{tmp_path}/readings", rows.schema)
+    stream_fanout(stream, {"copy": (lambda r: r, f"{tmp_path}/copy", f"{tmp_path}/checkpoint")}, files=None)
+    copy = spark.read.parquet(f"{tmp_path}/copy")
+    assert copy.count() == 8 * cores
+    assert len(copy.inputFiles()) >= 4 * cores  # each task leaves one file
+
+
+def test_finer_tasks_leave_the_session_as_it_was(spark):
+    least, most = "spark.sql.files.minPartitionNum", "spark.sql.files.maxPartitionBytes"
+    spark.conf.set(most, "1m")
+    try:
+        with finer_tasks(spark):
+            assert int(spark.conf.get(least)) > spark.sparkContext.defaultParallelism
+            assert spark.conf.get(most) == "1m"
+        assert spark.conf.get(least, None) is None
+        assert spark.conf.get(most) == "1m"
+    finally:
+        spark.conf.unset(most)

@@ -16,6 +16,7 @@ from windlake.operators.routing import route_turbine, route_weather
 from windlake.plans.bronze import BRONZE_SENSOR, LANDED, land_bronze
 from windlake.plans.layout import Layout, log_generation
 from windlake.schemas import KEY, MAINTENANCE_DAYS, POWER_READINGS
+from windlake.session import finer_tasks
 from windlake.sources.tables import register_external_table, register_tables, replace_table
 from windlake.streaming.scans import incremental_file_scan, table_stream_scan
 from windlake.streaming.sinks import drain_all, partitioned_writer
@@ -54,7 +55,8 @@ def build_silver_and_gold(
     ):
         rows = stamp_update_time(incremental_file_scan(spark, landing, schema), as_of)
         copies.append((partitioned_writer(rows, layout.checkpoint(name)), layout.derived(name)))
-    drain_all(copies)
+    with finer_tasks(spark):
+        drain_all(copies)
 
     upserts = []
     for src, schema, rollup, name in (

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +22,39 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+#: Tasks for each core, at least, in work that takes long for the bytes it reads.
+TASKS_PER_CORE = 4
+#: Bytes that one such task reads, at most: about a million telemetry readings.
+TASK_BYTES = "16m"
+
+
+@contextmanager
+def finer_tasks(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside this block cut scans and shuffles into small tasks.
+
+    Telemetry is small on disk for the work it takes. Spark's usual tasks hold
+    many millions of readings, which sort slowly, and often there are a few
+    more tasks than cores, which then run alone while most cores wait. A stream
+    keeps the settings it was started with; those that the session already has
+    are left as they are.
+    """
+    least = str(TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    wanted = {
+        "spark.sql.files.minPartitionNum": least,
+        "spark.sql.files.maxPartitionBytes": TASK_BYTES,
+        "spark.sql.adaptive.coalescePartitions.minPartitionNum": least,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": TASK_BYTES,
+    }
+    ours = {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
+    for name, value in ours.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in ours:
+            spark.conf.unset(name)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for tables and checkpoints that jobs write.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from windlake.session import finer_tasks
 
 #: Files that a micro-batch adds to each date, at most.
 FILES_PER_DATE = 8
@@ -82,7 +83,8 @@ def partitioned_stream_sink(
     The sink's commit log and the checkpoint make a restart neither lose nor
     repeat rows; a null partition value lands in the default null partition.
     """
-    return drain(partitioned_writer(sdf, checkpoint, partition_col), path)
+    with finer_tasks(sdf.sparkSession):
+        return drain(partitioned_writer(sdf, checkpoint, partition_col), path)
 
 
 def stream_fanout(
@@ -99,4 +101,5 @@ def stream_fanout(
     """
     names = list(routes)
     writers = [(partitioned_writer(routes[n][0](sdf), routes[n][2], files=files), routes[n][1]) for n in names]
-    return dict(zip(names, drain_all(writers)))
+    with finer_tasks(sdf.sparkSession):
+        return dict(zip(names, drain_all(writers)))
